@@ -51,7 +51,7 @@ def composite_key(*cols: Column, sep: str = "_") -> Column:
 
 def coerce_numeric(c: Column, fill: float | None = 0.0) -> Column:
     """Trimmed text to double; blank text is missing, then filled with ``fill``."""
-    v = F.try_cast(F.nullif(F.trim(c), F.lit("")), "double")
+    v = F.nullif(F.trim(c), F.lit("")).try_cast("double")
     return F.coalesce(v, F.lit(fill)) if fill is not None else v
 
 
@@ -126,4 +126,4 @@ def daily_samples(
 def oversample(df: DataFrame, positive: Column, copies: int, name: str = "copy") -> DataFrame:
     """Each positive row appears ``copies + 1`` times (``copy`` 0..copies), others once."""
     n = F.when(positive, F.lit(int(copies))).otherwise(F.lit(0))
-    return df.withColumn(name, F.explode(F.sequence(F.lit(0), n)).cast("int"))
+    return df.withColumn(name, F.explode(F.sequence(F.lit(0), n))).withColumn(name, F.col(name).cast("int"))

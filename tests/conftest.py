@@ -81,7 +81,7 @@ def _norm(v):
         return None if math.isnan(v) else v
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
         return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
         return _norm(v.item())
