@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwise.session import materialize
+
 
 def _long_form(df: DataFrame, columns: Sequence[str], value_type: str | None) -> DataFrame:
     cols = [F.col(f"`{c}`").cast(value_type).alias(c) if value_type else F.col(f"`{c}`").alias(c) for c in columns]
@@ -59,7 +61,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     spark = df.sparkSession
     n_parts = partitions or spark.sparkContext.defaultParallelism
     counts = value_counts(df, columns, "double")
-    ranged = counts.repartitionByRange(n_parts, "column_name", "value").withColumn("pid", F.spark_partition_id())
+    ranged = materialize(counts.repartitionByRange(n_parts, "column_name", "value").withColumn("pid", F.spark_partition_id()))
     within = ranged.withColumn(
         "cum", F.sum("n").over(Window.partitionBy("pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
     )

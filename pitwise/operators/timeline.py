@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwise.session import materialize
+
 
 def tagged_timeline(
     samples: DataFrame,
@@ -42,7 +44,7 @@ def sort_with_position(df: DataFrame, order: Sequence[Column], *, partitions: in
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    tagged = materialize(ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()))
     sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__pid",
@@ -53,3 +55,34 @@ def sort_with_position(df: DataFrame, order: Sequence[Column], *, partitions: in
         name, (F.coalesce(F.col("__off"), F.lit(0)) + local + 1).cast("bigint")
     )
     return out.drop("__pid", "__mid", "__off")
+
+
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column], *, partitions: int | None = None, name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1..n within each group of ``groups`` following ``order``.
+
+    Like ``sort_with_position``, rows are range-partitioned on (groups, order),
+    so a group holding most rows is split over many tasks; each row's rank is
+    its index within its partition and group plus the group's row count in
+    earlier partitions.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    keys = [F.col(g) for g in groups] + list(order)
+    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id()))
+    local = F.row_number().over(Window.partitionBy("__pid", *groups).orderBy(*order))
+    within = ranged.withColumn("__local", local)
+    sizes = ranged.groupBy("__pid", *groups).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(
+        F.col("__pid").alias("__opid"),
+        *[F.col(g).alias(f"__og{i}") for i, g in enumerate(groups)],
+        F.coalesce(
+            F.sum("__n").over(Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("__off"),
+    )
+    cond = F.col("__pid") == F.col("__opid")
+    for i, g in enumerate(groups):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"__og{i}"))
+    out = within.join(F.broadcast(offsets), cond, "left").select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local")).cast("bigint").alias(name)
+    )
+    return out

@@ -32,3 +32,44 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         spark.sparkContext.setCheckpointDir(value)
     return value or None
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for intermediate files (saved models, lineage cuts).
+
+    It lives under the shared ``spark.checkpoint.dir`` when one is set; a local
+    session without one gets a new temporary folder. A cluster session without a
+    shared folder is an error, since executors cannot read a driver-local path.
+    """
+    import os
+    import tempfile
+    import uuid
+
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"pitwise-{name}-")
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    Used where a plan reads the same intermediate twice and both reads must see
+    identical partitions (range partitioning samples its input, so two
+    evaluations may draw different bounds). This also cuts the lineage, so a
+    lost executor does not recompute the upstream plan.
+    """
+    import tempfile
+
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+            base = tempfile.mkdtemp(prefix="pitwise-checkpoint-")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)

@@ -89,7 +89,14 @@ def _norm(v):
 
 
 def _sort_key(r: tuple) -> tuple:
-    return tuple((x is None, str(type(x)), round(x, 3) if isinstance(x, float) else (x if x is not None else 0)) for x in r)
+    def one(x):
+        if x is None:
+            return (True, "", 0)
+        if isinstance(x, (int, float)) and not isinstance(x, bool):
+            return (False, "number", round(float(x), 3))
+        return (False, str(type(x)), x)
+
+    return tuple(one(x) for x in r)
 
 
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
