@@ -178,8 +178,9 @@ class IqrFences:
 
     def replace(self, df: DataFrame, strategy: object = "mean") -> DataFrame:
         """Blank outliers, then fill them and existing nulls from the inliers' statistic."""
-        blanked = df.select(*[F.when(self.inlier(c), _q(c).cast("double")).alias(c) if c in self.fences else _q(c) for c in df.columns])
-        model = FillMissing(strategy, list(self.fences)).fit(blanked)
+        fenced = [c for c in self.fences if c in df.columns]
+        blanked = df.select(*[F.when(self.inlier(c), _q(c).cast("double")).alias(c) if c in fenced else _q(c) for c in df.columns])
+        model = FillMissing(strategy, fenced).fit(blanked)
         return model.transform(blanked)
 
 
