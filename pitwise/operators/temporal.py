@@ -147,11 +147,16 @@ def point_in_time_features(
     *,
     closed: bool = True,
     history_start: dt.datetime | None = None,
+    floor_days: int | None = None,
     broadcast_max_anchors: int = DEFAULT_BROADCAST_MAX_ANCHORS,
     bucket_days: int | None = None,
 ) -> DataFrame:
     """Attach point-in-time features to every sample row.
 
+    ``floor_days`` sets the floor to the earliest sample time minus that many
+    days (computed in the same small job that bounds the scan), as an
+    alternative to a fixed ``history_start``.
+
     ``closed`` picks the upper bound ``ts <= t`` (True) or ``ts < t`` (False).
     ``history_start`` is the floor of the cumulative scope and prunes every
     event before it. Windowed features also need ``ts >= t - w days``.
@@ -188,6 +193,8 @@ def point_in_time_features(
     ).first()
     min_t, max_t, n_anchors = stats["lo"], stats["hi"], stats["n"] or 0
     broadcast = n_anchors <= broadcast_max_anchors
+    if floor_days is not None and min_t is not None:
+        history_start = min_t - dt.timedelta(days=int(floor_days))
 
     e_cols = [F.col(_sql_ref(roles.event_key)).alias(E_KEY), as_timestamp(F.col(_sql_ref(roles.event_time))).alias(E_TIME)]
     if carry_product:

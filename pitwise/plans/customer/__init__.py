@@ -120,8 +120,7 @@ def event_window_features(
     spec = spec or EVENT_WINDOW_SPEC
     windows = windows or EVENT_WINDOWS
     feats = stat_config_features(spec, windows, event_columns=events.columns, dtype="double")
-    floor = sample_floor(samples, max(windows))
-    out = TP.point_in_time_features(samples, events, feats, ROLES, closed=True, history_start=floor)
+    out = TP.point_in_time_features(samples, events, feats, ROLES, closed=True, floor_days=max(windows))
     if output_dir:
         write_delimited(out, output_dir)
     return out
@@ -132,7 +131,7 @@ def pit_cumulative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     with floor = earliest sample time minus 180 days."""
     samples, events = _inputs(spark, data_dir)
     feats = stat_config_features([{"col": "val", "stats": ["count", "sum", "mean", "max", "min"], "is_window": 0}], None)
-    return TP.point_in_time_features(samples, events, feats, ROLES, closed=True, history_start=sample_floor(samples, 180))
+    return TP.point_in_time_features(samples, events, feats, ROLES, closed=True, floor_days=180)
 
 
 def entity_lifetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
