@@ -18,6 +18,7 @@ from pitwise.operators import importance as IM
 from pitwise.operators import metrics as MT
 from pitwise.operators import models as M
 from pitwise.operators import selection as SE
+from pitwise.operators import tuning as TU
 from pitwise.operators.samples import numeric_columns
 from pitwise.plans import behaviour as BH
 from pitwise.sources.tables import read_table
@@ -189,3 +190,21 @@ def recommendation_model(spark: SparkSession, data_dir: str, output_dir: str | N
         model.write().overwrite().save(os.path.join(output_dir, "model"))
         MT.confusion_counts(scored, F.col("label"), F.col("prediction"), [0, 1]).write.mode("overwrite").parquet(os.path.join(output_dir, "confusion"))
     return scored
+
+
+def credit_model_tuning(
+    spark: SparkSession, data_dir: str, n_trials: int = 100, space: dict | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Seeded search over depth, trees, learning rate, feature and row fractions
+    and rows per leaf, scored by mean ROC AUC over five stratified folds (seed
+    42); the best trial is refitted on all rows. With ``output_dir`` the model
+    and the trials table are saved there."""
+    df = credit(spark, data_dir)
+    fm = M.FeatureMatrix.fit(df, credit_features(df))
+    folded = M.stratified_folds(df, ID, LABEL, 5, SEED).withColumn("label", F.col(LABEL).cast("double"))
+    data = fm.transform(folded, keep=["label", "fold"])
+    res = TU.tune_boosted_trees(spark, data, n_trials=n_trials, k=5, seed=SEED, space=space)
+    if output_dir:
+        res.model.write().overwrite().save(os.path.join(output_dir, "model"))
+        res.trials.write.mode("overwrite").parquet(os.path.join(output_dir, "trials"))
+    return res.trials

@@ -147,3 +147,14 @@ def test_select_by_importance_shares(spark):
     assert out["a"]["cumulative_share"] == pytest.approx(0.5)
     assert out["b"]["cumulative_share"] == pytest.approx(0.8)
     assert not out["a"]["flagged"] and out["b"]["flagged"] and out["d"]["flagged"]
+
+
+def test_tuning_search_shape(spark, sf001):
+    small = {"max_depth": (2, 3), "n_trees": (2, 3), "learning_rate": (0.05, 0.5), "feature_fraction": (0.5, 1.0), "row_fraction": (0.5, 1.0), "min_rows_leaf": (5, 30)}
+    trials = MO.credit_model_tuning(spark, sf001, n_trials=2, space=small).toPandas()
+    assert list(trials["trial"]) == [0, 1]
+    assert trials["best"].sum() == 1
+    assert trials["cv_auc"].between(0, 1).all()
+    assert trials["n_trees"].between(2, 3).all() and trials["learning_rate"].between(0.05, 0.5).all()
+    best = trials[trials["best"]].iloc[0]
+    assert best["cv_auc"] == trials["cv_auc"].max()
