@@ -34,10 +34,17 @@ Builder = Callable[[Column, Column], Column]
 
 @dataclass(frozen=True)
 class Reducer:
-    """An aggregate over masked values plus the value to use when no event matched."""
+    """An aggregate over masked values plus the value to use when no event matched.
+
+    Top-k reducers also carry ``top_k`` and ``finish``: engines that keep the k
+    largest values per group in bounded memory apply ``finish`` to that
+    array (largest first) instead of calling ``build``.
+    """
 
     build: Builder
     empty: Any = None
+    top_k: int | None = None
+    finish: Callable[[Column], Column] | None = None
 
 
 def _masked(value: Column, mask: Column) -> Column:
@@ -53,6 +60,10 @@ def _top_values(value: Column, mask: Column, k: int) -> Column:
     return F.slice(F.sort_array(F.collect_list(_masked(value, mask)), asc=False), 1, k)
 
 
+def _array_sum(a: Column) -> Column:
+    return F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x)
+
+
 def _top_sum(k: int) -> Builder:
     return lambda v, m: F.aggregate(_top_values(v, m, k), F.lit(0.0), lambda acc, x: acc + x)
 
@@ -90,14 +101,14 @@ def top_k_reducer(stat: str, k: int) -> Reducer:
         raise ValueError(f"top-k statistic {stat!r} needs a positive k")
     k = int(k)
     if stat == "sum":
-        return Reducer(_top_sum(k), 0.0)
+        return Reducer(_top_sum(k), 0.0, k, _array_sum)
     if stat == "mean":
-        return Reducer(_top_mean(k))
+        return Reducer(_top_mean(k), None, k, lambda a: F.try_divide(_array_sum(a), F.size(a).cast("double")))
     if stat == "max":
         # The largest of the k largest is the maximum itself.
         return Reducer(lambda v, m: F.max(_masked(v, m)))
     if stat == "min":
-        return Reducer(_top_min(k))
+        return Reducer(_top_min(k), None, k, F.array_min)
     raise ValueError(f"unknown top-k statistic {stat!r}; expected one of {TOPK_STATS}")
 
 

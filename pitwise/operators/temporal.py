@@ -235,8 +235,7 @@ def point_in_time_features(
     else:
         pairs = ev.join(anchors, cond, "inner")
 
-    aggs = []
-    for f in features:
+    def mask_of(f: Feature) -> Column:
         mask = F.lit(True)
         if f.window_days is not None and not (all_windowed and f.window_days == max_window):
             mask = mask & (ts >= days_before(t, f.window_days))
@@ -244,10 +243,20 @@ def point_in_time_features(
             mask = mask & (F.col(_sql_ref(f.condition[0])) == F.lit(f.condition[1]))
         if f.match_product and not by_product:
             mask = mask & (F.col(E_PROD) == F.col(A_PROD))
-        value = F.col(_sql_ref(f.column)) if f.column else F.lit(1)
-        aggs.append(f.reducer.build(value, mask).alias(f.name))
+        return mask
+
+    def value_of(f: Feature) -> Column:
+        return F.col(_sql_ref(f.column)) if f.column else F.lit(1)
+
     group_cols = [A_KEY, A_TIME] + ([A_PROD] if carry_product else [])
+    bounded = [f for f in features if not f.reducer.top_k]
+    ranked = [f for f in features if f.reducer.top_k]
+    aggs = [f.reducer.build(value_of(f), mask_of(f)).alias(f.name) for f in bounded] or [F.count(F.lit(1)).alias("__pit_rows")]
     per_anchor = pairs.groupBy(*group_cols).agg(*aggs)
+    if ranked:
+        tops = _bounded_top_values(pairs, group_cols, [F.when(mask_of(f), value_of(f)).cast("double") for f in ranked], [f.reducer.top_k for f in ranked])
+        tops = tops.select(*group_cols, *[f.reducer.finish(F.col(f"__top{i}")).alias(f.name) for i, f in enumerate(ranked)])
+        per_anchor = per_anchor.join(tops, group_cols, "left")
 
     back = (s_key == F.col(A_KEY)) & (s_time == F.col(A_TIME))
     if by_product:
@@ -258,6 +267,52 @@ def point_in_time_features(
     return _finish(samples.join(right, back, "left"), sample_cols, features)
 
 
+def _bounded_top_values(pairs: DataFrame, group_cols: list[str], values: list[Column], ks: list[int]) -> DataFrame:
+    """Per group, the k largest non-null values of each value column (largest first).
+
+    Each task keeps only the k largest values per group and column over its
+    whole partition (pandas inside ``mapInPandas``), so what crosses the
+    shuffle and what the merge holds is at most k values per group, column and
+    partition, however many events a group has.
+    """
+    import pandas as pd
+
+    names = [f"__v{i}" for i in range(len(values))]
+    slim = pairs.select(*group_cols, *[v.alias(n) for v, n in zip(values, names)])
+    key_fields = [f for f in slim.schema.fields if f.name in group_cols]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields] + ["__idx int", "__vals array<double>"])
+    keys = list(group_cols)
+
+    def keep_top(batches):
+        kept = {n: [] for n in names}
+        for pdf in batches:
+            for n, k in zip(names, ks):
+                part = pdf[[*keys, n]].dropna(subset=[n])
+                if len(part):
+                    kept[n].append(part.sort_values(n, ascending=False, kind="stable").groupby(keys, sort=False, dropna=False).head(k))
+            for n, k in zip(names, ks):
+                if len(kept[n]) > 8:
+                    both = pd.concat(kept[n])
+                    kept[n] = [both.sort_values(n, ascending=False, kind="stable").groupby(keys, sort=False, dropna=False).head(k)]
+        for i, (n, k) in enumerate(zip(names, ks)):
+            if not kept[n]:
+                continue
+            both = pd.concat(kept[n])
+            top = both.sort_values(n, ascending=False, kind="stable").groupby(keys, sort=False, dropna=False).head(k)
+            lists = top.groupby(keys, sort=False, dropna=False)[n].agg(list).reset_index()
+            lists["__idx"] = i
+            yield lists.rename(columns={n: "__vals"})[[*keys, "__idx", "__vals"]]
+
+    partial = slim.mapInPandas(keep_top, schema)
+    merged = partial.groupBy(*group_cols).agg(
+        *[
+            F.slice(F.sort_array(F.flatten(F.collect_list(F.when(F.col("__idx") == i, F.col("__vals")))), asc=False), 1, k).alias(f"__top{i}")
+            for i, k in enumerate(ks)
+        ]
+    )
+    return merged
+
+
 def entity_lifetime_features(samples: DataFrame, events: DataFrame, features: list[Feature], roles: Roles) -> DataFrame:
     """Whole-history aggregates per entity, future events included, on every sample.
 
@@ -265,15 +320,24 @@ def entity_lifetime_features(samples: DataFrame, events: DataFrame, features: li
     Windows are ignored; conditions apply.
     """
     _validate(samples, events, features, roles)
-    ev = events.where(F.col(_sql_ref(roles.event_key)).isNotNull())
-    aggs = []
-    for f in features:
-        mask = F.lit(True)
-        if f.condition is not None:
-            mask = mask & (F.col(_sql_ref(f.condition[0])) == F.lit(f.condition[1]))
-        value = F.col(_sql_ref(f.column)) if f.column else F.lit(1)
-        aggs.append(f.reducer.build(value, mask).alias(f.name))
-    per_key = ev.groupBy(F.col(_sql_ref(roles.event_key)).alias(A_KEY)).agg(*aggs)
+    ev = events.where(F.col(_sql_ref(roles.event_key)).isNotNull()).withColumn(A_KEY, F.col(_sql_ref(roles.event_key)))
+
+    def mask_of(f: Feature) -> Column:
+        if f.condition is None:
+            return F.lit(True)
+        return F.col(_sql_ref(f.condition[0])) == F.lit(f.condition[1])
+
+    def value_of(f: Feature) -> Column:
+        return F.col(_sql_ref(f.column)) if f.column else F.lit(1)
+
+    bounded = [f for f in features if not f.reducer.top_k]
+    ranked = [f for f in features if f.reducer.top_k]
+    aggs = [f.reducer.build(value_of(f), mask_of(f)).alias(f.name) for f in bounded] or [F.count(F.lit(1)).alias("__pit_rows")]
+    per_key = ev.groupBy(A_KEY).agg(*aggs)
+    if ranked:
+        tops = _bounded_top_values(ev, [A_KEY], [F.when(mask_of(f), value_of(f)).cast("double") for f in ranked], [f.reducer.top_k for f in ranked])
+        tops = tops.select(A_KEY, *[f.reducer.finish(F.col(f"__top{i}")).alias(f.name) for i, f in enumerate(ranked)])
+        per_key = per_key.join(tops, A_KEY, "left")
     joined = samples.join(per_key, F.col(_sql_ref(roles.sample_key)) == F.col(A_KEY), "left")
     return _finish(joined, samples.columns, features)
 
