@@ -45,6 +45,7 @@ class Reducer:
     empty: Any = None
     top_k: int | None = None
     finish: Callable[[Column], Column] | None = None
+    quantile: float | None = None
 
 
 def _masked(value: Column, mask: Column) -> Column:
@@ -87,7 +88,7 @@ SPEC_STATS: dict[str, Reducer] = {
     "mean": Reducer(lambda v, m: F.avg(_masked(v, m))),
     "max": Reducer(lambda v, m: F.max(_masked(v, m))),
     "min": Reducer(lambda v, m: F.min(_masked(v, m))),
-    "median": Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(0.5))),
+    "median": Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(0.5)), quantile=0.5),
 }
 
 TOPK_STATS = ("sum", "mean", "max", "min")
@@ -119,7 +120,7 @@ NAMED_REDUCERS: dict[str, Reducer] = {
     "mean": Reducer(lambda v, m: F.avg(_masked(v, m))),
     "max": Reducer(lambda v, m: F.max(_masked(v, m))),
     "min": Reducer(lambda v, m: F.min(_masked(v, m))),
-    "median": Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(0.5))),
+    "median": Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(0.5)), quantile=0.5),
     "std": Reducer(lambda v, m: F.stddev_samp(_masked(v, m))),
     "var": Reducer(lambda v, m: F.var_samp(_masked(v, m))),
     "nunique": Reducer(lambda v, m: F.count_distinct(_masked(v, m)), 0),
@@ -131,6 +132,9 @@ def custom_reducer(fn: Callable[[Column], Column], empty: Any = None) -> Reducer
     return Reducer(lambda v, m: fn(_masked(v, m)), empty)
 
 
-def quantile(q: float) -> Callable[[Column], Column]:
-    """Exact quantile by linear interpolation at position q(n - 1), as a user reducer."""
-    return lambda c: F.percentile(c, F.lit(float(q)))
+def quantile(q: float) -> Reducer:
+    """Exact quantile by linear interpolation at position q(n - 1), as a user reducer.
+
+    Engines compute it from distributed value counts rather than one buffer
+    per group."""
+    return Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(float(q))), quantile=float(q))

@@ -111,13 +111,13 @@ def stat_config_features(
     return out
 
 
-AggSpec = str | tuple[str, Callable[[Column], Column]]
+AggSpec = str | tuple[str, Callable[[Column], Column] | Reducer]
 
 
 def _named_reducer(agg: AggSpec) -> tuple[str, Reducer]:
     if isinstance(agg, tuple):
         name, fn = agg
-        return name, custom_reducer(fn)
+        return name, fn if isinstance(fn, Reducer) else custom_reducer(fn)
     if agg not in NAMED_REDUCERS:
         raise ValueError(f"unknown reducer {agg!r}; expected one of {sorted(NAMED_REDUCERS)} or (name, function)")
     return agg, NAMED_REDUCERS[agg]

@@ -111,3 +111,36 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[in
     cols = list(columns) if columns is not None else df.columns
     row = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in cols]).first()
     return row["__rows"], {c: row[c] for c in cols}
+
+
+def grouped_exact_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles per group, without a per-group buffer.
+
+    ``long`` has the group columns, ``__idx`` (which quantile, an index into
+    ``probs``) and ``__v`` (a non-null value). Values are counted per
+    ``(group, idx, value)``, a running count over the range-partitioned counts
+    gives each value's rank span, and the two values around position
+    ``q(n - 1)`` are found by a join on the group. Returns the group columns,
+    ``__idx`` and ``__q``.
+    """
+    from pitwise.operators.metrics import exclusive_running_sum
+
+    keys = [*group_cols, "__idx"]
+    counts = long.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__n"))
+    spans = exclusive_running_sum(counts, keys, "__v", "__n", name="__start")
+    totals = counts.groupBy(*keys).agg(F.sum("__n").alias("__total"))
+    prob = F.element_at(F.array(*[F.lit(float(q)) for q in probs]), F.col("__idx") + 1)
+    pos = prob * (F.col("__total") - 1)
+    targets = totals.select(*keys, F.floor(pos).alias("__lo"), F.ceil(pos).alias("__hi"), (pos - F.floor(pos)).alias("__frac"))
+    s_keys = [F.col(k).alias(f"__s_{k}") for k in keys]
+    sp = spans.select(*s_keys, "__v", "__start", (F.col("__start") + F.col("__n")).alias("__end"))
+    cond = None
+    for k in keys:
+        e = F.col(k).eqNullSafe(F.col(f"__s_{k}"))
+        cond = e if cond is None else cond & e
+    hit = (F.col("__start") <= F.col("__lo")) & (F.col("__lo") < F.col("__end")) | (F.col("__start") <= F.col("__hi")) & (F.col("__hi") < F.col("__end"))
+    joined = targets.join(sp, cond & hit, "inner")
+    lo_v = F.max(F.when((F.col("__start") <= F.col("__lo")) & (F.col("__lo") < F.col("__end")), F.col("__v")))
+    hi_v = F.max(F.when((F.col("__start") <= F.col("__hi")) & (F.col("__hi") < F.col("__end")), F.col("__v")))
+    out = joined.groupBy(*keys).agg(lo_v.alias("__a"), hi_v.alias("__b"), F.first("__frac").alias("__frac"))
+    return out.select(*keys, (F.col("__a") + F.col("__frac") * (F.col("__b") - F.col("__a"))).alias("__q"))

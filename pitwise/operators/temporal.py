@@ -249,14 +249,7 @@ def point_in_time_features(
         return F.col(_sql_ref(f.column)) if f.column else F.lit(1)
 
     group_cols = [A_KEY, A_TIME] + ([A_PROD] if carry_product else [])
-    bounded = [f for f in features if not f.reducer.top_k]
-    ranked = [f for f in features if f.reducer.top_k]
-    aggs = [f.reducer.build(value_of(f), mask_of(f)).alias(f.name) for f in bounded] or [F.count(F.lit(1)).alias("__pit_rows")]
-    per_anchor = pairs.groupBy(*group_cols).agg(*aggs)
-    if ranked:
-        tops = _bounded_top_values(pairs, group_cols, [F.when(mask_of(f), value_of(f)).cast("double") for f in ranked], [f.reducer.top_k for f in ranked])
-        tops = tops.select(*group_cols, *[f.reducer.finish(F.col(f"__top{i}")).alias(f.name) for i, f in enumerate(ranked)])
-        per_anchor = per_anchor.join(tops, group_cols, "left")
+    per_anchor = _aggregate_groups(pairs, group_cols, features, mask_of, value_of)
 
     back = (s_key == F.col(A_KEY)) & (s_time == F.col(A_TIME))
     if by_product:
@@ -267,6 +260,29 @@ def point_in_time_features(
     return _finish(samples.join(right, back, "left"), sample_cols, features)
 
 
+def _aggregate_groups(rows: DataFrame, group_cols: list[str], features: list[Feature], mask_of, value_of) -> DataFrame:
+    """All features per group. Plain reducers share one aggregate; top-k and
+    exact quantile reducers take bounded-memory branches joined on the group."""
+    from pitwise.operators.stats import grouped_exact_quantiles
+
+    ranked = [f for f in features if f.reducer.top_k]
+    quant = [f for f in features if f.reducer.quantile is not None]
+    plain = [f for f in features if f not in ranked and f not in quant]
+    aggs = [f.reducer.build(value_of(f), mask_of(f)).alias(f.name) for f in plain] or [F.count(F.lit(1)).alias("__pit_rows")]
+    out = rows.groupBy(*group_cols).agg(*aggs)
+    if ranked:
+        tops = _bounded_top_values(rows, group_cols, [F.when(mask_of(f), value_of(f)).cast("double") for f in ranked], [f.reducer.top_k for f in ranked])
+        tops = tops.select(*group_cols, *[f.reducer.finish(F.col(f"__top{i}")).alias(f.name) for i, f in enumerate(ranked)])
+        out = out.join(tops, group_cols, "left")
+    if quant:
+        vals = F.array(*[F.struct(F.lit(i).alias("i"), F.when(mask_of(f), value_of(f)).cast("double").alias("v")) for i, f in enumerate(quant)])
+        long = rows.select(*group_cols, F.explode(vals).alias("__e")).select(*group_cols, F.col("__e.i").alias("__idx"), F.col("__e.v").alias("__v"))
+        qs = grouped_exact_quantiles(long.where(F.col("__v").isNotNull()), group_cols, [f.reducer.quantile for f in quant])
+        wide = qs.groupBy(*group_cols).agg(*[F.max(F.when(F.col("__idx") == i, F.col("__q"))).alias(f.name) for i, f in enumerate(quant)])
+        out = out.join(wide, group_cols, "left")
+    return out
+
+
 def _bounded_top_values(pairs: DataFrame, group_cols: list[str], values: list[Column], ks: list[int]) -> DataFrame:
     """Per group, the k largest non-null values of each value column (largest first).
 
@@ -330,14 +346,7 @@ def entity_lifetime_features(samples: DataFrame, events: DataFrame, features: li
     def value_of(f: Feature) -> Column:
         return F.col(_sql_ref(f.column)) if f.column else F.lit(1)
 
-    bounded = [f for f in features if not f.reducer.top_k]
-    ranked = [f for f in features if f.reducer.top_k]
-    aggs = [f.reducer.build(value_of(f), mask_of(f)).alias(f.name) for f in bounded] or [F.count(F.lit(1)).alias("__pit_rows")]
-    per_key = ev.groupBy(A_KEY).agg(*aggs)
-    if ranked:
-        tops = _bounded_top_values(ev, [A_KEY], [F.when(mask_of(f), value_of(f)).cast("double") for f in ranked], [f.reducer.top_k for f in ranked])
-        tops = tops.select(A_KEY, *[f.reducer.finish(F.col(f"__top{i}")).alias(f.name) for i, f in enumerate(ranked)])
-        per_key = per_key.join(tops, A_KEY, "left")
+    per_key = _aggregate_groups(ev, [A_KEY], features, mask_of, value_of)
     joined = samples.join(per_key, F.col(_sql_ref(roles.sample_key)) == F.col(A_KEY), "left")
     return _finish(joined, samples.columns, features)
 
