@@ -44,6 +44,10 @@ A_KEY, A_TIME, A_PROD, A_BUCKET = "__pit_a_key", "__pit_a_time", "__pit_a_prod",
 E_KEY, E_TIME, E_PROD, E_BUCKET = "__pit_e_key", "__pit_e_time", "__pit_e_prod", "__pit_e_bucket"
 
 DEFAULT_BROADCAST_MAX_ANCHORS = 2_000_000
+# Largest number of events one entity may have in scope for top-k and exact
+# quantiles to be computed in a single per-group buffer; above it they take
+# the distributed bounded-memory paths.
+DEFAULT_MAX_GROUP_VALUES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -150,6 +154,7 @@ def point_in_time_features(
     floor_days: int | None = None,
     broadcast_max_anchors: int = DEFAULT_BROADCAST_MAX_ANCHORS,
     bucket_days: int | None = None,
+    max_group_values: int = DEFAULT_MAX_GROUP_VALUES,
 ) -> DataFrame:
     """Attach point-in-time features to every sample row.
 
@@ -249,7 +254,7 @@ def point_in_time_features(
         return F.col(_sql_ref(f.column)) if f.column else F.lit(1)
 
     group_cols = [A_KEY, A_TIME] + ([A_PROD] if carry_product else [])
-    per_anchor = _aggregate_groups(pairs, group_cols, features, mask_of, value_of)
+    per_anchor = _aggregate_groups(pairs, group_cols, features, mask_of, value_of, _largest_group(ev, E_KEY, features) <= max_group_values)
 
     back = (s_key == F.col(A_KEY)) & (s_time == F.col(A_TIME))
     if by_product:
@@ -260,13 +265,22 @@ def point_in_time_features(
     return _finish(samples.join(right, back, "left"), sample_cols, features)
 
 
-def _aggregate_groups(rows: DataFrame, group_cols: list[str], features: list[Feature], mask_of, value_of) -> DataFrame:
-    """All features per group. Plain reducers share one aggregate; top-k and
-    exact quantile reducers take bounded-memory branches joined on the group."""
+def _largest_group(ev: DataFrame, key: str, features: list[Feature]) -> int:
+    """Events of the busiest entity in scope, measured only when a feature keeps
+    values per group (top-k, exact quantiles); 0 otherwise."""
+    if not any(f.reducer.top_k or f.reducer.quantile is not None for f in features):
+        return 0
+    return ev.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
+def _aggregate_groups(rows: DataFrame, group_cols: list[str], features: list[Feature], mask_of, value_of, groups_small: bool = False) -> DataFrame:
+    """All features per group in one aggregate when every group is known to be
+    small; otherwise top-k and exact quantile reducers take bounded-memory
+    branches joined on the group."""
     from pitwise.operators.stats import grouped_exact_quantiles
 
-    ranked = [f for f in features if f.reducer.top_k]
-    quant = [f for f in features if f.reducer.quantile is not None]
+    ranked = [] if groups_small else [f for f in features if f.reducer.top_k]
+    quant = [] if groups_small else [f for f in features if f.reducer.quantile is not None]
     plain = [f for f in features if f not in ranked and f not in quant]
     aggs = [f.reducer.build(value_of(f), mask_of(f)).alias(f.name) for f in plain] or [F.count(F.lit(1)).alias("__pit_rows")]
     out = rows.groupBy(*group_cols).agg(*aggs)
@@ -346,7 +360,7 @@ def entity_lifetime_features(samples: DataFrame, events: DataFrame, features: li
     def value_of(f: Feature) -> Column:
         return F.col(_sql_ref(f.column)) if f.column else F.lit(1)
 
-    per_key = _aggregate_groups(ev, [A_KEY], features, mask_of, value_of)
+    per_key = _aggregate_groups(ev, [A_KEY], features, mask_of, value_of, _largest_group(ev, A_KEY, features) <= DEFAULT_MAX_GROUP_VALUES)
     joined = samples.join(per_key, F.col(_sql_ref(roles.sample_key)) == F.col(A_KEY), "left")
     return _finish(joined, samples.columns, features)
 

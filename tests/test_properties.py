@@ -162,3 +162,15 @@ def test_single_table_bucket_halo_matches_plain_frame(spark, odd):
     a = TP.trailing_window_on_events(events, "cust_id", "data_date", 7, stats, bucket_days=7)
     b = TP.trailing_window_on_events(events, "cust_id", "data_date", 7, stats, bucket_days=400)
     assert a.exceptAll(b).count() == 0
+
+
+def test_bounded_and_buffered_paths_agree(spark, odd):
+    samples, events = C._inputs(spark, odd)
+    feats = stat_config_features([{"col": "val", "stats": ["median"]}, {"col": "val", "stats": ["sum", "mean", "min"], "k": 3}], [30])
+    small = TP.point_in_time_features(samples, events, feats, C.ROLES)
+    forced = TP.point_in_time_features(samples, events, feats, C.ROLES, max_group_values=0)
+
+    def rounded(df):
+        return df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+    assert rounded(small).exceptAll(rounded(forced)).count() == 0 and rounded(forced).exceptAll(rounded(small)).count() == 0
