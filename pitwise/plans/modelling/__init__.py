@@ -148,14 +148,19 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_multiclass(spark: SparkSession, data_dir: str, n_trees: int = 15) -> DataFrame:
-    """One boosted model per embedding class; per vector, normalised class
-    probabilities and the most likely class."""
-    df = embeddings(spark, data_dir).where(F.col("label").isNotNull())
-    classes = sorted(r[0] for r in df.select("label").distinct().collect())
-    data = df.select("vec_id", F.col("label").cast("double").alias("label"), array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
+    """One boosted model per embedding class, trained on labelled train rows;
+    every vector gets normalised class probabilities and the most likely class."""
+    df = embeddings(spark, data_dir)
+    classes = sorted(r[0] for r in df.where(F.col("label").isNotNull()).select("label").distinct().collect())
+    # A missing vector is scored as all elements below the observed minimum.
+    stats = df.agg(F.min(F.array_min("embedding")).alias("lo"), F.max(F.size("embedding")).alias("dim")).first()
+    fill = F.array_repeat(F.lit(float((stats["lo"] or 0.0) - 1.0)), int(stats["dim"] or 1))
+    vec = F.coalesce(F.col("embedding").cast("array<double>"), fill)
+    data = df.select("vec_id", F.col("label").cast("double").alias("label"), array_to_vector(vec).alias("features"), F.col("embedding").isNotNull().alias("__has"))
     data = data.withColumn("split", M.seeded_split(data, ["vec_id"], 0.2, SEED)).cache()
     clf = M.gbt_classifier(max_iter=n_trees, max_depth=4, step_size=0.1, seed=SEED)
-    model = M.fit_one_vs_rest(data.where(F.col("split") == "train"), clf, parallelism=5)
+    train = data.where((F.col("split") == "train") & F.col("label").isNotNull() & F.col("__has"))
+    model = M.fit_one_vs_rest(train, clf, parallelism=5)
     return M.score_one_vs_rest(model, data, ["vec_id", "split"], classes).select("vec_id", "split", "probability", "prediction")
 
 

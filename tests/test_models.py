@@ -158,3 +158,9 @@ def test_tuning_search_shape(spark, sf001):
     assert trials["n_trees"].between(2, 3).all() and trials["learning_rate"].between(0.05, 0.5).all()
     best = trials[trials["best"]].iloc[0]
     assert best["cv_auc"] == trials["cv_auc"].max()
+
+
+def test_multiclass_scores_every_row_even_without_label_or_vector(spark, odd):
+    out = MO.train_multiclass(spark, odd, n_trees=3)
+    assert out.count() == MO.embeddings(spark, odd).count()
+    assert out.where(F.col("prediction").isNull()).count() == 0
