@@ -158,3 +158,32 @@ GROUP BY uid
 def hive_query_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borrower with an overdue application: their count and amount sum, via catalog SQL."""
     return catalog_query(spark, OVERDUE_BY_BORROWER_SQL, {"loan_orders": loans(spark, data_dir)})
+
+
+HISTORY_WINDOWS = [30, 90, 360]
+
+
+def loan_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application as a prediction point: the borrower's earlier
+    applications in the half-open 30, 90 and 360 days before it (count,
+    amount sum and mean, overdue count).
+
+    Applications at the same instant do not see each other; rows whose
+    create_time does not parse get empty features.
+    """
+    from pitwise.operators import temporal as TP
+    from pitwise.operators.spec import stat_config_features
+
+    df = loans(spark, data_dir)
+    samples = df.withColumn("__t", created(df))
+    events = samples.withColumn("overdue", (F.col("has_overdue") == 1).cast("int"))
+    feats = stat_config_features(
+        [
+            {"col": "application_amount", "stats": ["count", "sum", "mean"], "is_window": 1},
+            {"col": "overdue", "stats": ["sum"], "is_window": 1},
+        ],
+        HISTORY_WINDOWS,
+    )
+    roles = TP.Roles("uid", "__t", "uid", "__t")
+    out = TP.point_in_time_features(samples, events.select("uid", "__t", "application_amount", "overdue"), feats, roles, closed=False)
+    return out.drop("__t")
