@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwise.operators import stats as ST
+from pitwise.operators.persist import load_params, save_params
 
 FILL_STRATEGIES = ("mean", "median", "most_frequent")
 
@@ -99,6 +100,13 @@ class FillMissingModel:
     numeric_to_double: bool = False
     numeric_columns: list[str] = field(default_factory=list)
 
+    def save(self, spark, path: str) -> None:
+        save_params(spark, {"values": self.values, "numeric_to_double": self.numeric_to_double, "numeric_columns": self.numeric_columns}, path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> FillMissingModel:
+        return cls(**load_params(spark, path))
+
     def transform(self, df: DataFrame) -> DataFrame:
         out = []
         for f in df.schema.fields:
@@ -159,6 +167,13 @@ class IqrFences:
 
     fences: dict[str, tuple[float | None, float | None]]
 
+    def save(self, spark, path: str) -> None:
+        save_params(spark, {"fences": {c: list(v) for c, v in self.fences.items()}}, path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> IqrFences:
+        return cls({c: tuple(v) for c, v in load_params(spark, path)["fences"].items()})
+
     def inlier(self, c: str) -> Column:
         lo, hi = self.fences[c]
         if lo is None:

@@ -14,6 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwise.operators.persist import load_params, save_params
 from pitwise.operators.samples import composite_key
 from pitwise.operators.timeline import sort_with_position
 
@@ -29,6 +30,13 @@ def _q(c: str) -> Column:
 class OneHotModel:
     vocab: dict[str, list[object]]
 
+    def save(self, spark, path: str) -> None:
+        save_params(spark, {"vocab": self.vocab}, path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> OneHotModel:
+        return cls(load_params(spark, path)["vocab"])
+
     def transform(self, df: DataFrame) -> DataFrame:
         out = []
         for c in df.columns:
@@ -72,6 +80,22 @@ class LabelCodes:
     tables: dict[str, DataFrame]
     sizes: dict[str, int]
 
+    def save(self, spark, path: str) -> None:
+        import os
+
+        names = list(self.tables)
+        for i, c in enumerate(names):
+            self.tables[c].write.mode("overwrite").parquet(os.path.join(path, f"codes_{i}"))
+        save_params(spark, {"columns": names, "sizes": self.sizes}, path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> LabelCodes:
+        import os
+
+        p = load_params(spark, path)
+        tables = {c: spark.read.parquet(os.path.join(path, f"codes_{i}")) for i, c in enumerate(p["columns"])}
+        return cls(tables, p["sizes"])
+
     def transform(self, df: DataFrame) -> DataFrame:
         out = df
         for c, table in self.tables.items():
@@ -106,6 +130,14 @@ class ScaleModel:
     params: dict[str, tuple[float | None, float | None]]
     kind: str
 
+    def save(self, spark, path: str) -> None:
+        save_params(spark, {"params": {c: list(v) for c, v in self.params.items()}, "kind": self.kind}, path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> ScaleModel:
+        p = load_params(spark, path)
+        return cls({c: tuple(v) for c, v in p["params"].items()}, p["kind"])
+
     def transform(self, df: DataFrame) -> DataFrame:
         out = []
         for c in df.columns:

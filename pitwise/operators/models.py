@@ -35,6 +35,17 @@ class FeatureMatrix:
     fills: dict[str, float]
     output: str = "features"
 
+    def save(self, spark, path: str) -> None:
+        from pitwise.operators.persist import save_params
+
+        save_params(spark, {"features": self.features, "fills": self.fills, "output": self.output}, path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> FeatureMatrix:
+        from pitwise.operators.persist import load_params
+
+        return cls(**load_params(spark, path))
+
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], output: str = "features") -> FeatureMatrix:
         row = df.agg(*[F.min(_q(c)).alias(f"lo{i}") for i, c in enumerate(features)], *[F.max(_q(c)).alias(f"hi{i}") for i, c in enumerate(features)]).first()
@@ -131,13 +142,9 @@ class EarlyStopResult:
 def stop_round(valid_loss: Sequence[float], patience: int) -> int | None:
     """First round r (1-based) at which no round in r-patience+1..r improved on
     the best loss of the rounds before them; None if training should go on."""
-    best = float("inf")
-    for r in range(1, len(valid_loss) + 1):
-        if r > patience:
-            earlier = min(valid_loss[: r - patience])
-            if min(valid_loss[r - patience : r]) >= earlier:
-                return r
-        best = min(best, valid_loss[r - 1])
+    for r in range(patience + 1, len(valid_loss) + 1):
+        if min(valid_loss[r - patience : r]) >= min(valid_loss[: r - patience]):
+            return r
     return None
 
 

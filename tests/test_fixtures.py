@@ -101,3 +101,35 @@ def test_strict_time_parsing_fails_on_bad_text(spark):
     df = spark.createDataFrame([("2020-01-01",), (" 2020-01-02",)], "t string")
     with pytest.raises(Exception, match="unparseable time"):
         df.select(D.parse_time_strict(F.col("t"))).collect()
+
+
+def test_fitted_stages_save_and_load(spark, missing):
+    import tempfile
+
+    from pitwise.operators.models import FeatureMatrix
+    from pitwise.operators.selection import SelectionModel
+
+    base = tempfile.mkdtemp(prefix="pitwise-stages-")
+    cols = ["Feature A", "Feature B", "Feature E"]
+    fill = CL.FillMissing("median", cols).fit(missing)
+    fill.save(spark, f"{base}/fill")
+    again = CL.FillMissingModel.load(spark, f"{base}/fill")
+    assert again.transform(missing).collect() == fill.transform(missing).collect()
+    codes = EN.fit_label_codes(missing, ["Feature E"], [F.col("row_id")])
+    codes.save(spark, f"{base}/codes")
+    assert EN.LabelCodes.load(spark, f"{base}/codes").transform(missing).orderBy("row_id").collect() == codes.transform(missing).orderBy("row_id").collect()
+    scale = EN.fit_standard_scale(missing, ["Feature C"])
+    scale.save(spark, f"{base}/scale")
+    assert EN.ScaleModel.load(spark, f"{base}/scale").params == {k: tuple(v) for k, v in scale.params.items()}
+    fences = CL.iqr_fences(missing, ["Feature A"])
+    fences.save(spark, f"{base}/fences")
+    assert CL.IqrFences.load(spark, f"{base}/fences").fences == fences.fences
+    onehot = EN.fit_one_hot(missing, ["Feature E"])
+    onehot.save(spark, f"{base}/onehot")
+    assert EN.OneHotModel.load(spark, f"{base}/onehot").vocab == onehot.vocab
+    sel = SelectionModel({"Feature D": ["missing"]})
+    sel.save(spark, f"{base}/sel")
+    assert SelectionModel.load(spark, f"{base}/sel").to_drop == ["Feature D"]
+    fm = FeatureMatrix.fit(missing, ["Feature A", "Feature B"])
+    fm.save(spark, f"{base}/fm")
+    assert FeatureMatrix.load(spark, f"{base}/fm").fills == fm.fills
