@@ -70,6 +70,15 @@ def test_stratified_folds_are_balanced(spark, odd):
     assert (again["fold"] == first["fold"]).all()
 
 
+def test_holdout_share_at_ten_thousand_rows(spark):
+    import os
+
+    from .conftest import data_root
+
+    share = CR.holdout_split(spark, os.path.join(data_root(), "sf0.1")).agg(F.avg((F.col("split") == "test").cast("double"))).first()[0]
+    assert abs(share - 0.2) <= 0.01
+
+
 def test_holdout_split_depends_only_on_id(spark, sf01):
     a = CR.holdout_split(spark, sf01).toPandas().sort_values("app_id").reset_index(drop=True)
     b = CR.holdout_split(spark, sf01).repartition(5).toPandas().sort_values("app_id").reset_index(drop=True)
