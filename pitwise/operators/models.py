@@ -9,7 +9,7 @@ same data gives the same assignment whatever the partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, OneVsRest
@@ -155,23 +155,30 @@ def fit_with_patience(
     patience: int = 20,
     max_rounds: int = 1000,
     first_chunk: int = 50,
+    valid_curve: Callable[[GBTClassificationModel, DataFrame], list[float]] | None = None,
+    train_curve: bool = True,
     **params,
 ) -> EarlyStopResult:
-    """Boost until the validation log loss stalls for ``patience`` rounds.
-
-    Spark trees cannot be grown further after a fit, so rounds are grown in
-    doubling chunks: boosting is deterministic (no row or feature sampling),
-    so the first r trees of a longer fit equal an r-round fit. The losses of
-    every round come from one pass per data set.
+    """Boost until the validation curve stalls for ``patience`` rounds.
+
+    ``valid_curve(model, valid)`` gives one value per round, lower is better;
+    by default it is the validation log loss. Spark trees cannot be grown
+    further after a fit, so rounds are grown in doubling chunks: boosting is
+    deterministic (no row or feature sampling), so the first r trees of a
+    longer fit equal an r-round fit. Each chunk's curve comes from one pass
+    over the validation rows. With ``train_curve`` off, ``train_loss`` is
+    left empty.
     """
+    curve = valid_curve or logistic_losses
     rounds = min(first_chunk, max_rounds)
     while True:
         model = gbt_classifier(max_iter=rounds, **params).fit(train)
-        tl, vl = logistic_losses(model, train), logistic_losses(model, valid)
+        vl = curve(model, valid)
         stop = stop_round(vl, patience)
         if stop is not None or rounds >= max_rounds:
             n = stop or rounds
-            tl, vl = tl[:n], vl[:n]
+            tl = logistic_losses(model, train)[:n] if train_curve else []
+            vl = vl[:n]
             best = min(range(n), key=lambda i: (vl[i], i)) + 1
             return EarlyStopResult(model, tl, vl, best)
         rounds = min(rounds * 2, max_rounds)

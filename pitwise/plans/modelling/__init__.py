@@ -114,7 +114,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.confusion_counts(df, F.col(LABEL), (F.col("EXT_SOURCE_2") < 0.2).cast("int"), [0, 1])
 
 
-IMPORTANCE = IM.ImportanceConfig(n_fits=10, max_trees=20, patience=100, step_size=0.05, max_depth=5, seed=SEED, parallelism=5)
+IMPORTANCE = IM.ImportanceConfig(n_fits=10, max_trees=2000, patience=100, step_size=0.05, max_depth=5, seed=SEED, parallelism=10)
 
 
 def _importance(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

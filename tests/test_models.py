@@ -173,3 +173,38 @@ def test_multiclass_scores_every_row_even_without_label_or_vector(spark, odd):
     out = MO.train_multiclass(spark, odd, n_trees=3)
     assert out.count() == MO.embeddings(spark, odd).count()
     assert out.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_round_margins_match_spark_and_auc(spark, sf01):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import VectorAssembler
+
+    df = CR.credit(spark, sf01)
+    feats = MO.credit_features(df)
+    fm = M.FeatureMatrix.fit(df, feats)
+    filled = df.select("app_id", F.col("TARGET").cast("double").alias("label"), *[F.coalesce(F.col(c).cast("double"), F.lit(fm.fills[c])).alias(c) for c in feats])
+    data = VectorAssembler(inputCols=feats, outputCol="features").transform(filled).cache()
+    model = M.gbt_classifier(max_iter=8, max_depth=4, step_size=0.1).fit(data)
+    trees = IM.trees_of(IM.node_table(spark, model), model.treeWeights)
+    ours = IM.round_margins(spark, trees, data, feats).toPandas()
+    assert len(ours) == 8 * data.count()
+    last = np.sort(ours[ours["round"] == 8]["margin"].to_numpy())
+    theirs = np.sort(model.transform(data).select(M.class_probability("rawPrediction").alias("m")).toPandas()["m"].to_numpy())
+    assert np.allclose(last, theirs, atol=1e-9)
+    aucs = IM.auc_by_round(spark, model, data, feats)
+    assert len(aucs) == 8
+    expected = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(data))
+    assert math.isclose(aucs[-1], expected, abs_tol=1e-9)
+    data.unpersist()
+
+
+def test_fit_with_patience_stops_on_given_curve(spark, sf01):
+    # A made-up validation curve: best at round 3, flat after it.
+    df = CR.credit(spark, sf01)
+    feats = MO.credit_features(df)
+    data = M.FeatureMatrix.fit(df, feats).transform(df.withColumn("label", F.col("TARGET").cast("double")), keep=["label"])
+    curve = lambda model, rows: [[5.0, 4.0, 3.0][r] if r < 3 else 3.0 for r in range(model.getNumTrees)]
+    res = M.fit_with_patience(data, data, patience=4, max_rounds=40, first_chunk=5, valid_curve=curve, train_curve=False, max_depth=2)
+    assert res.best_round == 3
+    assert len(res.valid_loss) == 7
+    assert res.train_loss == []
