@@ -7,8 +7,6 @@ purchase (the positive label). ``time`` is text ``yyyy-MM-dd H`` to the hour.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +77,9 @@ def training_samples(log: DataFrame) -> DataFrame:
 
 def behaviour_training_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train (2014-12-17) and validation (2014-12-18) samples with behaviour
-    counts; with ``output_dir`` each split is written there as parquet."""
+    counts; with ``output_dir`` both splits are written there as parquet in one
+    pass, partitioned by split (``split=train``, ``split=valid``)."""
     out = training_samples(behaviour_log(spark, data_dir))
     if output_dir:
-        for split in SPLIT_DAYS:
-            out.where(F.col("split") == split).write.mode("overwrite").parquet(os.path.join(output_dir, split))
+        out.write.mode("overwrite").partitionBy("split").parquet(output_dir)
     return out
