@@ -30,7 +30,9 @@ def exclusive_running_sum(df: DataFrame, groups: Sequence[str], order: str, valu
         F.col("__pid").alias("__opid"),
         *[F.col(g).alias(f"__og{i}") for i, g in enumerate(groups)],
         F.coalesce(F.sum("__s").over(Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
-    )
+    ).where(F.col("__off") != 0)
+    # Only the first group of a partition can continue from earlier ones, so
+    # at most ``n - 1`` offsets are non-zero: a bounded table to broadcast.
     cond = F.col("__pid") == F.col("__opid")
     for i, g in enumerate(groups):
         cond = cond & F.col(g).eqNullSafe(F.col(f"__og{i}"))

@@ -32,6 +32,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwise.functions.aggregates import Reducer
 
@@ -44,6 +45,11 @@ A_KEY, A_TIME, A_PROD, A_BUCKET = "__pit_a_key", "__pit_a_time", "__pit_a_prod",
 E_KEY, E_TIME, E_PROD, E_BUCKET = "__pit_e_key", "__pit_e_time", "__pit_e_prod", "__pit_e_bucket"
 
 DEFAULT_BROADCAST_MAX_ANCHORS = 2_000_000
+# Largest estimated size of a broadcast side (anchors, or per-anchor features
+# joined back to the samples): anchor count x row width from the schema.
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Bytes per broadcast row beyond its columns (row header and hash-table slot).
+ROW_OVERHEAD_BYTES = 16
 # Largest number of events one entity may have in scope for top-k and exact
 # quantiles to be computed in a single per-group buffer; above it they take
 # the distributed bounded-memory paths.
@@ -131,6 +137,20 @@ def _validate(samples: DataFrame, events: DataFrame, features: list[Feature], ro
         raise ValueError(f"feature names collide with sample columns: {sorted(clash)}")
 
 
+def _value_bytes(dtype: T.DataType) -> int:
+    """Estimated bytes of one value in a broadcast row: fixed widths for
+    numbers and times, 32 for text and other variable-width values."""
+    if isinstance(dtype, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(dtype, T.ShortType):
+        return 2
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    return 32
+
+
 def _finish(joined: DataFrame, sample_cols: list[str], features: list[Feature]) -> DataFrame:
     out = [F.col(_sql_ref(c)) for c in sample_cols]
     for f in features:
@@ -153,6 +173,7 @@ def point_in_time_features(
     history_start: dt.datetime | None = None,
     floor_days: int | None = None,
     broadcast_max_anchors: int = DEFAULT_BROADCAST_MAX_ANCHORS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
     bucket_days: int | None = None,
     max_group_values: int = DEFAULT_MAX_GROUP_VALUES,
 ) -> DataFrame:
@@ -165,9 +186,12 @@ def point_in_time_features(
     ``closed`` picks the upper bound ``ts <= t`` (True) or ``ts < t`` (False).
     ``history_start`` is the floor of the cumulative scope and prunes every
     event before it. Windowed features also need ``ts >= t - w days``.
-    Anchors up to ``broadcast_max_anchors`` (an approximate distinct count) are
-    broadcast; above it the join is shuffled on ``(key, time bucket)`` with
-    buckets of ``bucket_days`` (default: the widest window).
+    Anchors up to ``broadcast_max_anchors`` (an approximate distinct count)
+    whose estimated size is within ``broadcast_max_bytes`` are broadcast; above
+    it the join is shuffled on ``(key, time bucket)`` with buckets of
+    ``bucket_days`` (default: the widest window). The per-anchor features are
+    broadcast back to the samples only if they, too, fit the byte budget;
+    otherwise that join is shuffled on the anchor.
     """
     if not features:
         raise ValueError("no features requested")
@@ -197,7 +221,10 @@ def point_in_time_features(
         F.approx_count_distinct(F.struct(*[c for c in (s_key, s_time, s_prod) if c is not None])).alias("n"),
     ).first()
     min_t, max_t, n_anchors = stats["lo"], stats["hi"], stats["n"] or 0
-    broadcast = n_anchors <= broadcast_max_anchors
+    anchor_bytes = ROW_OVERHEAD_BYTES + sum(_value_bytes(f.dataType) for f in anchors.schema.fields)
+    feature_bytes = anchor_bytes + 8 * len(features)
+    broadcast = n_anchors <= broadcast_max_anchors and n_anchors * anchor_bytes <= broadcast_max_bytes
+    broadcast_back = broadcast and n_anchors * feature_bytes <= broadcast_max_bytes
     if floor_days is not None and min_t is not None:
         history_start = min_t - dt.timedelta(days=int(floor_days))
 
@@ -261,7 +288,7 @@ def point_in_time_features(
         back = back & (s_prod == F.col(A_PROD))
     elif carry_product:
         back = back & s_prod.eqNullSafe(F.col(A_PROD))
-    right = F.broadcast(per_anchor) if broadcast else per_anchor
+    right = F.broadcast(per_anchor) if broadcast_back else per_anchor
     return _finish(samples.join(right, back, "left"), sample_cols, features)
 
 

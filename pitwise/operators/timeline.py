@@ -63,7 +63,7 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     Like ``sort_with_position``, rows are range-partitioned on (groups, order),
     so a group holding most rows is split over many tasks; each row's rank is
     its index within its partition and group plus the group's row count in
-    earlier partitions.
+    earlier partitions (zero for every group that starts in its partition).
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     keys = [F.col(g) for g in groups] + list(order)
@@ -78,7 +78,9 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
             F.sum("__n").over(Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("__off"),
-    )
+    ).where(F.col("__off") > 0)
+    # Only the first group of a partition can continue from earlier ones, so
+    # at most ``n - 1`` offsets are non-zero: a bounded table to broadcast.
     cond = F.col("__pid") == F.col("__opid")
     for i, g in enumerate(groups):
         cond = cond & F.col(g).eqNullSafe(F.col(f"__og{i}"))

@@ -121,6 +121,18 @@ def test_bucketed_join_equals_broadcast_join(spark, odd):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_shuffled_join_back_equals_broadcast_join_back(spark, odd):
+    samples, events = C._inputs(spark, odd)
+    feats = stat_config_features(C.EVENT_WINDOW_SPEC, C.EVENT_WINDOWS, dtype="double")
+    n = samples.select("cust_id", "sample_date").distinct().count()
+    # About 100 bytes per anchor: the anchors (two 8-byte columns) fit, the
+    # per-anchor features (50 doubles each) do not.
+    a = TP.point_in_time_features(samples, events, feats, C.ROLES, closed=True, floor_days=180)
+    b = TP.point_in_time_features(samples, events, feats, C.ROLES, closed=True, floor_days=180, broadcast_max_bytes=100 * n)
+    assert a.count() == samples.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_future_events_do_not_change_features(spark, odd):
     samples, events = C._inputs(spark, odd)
     feats = stat_config_features([{"col": "val", "stats": ["count", "sum", "max"]}], [30])
