@@ -38,7 +38,9 @@ class Reducer:
 
     Top-k reducers also carry ``top_k`` and ``finish``: engines that keep the k
     largest values per group in bounded memory apply ``finish`` to that
-    array (largest first) instead of calling ``build``.
+    array (largest first) instead of calling ``build``. ``additive`` names
+    reducers that running sums can compute: ``rows`` (row count), ``values``
+    (non-null count), ``sum`` and ``mean`` (sum over non-null count).
     """
 
     build: Builder
@@ -46,6 +48,7 @@ class Reducer:
     top_k: int | None = None
     finish: Callable[[Column], Column] | None = None
     quantile: float | None = None
+    additive: str | None = None
 
 
 def _masked(value: Column, mask: Column) -> Column:
@@ -83,9 +86,9 @@ def _top_min(k: int) -> Builder:
 
 
 SPEC_STATS: dict[str, Reducer] = {
-    "count": Reducer(_row_count, 0),
-    "sum": Reducer(lambda v, m: F.sum(_masked(v, m)), 0),
-    "mean": Reducer(lambda v, m: F.avg(_masked(v, m))),
+    "count": Reducer(_row_count, 0, additive="rows"),
+    "sum": Reducer(lambda v, m: F.sum(_masked(v, m)), 0, additive="sum"),
+    "mean": Reducer(lambda v, m: F.avg(_masked(v, m)), additive="mean"),
     "max": Reducer(lambda v, m: F.max(_masked(v, m))),
     "min": Reducer(lambda v, m: F.min(_masked(v, m))),
     "median": Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(0.5)), quantile=0.5),
@@ -114,10 +117,10 @@ def top_k_reducer(stat: str, k: int) -> Reducer:
 
 
 NAMED_REDUCERS: dict[str, Reducer] = {
-    "count": Reducer(lambda v, m: F.count(_masked(v, m)), 0),
-    "size": Reducer(_row_count, 0),
-    "sum": Reducer(lambda v, m: F.sum(_masked(v, m)), 0),
-    "mean": Reducer(lambda v, m: F.avg(_masked(v, m))),
+    "count": Reducer(lambda v, m: F.count(_masked(v, m)), 0, additive="values"),
+    "size": Reducer(_row_count, 0, additive="rows"),
+    "sum": Reducer(lambda v, m: F.sum(_masked(v, m)), 0, additive="sum"),
+    "mean": Reducer(lambda v, m: F.avg(_masked(v, m)), additive="mean"),
     "max": Reducer(lambda v, m: F.max(_masked(v, m))),
     "min": Reducer(lambda v, m: F.min(_masked(v, m))),
     "median": Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(0.5)), quantile=0.5),

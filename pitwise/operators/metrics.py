@@ -16,28 +16,47 @@ from pyspark.sql import functions as F
 from pitwise.session import materialize
 
 
-def exclusive_running_sum(df: DataFrame, groups: Sequence[str], order: str, value: str, *, partitions: int | None = None, name: str = "before") -> DataFrame:
-    """Add ``name`` = sum of ``value`` over rows of the same group with a smaller ``order``.
-
-    ``order`` must be unique within a group (for example a distinct score).
+def exclusive_running_sums(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], values: Sequence[str], names: Sequence[str], *, partitions: int | None = None
+) -> DataFrame:
+    """Add, for each of ``values``, the sum over rows of the same group that come
+    earlier by ``order`` (as ``names``).
+
+    Rows are range-partitioned on (groups, order), so a group holding most rows
+    is split over many tasks. Each row's sum is its running sum within its
+    partition plus the group's totals in earlier partitions. Only the first
+    group of a partition can continue from earlier ones, so the offset table
+    has fewer rows than there are partitions and is broadcast. Rows that tie on
+    ``order`` must carry zero values (or ``order`` be unique within a group).
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = materialize(df.repartitionByRange(n, *[F.col(g) for g in groups], F.col(order)).withColumn("__pid", F.spark_partition_id()))
-    w = Window.partitionBy("__pid", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumn("__loc", F.coalesce(F.sum(value).over(w), F.lit(0)))
-    sizes = ranged.groupBy("__pid", *groups).agg(F.sum(value).alias("__s"))
+    ranged = materialize(df.repartitionByRange(n, *[F.col(g) for g in groups], *[F.col(o) for o in order]).withColumn("__pid", F.spark_partition_id()))
+    w = Window.partitionBy("__pid", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.select("*", *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(f"__loc{i}") for i, v in enumerate(values)])
+    sizes = ranged.groupBy("__pid", *groups).agg(*[F.sum(v).alias(f"__s{i}") for i, v in enumerate(values)])
+    prior = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         F.col("__pid").alias("__opid"),
         *[F.col(g).alias(f"__og{i}") for i, g in enumerate(groups)],
-        F.coalesce(F.sum("__s").over(Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
-    ).where(F.col("__off") != 0)
-    # Only the first group of a partition can continue from earlier ones, so
-    # at most ``n - 1`` offsets are non-zero: a bounded table to broadcast.
+        *[F.sum(f"__s{i}").over(prior).alias(f"__off{i}") for i in range(len(values))],
+        (F.col("__pid") > F.min("__pid").over(Window.partitionBy(*groups))).alias("__cont"),
+    ).where(F.col("__cont"))
     cond = F.col("__pid") == F.col("__opid")
     for i, g in enumerate(groups):
         cond = cond & F.col(g).eqNullSafe(F.col(f"__og{i}"))
     joined = within.join(F.broadcast(offsets), cond, "left")
-    return joined.select(*[F.col(c) for c in df.columns], (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__loc")).alias(name))
+    return joined.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[(F.coalesce(F.col(f"__off{i}"), F.lit(0)) + F.col(f"__loc{i}")).alias(name) for i, name in enumerate(names)],
+    )
+
+
+def exclusive_running_sum(df: DataFrame, groups: Sequence[str], order: str, value: str, *, partitions: int | None = None, name: str = "before") -> DataFrame:
+    """Add ``name`` = sum of ``value`` over rows of the same group with a smaller ``order``.
+
+    ``order`` must be unique within a group (for example a distinct score).
+    """
+    return exclusive_running_sums(df, groups, [order], [value], [name], partitions=partitions)
 
 
 def binary_auc(df: DataFrame, score: Column, positive: Column, groups: Sequence[str] = ()) -> DataFrame:

@@ -48,6 +48,13 @@ DEFAULT_BROADCAST_MAX_ANCHORS = 2_000_000
 # Largest estimated size of a broadcast side (anchors, or per-anchor features
 # joined back to the samples): anchor count x row width from the schema.
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Keys with more anchors than this make the pairwise range join costly (each
+# event pairs with every anchor that sees it); count, sum and mean features
+# then take the running-sum plan instead.
+DEFAULT_SWEEP_MIN_ANCHORS = 64
+# Running sums of fractional values are kept in exact decimals, so a window
+# (a difference of two running sums) loses nothing to cancellation.
+SWEEP_DECIMAL = "decimal(38,12)"
 # Bytes per broadcast row beyond its columns (row header and hash-table slot).
 ROW_OVERHEAD_BYTES = 16
 # Largest number of events one entity may have in scope for top-k and exact
@@ -176,6 +183,8 @@ def point_in_time_features(
     broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
     bucket_days: int | None = None,
     max_group_values: int = DEFAULT_MAX_GROUP_VALUES,
+    plan: str = "auto",
+    sweep_min_anchors: int = DEFAULT_SWEEP_MIN_ANCHORS,
 ) -> DataFrame:
     """Attach point-in-time features to every sample row.
 
@@ -192,6 +201,12 @@ def point_in_time_features(
     ``bucket_days`` (default: the widest window). The per-anchor features are
     broadcast back to the samples only if they, too, fit the byte budget;
     otherwise that join is shuffled on the anchor.
+
+    ``plan`` is ``"join"`` (the range join above), ``"sweep"`` (running sums,
+    for row counts, non-null counts, sums and means without product
+    matching) or ``"auto"``: the sweep when every feature allows it and some
+    key has more than ``sweep_min_anchors`` anchors, since the join's work
+    grows with events x anchors per key and the sweep's with events + anchors.
     """
     if not features:
         raise ValueError("no features requested")
@@ -253,6 +268,18 @@ def point_in_time_features(
     if all_windowed:
         cond = cond & (ts >= days_before(t, max_window))
 
+    if plan not in ("auto", "join", "sweep"):
+        raise ValueError(f"unknown plan {plan!r}; expected auto, join or sweep")
+    sweepable = not carry_product and all(f.reducer.additive for f in features)
+    if plan == "sweep" and not sweepable:
+        raise ValueError("the sweep plan takes only count, size, sum and mean features without product matching")
+    use_sweep = plan == "sweep" or (plan == "auto" and sweepable and _most_anchors_per_key(anchors) > sweep_min_anchors)
+    if use_sweep:
+        per_anchor = _running_sum_features(ev, anchors, features, closed)
+        back = (s_key == F.col(A_KEY)) & (s_time == F.col(A_TIME))
+        right = F.broadcast(per_anchor) if broadcast_back else per_anchor
+        return _finish(samples.join(right, back, "left"), sample_cols, features)
+
     if broadcast:
         pairs = ev.join(F.broadcast(anchors), cond, "inner")
     elif all_windowed or lower_literal is not None:
@@ -292,6 +319,98 @@ def point_in_time_features(
     return _finish(samples.join(right, back, "left"), sample_cols, features)
 
 
+def _most_anchors_per_key(anchors: DataFrame) -> int:
+    """Distinct anchor times of the key with the most (one small aggregate)."""
+    return anchors.groupBy(A_KEY).count().agg(F.max("count")).first()[0] or 0
+
+
+def _running_sum_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], closed: bool) -> DataFrame:
+    """Count, sum and mean features per anchor from running sums, never pairing
+    events with anchors.
+
+    Events (already pruned to the scope's floor) are reduced to one row per
+    (key, time) holding one column per needed component: masked row count,
+    non-null count or sum. Each anchor adds query points: one at its time and
+    one at ``t - w`` for each window. On one timeline ordered by (key, time,
+    tie) the exclusive running sum at a query point is the components' total
+    over the events before it; ties put ``ts <= x`` queries after events at the
+    same time and ``ts < x`` queries before them. A window's value is the
+    running sum at ``t`` minus the one at ``t - w``.
+    """
+    types = {f.name: f.dataType for f in ev.schema.fields}
+
+    def is_integral(column: str | None) -> bool:
+        return column is None or isinstance(types[column], (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+
+    comps: dict[tuple, str] = {}
+
+    def comp(kind: str, f: Feature) -> str:
+        key = (kind, f.column, f.condition)
+        if key not in comps:
+            comps[key] = f"__pit_c{len(comps)}"
+        return comps[key]
+
+    wanted = []
+    for f in features:
+        kind = f.reducer.additive
+        parts = {"rows": ["rows"], "values": ["values"], "sum": ["sum"], "mean": ["sum", "values"]}[kind]
+        wanted.append((f, [comp(k, f) for k in parts]))
+
+    def component(kind: str, column: str | None, condition) -> Column:
+        mask = F.lit(True) if condition is None else F.coalesce(F.col(_sql_ref(condition[0])) == F.lit(condition[1]), F.lit(False))
+        value = F.col(_sql_ref(column)) if column else F.lit(1)
+        if kind == "rows":
+            return F.when(mask, F.lit(1)).otherwise(0).cast("bigint")
+        if kind == "values":
+            return F.when(mask & value.isNotNull(), F.lit(1)).otherwise(0).cast("bigint")
+        kind_type = "bigint" if is_integral(column) else SWEEP_DECIMAL
+        return F.coalesce(F.when(mask, value.cast(kind_type)), F.lit(0).cast(kind_type))
+
+    names = list(comps.values())
+    per_time = ev.groupBy(F.col(E_KEY).alias("__k"), F.col(E_TIME).alias("__t")).agg(
+        *[F.sum(component(*key)).alias(name) for key, name in comps.items()]
+    )
+    zero = {name: (F.lit(0).cast("bigint") if key[0] != "sum" or is_integral(key[1]) else F.lit(0).cast(SWEEP_DECIMAL)) for key, name in comps.items()}
+    events_tl = per_time.select("__k", "__t", F.lit(0).alias("__tie"), F.lit(None).cast("timestamp_ntz").alias("__at"), F.lit(None).cast("int").alias("__b"), *names)
+
+    windows = sorted({f.window_days for f in features if f.window_days is not None})
+    t = F.col(A_TIME)
+    bounds = [(0, t, 1 if closed else -1)] + [(i + 1, days_before(t, w), -1) for i, w in enumerate(windows)]
+    queries = None
+    for b, at, tie in bounds:
+        q = anchors.select(F.col(A_KEY).alias("__k"), at.alias("__t"), F.lit(tie).alias("__tie"), t.alias("__at"), F.lit(b).alias("__b"), *[zero[n].alias(n) for n in names])
+        queries = q if queries is None else queries.unionByName(q)
+
+    from pitwise.operators.metrics import exclusive_running_sums
+
+    totals = [f"{n}_run" for n in names]
+    swept = exclusive_running_sums(events_tl.unionByName(queries), ["__k"], ["__t", "__tie"], names, totals)
+    at_queries = swept.where(F.col("__b").isNotNull())
+    per_bound = at_queries.groupBy(F.col("__k").alias(A_KEY), F.col("__at").alias(A_TIME)).agg(
+        *[F.max(F.when(F.col("__b") == b, F.col(r))).alias(f"{r}_{b}") for b, _, _ in bounds for r in totals]
+    )
+
+    def in_scope(name: str, f: Feature) -> Column:
+        run = f"{name}_run"
+        upper = F.col(f"{run}_0")
+        if f.window_days is None:
+            return upper
+        return upper - F.col(f"{run}_{windows.index(f.window_days) + 1}")
+
+    out = []
+    for f, parts in wanted:
+        kind = f.reducer.additive
+        if kind == "mean":
+            total, count = in_scope(parts[0], f), in_scope(parts[1], f)
+            value = F.when(count > 0, total.cast("double") / count)
+        elif kind == "sum":
+            value = in_scope(parts[0], f).cast("bigint" if is_integral(f.column) else "double")
+        else:
+            value = in_scope(parts[0], f)
+        out.append(value.alias(f.name))
+    return per_bound.select(A_KEY, A_TIME, *out)
+
+
 def _largest_group(ev: DataFrame, key: str, features: list[Feature]) -> int:
     """Events of the busiest entity in scope, measured only when a feature keeps
     values per group (top-k, exact quantiles); 0 otherwise."""
