@@ -234,6 +234,7 @@ def point_in_time_features(
         F.min(s_time).alias("lo"),
         F.max(s_time).alias("hi"),
         F.approx_count_distinct(F.struct(*[c for c in (s_key, s_time, s_prod) if c is not None])).alias("n"),
+        F.approx_count_distinct(s_time).alias("times"),
     ).first()
     min_t, max_t, n_anchors = stats["lo"], stats["hi"], stats["n"] or 0
     anchor_bytes = ROW_OVERHEAD_BYTES + sum(_value_bytes(f.dataType) for f in anchors.schema.fields)
@@ -273,7 +274,13 @@ def point_in_time_features(
     sweepable = not carry_product and all(f.reducer.additive for f in features)
     if plan == "sweep" and not sweepable:
         raise ValueError("the sweep plan takes only count, size, sum and mean features without product matching")
-    use_sweep = plan == "sweep" or (plan == "auto" and sweepable and _most_anchors_per_key(anchors) > sweep_min_anchors)
+    # No key has more anchors than there are distinct sample times (or anchors);
+    # only when that bound, with room for the estimate's error, is above the
+    # threshold is the busiest key measured.
+    anchor_bound = 1.1 * min(n_anchors, stats["times"] or 0)
+    use_sweep = plan == "sweep" or (
+        plan == "auto" and sweepable and anchor_bound > sweep_min_anchors and _most_anchors_per_key(anchors) > sweep_min_anchors
+    )
     if use_sweep:
         per_anchor = _running_sum_features(ev, anchors, features, closed)
         back = (s_key == F.col(A_KEY)) & (s_time == F.col(A_TIME))
