@@ -59,15 +59,17 @@ def exclusive_running_sum(df: DataFrame, groups: Sequence[str], order: str, valu
     return exclusive_running_sums(df, groups, [order], [value], [name], partitions=partitions)
 
 
-def binary_auc(df: DataFrame, score: Column, positive: Column, groups: Sequence[str] = ()) -> DataFrame:
+def binary_auc(df: DataFrame, score: Column, positive: Column, groups: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
     """``(groups..., auc, n_rows)``: probability that a random positive outscores a
     random negative, ties counting one half. Rows with a null score are left
-    out; the AUC is null when a class is absent."""
-    base = df.select(*[F.col(g) for g in groups], score.alias("__score"), positive.cast("boolean").alias("__pos")).where(
+    out; the AUC is null when a class is absent. ``weight`` (a row count, for
+    rows already counted per score) makes each row stand for that many."""
+    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
+    base = df.select(*[F.col(g) for g in groups], score.alias("__score"), positive.cast("boolean").alias("__pos"), w.alias("__w")).where(
         F.col("__score").isNotNull() & F.col("__pos").isNotNull()
     )
     counts = base.groupBy(*groups, "__score").agg(
-        F.count_if(F.col("__pos")).alias("__p"), F.count_if(~F.col("__pos")).alias("__n")
+        F.sum(F.when(F.col("__pos"), F.col("__w")).otherwise(0)).alias("__p"), F.sum(F.when(~F.col("__pos"), F.col("__w")).otherwise(0)).alias("__n")
     )
     with_below = exclusive_running_sum(counts, groups, "__score", "__n", name="__nbelow")
     part = with_below.groupBy(*groups).agg(

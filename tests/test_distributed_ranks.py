@@ -63,3 +63,12 @@ def test_binary_auc_matches_pair_count(spark, skewed):
         p, n = part[part["pos"]]["v"].tolist(), part[~part["pos"]]["v"].tolist()
         wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a, b in itertools.product(p, n))
         assert math.isclose(got[k], wins / (len(p) * len(n)), abs_tol=1e-12), k
+
+
+def test_weighted_auc_equals_expanded_rows(spark, skewed):
+    rows = skewed.where(F.col("g").isNotNull() & F.col("v").isNotNull()).select("v", ((F.col("id") % 3) == 0).alias("pos"))
+    counted = rows.groupBy("v", "pos").agg(F.count(F.lit(1)).alias("n"))
+    plain = binary_auc(rows, F.col("v"), F.col("pos")).first()
+    weighted = binary_auc(counted, F.col("v"), F.col("pos"), weight=F.col("n")).first()
+    assert math.isclose(plain["auc"], weighted["auc"], abs_tol=1e-12)
+    assert plain["n_rows"] == weighted["n_rows"]

@@ -187,8 +187,9 @@ def test_round_margins_match_spark_and_auc(spark, sf01):
     model = M.gbt_classifier(max_iter=8, max_depth=4, step_size=0.1).fit(data)
     trees = IM.trees_of(IM.node_table(spark, model), model.treeWeights)
     ours = IM.round_margins(spark, trees, data, feats).toPandas()
-    assert len(ours) == 8 * data.count()
-    last = np.sort(ours[ours["round"] == 8]["margin"].to_numpy())
+    assert ours["n"].sum() == 8 * data.count()
+    at_last = ours[ours["round"] == 8]
+    last = np.sort(np.repeat(at_last["margin"].to_numpy(), at_last["n"].to_numpy()))
     theirs = np.sort(model.transform(data).select(M.class_probability("rawPrediction").alias("m")).toPandas()["m"].to_numpy())
     assert np.allclose(last, theirs, atol=1e-9)
     aucs = IM.auc_by_round(spark, model, data, feats)
