@@ -13,23 +13,26 @@ tables, so a sample costs one lookup for each shingle. Two shingles that share a
 slot can only add candidates; the exact comparison uses 32-bit shingle hashes.
 
 Texts with the same words are compared once, however many copies there are. In
-a bucket of a band, members are compared with one leader; those unlike it are
-compared with further leaders, twice as many in each pass, until none is left.
+a bucket of a band, members are first compared with one leader, another one in
+each band. Where a bucket then still holds several classes, one member of each
+class is compared with the members of all others. Members of one class are never
+paired with each other, so a large group costs in proportion to its size.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwise.llm import word_arrays as W
 from pitwise.llm.components import connected_components
-from pitwise.llm.storage import bounded_broadcast, row_address, saved, with_files, without_rows
+from pitwise.llm.storage import bounded_broadcast, broadcast_if_small, row_address, saved, with_files, without_rows
 
 SHINGLE_WORDS = 5
 SLOTS = 1 << 16
@@ -107,6 +110,12 @@ class WeightedSampler:
         return out
 
 
+@lru_cache(maxsize=1)
+def sampler_for(weights: bytes) -> WeightedSampler:
+    """The sampler for these weights, made once in each Python worker."""
+    return WeightedSampler(np.frombuffer(weights, np.float32))
+
+
 def weighted_jaccard(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
     """Of two sorted arrays of 32-bit shingle hashes, repeats included."""
     (a, na), (b, nb) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
@@ -140,7 +149,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     id_type = rows.schema["id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = WeightedSampler(weights)
+        sampler = sampler_for(weights.tobytes())
         for batch in W.small_batches(batches, 0):
             words, word_ends, shingles, ends = _shingles(batch.column(0))
             bands = pa.array(sampler.bands(shingles, ends).view(np.int64).ravel())
@@ -151,8 +160,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     signed = saved(rows.mapInArrow(sign, f"id {id_type}, file string, row long, content binary, bands array<long>"), "signatures")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "file", "row")).alias("first")
     contents = saved(signed.groupBy("content").agg(first, F.first("bands").alias("bands")), "contents")
-    links = _links(rows, contents, weights, threshold)
-    roots = connected_components(links)
+    roots = _classes(rows, contents, weights, threshold)
     linked = roots.join(contents, roots["node"] == contents["content"]).select("node", "root", "first")
     classes = linked.join(linked.groupBy("root").agg(F.min("first").alias("class_first")), "root").select(
         F.col("node").alias("content"), "class_first"
@@ -175,42 +183,39 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str =
     return without_rows(docs, found)
 
 
-def _links(rows: DataFrame, contents: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """Pairs ``(a, b)`` of contents that are alike: enough to connect every class."""
+def _classes(rows: DataFrame, contents: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """``(node, root)`` of the contents that are like others."""
     buckets = contents.select("content", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    open_members = saved(buckets.join(shared, "bucket"), "members")
-    texts = _candidate_texts(rows, contents, open_members)
-    links, leaders = None, 1
-    while not open_members.isEmpty():
-        # Each bucket has its own order, so that a document meets other leaders in other bands.
-        order = F.struct(F.xxhash64("bucket", "content").alias("o"), F.col("content").alias("leader"))
-        by_order = Window.partitionBy("bucket").orderBy("o")
-        if leaders == 1:
-            chosen = open_members.groupBy("bucket").agg(F.min(order).alias("l")).select("bucket", "l.leader")
-        else:
-            chosen = (
-                open_members.select("bucket", order.alias("l")).select("bucket", "l.*")
-                .withColumn("k", F.row_number().over(by_order)).where(F.col("k") <= leaders).select("bucket", "leader")
-            )
-        met = saved(open_members.join(chosen, "bucket"), "met")
-        pairs = met.where("content <> leader").select(
-            F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")
-        ).distinct()
-        found = saved(_verified(pairs, texts, weights, threshold), "found")
-        links = found if links is None else links.unionByName(found)
-        alike = found.select(F.col("a").alias("content"), F.col("b").alias("leader")).unionByName(
-            found.select(F.col("b").alias("content"), F.col("a").alias("leader"))
-        )
-        settled = met.join(alike, ["content", "leader"]).select("bucket", "content").unionByName(
-            met.where("content = leader").select("bucket", "content")
-        )
-        rest = open_members.join(settled.distinct(), ["bucket", "content"], "left_anti")
-        several = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        open_members, leaders = saved(rest.join(several, "bucket"), "members"), leaders * 2
-    if links is None:
-        return open_members.select(F.col("content").alias("a"), F.col("content").alias("b"))
-    return links
+    # Each bucket has its own order, so that a document meets other leaders in other bands.
+    order = F.struct(F.xxhash64("bucket", "content").alias("order"), "content")
+    leaders = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order).alias("l")).where("n > 1")
+    members = saved(buckets.join(leaders, "bucket").select("bucket", "content", F.col("l.content").alias("leader")), "members")
+    texts = _candidate_texts(rows, contents, members)
+    met = members.where("content <> leader")
+    pairs = met.select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct()
+    roots = connected_components(_verified(pairs, texts, weights, threshold))
+
+    classes = broadcast_if_small(roots, 64)
+    placed = members.join(classes, members["content"] == classes["node"], "left").select(
+        "bucket", "content", F.coalesce("root", "content").alias("root")
+    )
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("bucket")
+    placed = saved(placed.join(mixed, "bucket"), "mixed")
+    speakers = placed.groupBy("bucket", "root").agg(F.min(order).alias("s")).select(
+        "bucket", F.col("root").alias("other"), F.col("s.content").alias("speaker")
+    )
+    pairs = placed.join(speakers, "bucket").where("root <> other").select(
+        F.least("content", "speaker").alias("a"), F.greatest("content", "speaker").alias("b")
+    ).distinct()
+    more = _verified(pairs, texts, weights, threshold)
+    of = lambda end: classes.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+    between = more.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    joined = connected_components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left")
+    # A root is a node of its own class; contents that were alone until now are known to the later links only.
+    return moved.select("node", F.coalesce("to", "root").alias("root")).unionByName(
+        joined.join(roots.select("node"), "node", "left_anti")
+    )
 
 
 def _candidate_texts(rows: DataFrame, contents: DataFrame, members: DataFrame) -> DataFrame:

@@ -42,12 +42,17 @@ def with_files(df: DataFrame) -> DataFrame:
         return saved(df, "rows")
 
 
-#: A list of row addresses up to this many bytes is broadcast, a longer one is shuffled.
+#: A table up to this many bytes may be broadcast, a longer one is shuffled.
 BROADCAST_BYTES = 32 << 20
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
+    """``df`` with a broadcast hint if its counted rows of ``row_bytes`` each are within the bound."""
+    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
 def bounded_broadcast(addresses: DataFrame) -> DataFrame:
-    """``addresses`` with a broadcast hint if its measured size allows it."""
+    """Row addresses with a broadcast hint if their measured size is within the bound."""
     size = addresses.agg(F.sum(F.length("file") + F.lit(64))).first()[0] or 0
     return F.broadcast(addresses) if size <= BROADCAST_BYTES else addresses
 
