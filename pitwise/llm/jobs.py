@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwise.llm import bpe, exact_dedup, id_shards, near_dedup
+from pitwise.llm import bpe, exact_dedup, id_shards, mixing, near_dedup, quality, top_inner_products, url_filter
 from pitwise.llm.storage import scratch_path
 
 
@@ -20,6 +20,45 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def multilingual_bpe(tokenizer_dir: str | None = None) -> bpe.ByteBpe:
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir), "rb") as lines:
+        return bpe.ByteBpe.from_lines(lines)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 1, 2, 3 in turn."""
+    plan = mixing.mixing_plan(table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"), "source")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20) -> DataFrame:
+    """The ``k`` highest inner products of every ``query_step``-th vector with all others."""
+    vectors = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), top_inner_products.quantised(F.col("embedding")).alias("v"))
+    return top_inner_products.top_inner_products(vectors.where(F.col("id") % query_step == 0), vectors, k)
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """The quality score of every document, learned from labelled documents that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, table(spark, data_dir, "labels"))
+    scored = quality.score_quality(docs, model, [F.col("doc_id"), quality.held_out(F.col("doc_id")).alias("held_out")])
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "org/"),
+    url_filter.Rule("block", "example.org/es/"),
+    url_filter.Rule("block", "example.org/en/1"),
+    url_filter.Rule("allow", "com/fr/"),
+    url_filter.Rule("block", "com/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page: by URL_RULES, else by a model trained on the pages they cover."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document and whether it stays."""
     return near_dedup.near_duplicates(table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
@@ -32,9 +71,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    path = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    with open(path, "rb") as lines:
-        tokenizer = bpe.ByteBpe.from_lines(lines)
+    tokenizer = multilingual_bpe(tokenizer_dir)
     tokens = bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
     return bpe.decode(tokens, tokenizer).select(
         "doc_id",
