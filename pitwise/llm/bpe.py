@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ class ByteBpe:
     """A tokenizer that tasks can receive: model bytes, rank of each piece, split pattern."""
 
     model: bytes
-    ranks: list[int]
+    ranks: tuple[int, ...]
     pattern: str
 
     @classmethod
@@ -87,9 +88,11 @@ class ByteBpe:
         if later:
             pattern = pattern.replace(r"[^\s\p{L}\p{N}]", rf"[^\s[[\p{{L}}\p{{N}}]--[{later}]]]")
             pattern = regex.sub(r"(?<!\[|\[\^\\s|\[\[)\\p\{([LN])\}\+", lambda m: rf"[\p{{{m[1]}}}--[{later}]]+", pattern)
-        return cls(model.SerializeToString(), [vocabulary[t] for t in tokens], pattern)
+        return cls(model.SerializeToString(), tuple(vocabulary[t] for t in tokens), pattern)
 
+    @lru_cache(maxsize=1)
     def encoder(self) -> CachedEncoder:
+        """Kept by each Python worker, so that later tasks find the pieces of earlier ones."""
         processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         whole = {processor.id_to_piece(i): [i] for i in range(len(self.ranks))}
         split = regex.compile(self.pattern, regex.V1)

@@ -18,6 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -39,8 +40,12 @@ BLOCK_KEYS = 1 << 15
 _ENTRY = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8")])
 
 
+@lru_cache(maxsize=1)
 def piece_encoder(tokenizer_json: str) -> CachedEncoder:
-    """An encoder for a byte-level BPE of the ``tokenizers`` library; special tokens' strings are plain text."""
+    """An encoder for a byte-level BPE of the ``tokenizers`` library; special tokens' strings are plain text.
+
+    A Python worker keeps it, so that later tasks find the pieces of earlier ones.
+    """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     model = tokenizer.model
