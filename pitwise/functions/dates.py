@@ -8,6 +8,7 @@ midnights).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -19,9 +20,33 @@ MICROS_PER_DAY = 86_400_000_000
 DEFAULT_TIME_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
 
 
+_FIELDS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "HH": "[0-9]{2}", "mm": "[0-9]{2}", "ss": "[0-9]{2}",
+           "M": "[0-9]{1,2}", "d": "[0-9]{1,2}", "H": "[0-9]{1,2}"}
+
+
+def parse_pattern(c: Column, pattern: str) -> Column:
+    """The time a whole text stands for in the form ``pattern``, else null.
+
+    The digits are put in ISO order and cast to a timestamp without zone, so hours
+    that a session's time zone skips or repeats stay as written.
+    """
+    parts = re.findall("yyyy|MM?|dd?|HH?|mm|ss|[^A-Za-z]+", pattern)
+    if "".join(parts) != pattern:
+        raise ValueError(f"unsupported time pattern: {pattern!r}")
+    whole = "^" + "".join(f"({_FIELDS[p]})" if p in _FIELDS else re.escape(p) for p in parts) + r"\z"
+    fields = [p[0] for p in parts if p in _FIELDS]
+
+    def digits(field: str, default: str) -> Column:
+        return F.lpad(F.regexp_extract(c, whole, fields.index(field) + 1), len(default), "0") if field in fields else F.lit(default)
+
+    day = F.concat_ws("-", digits("y", "1970"), digits("M", "01"), digits("d", "01"))
+    time = F.concat_ws(":", digits("H", "00"), digits("m", "00"), digits("s", "00"))
+    return F.when(c.rlike(whole), F.concat_ws(" ", day, time).try_cast("timestamp_ntz"))
+
+
 def parse_time(c: Column, patterns: Sequence[str] = DEFAULT_TIME_PATTERNS) -> Column:
-    """First pattern that parses the whole text, else null (see ``require_time``)."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(p)).cast("timestamp_ntz") for p in patterns])
+    """First pattern that parses the whole text, else null (see ``parse_time_strict``)."""
+    return F.coalesce(*[parse_pattern(c, p) for p in patterns])
 
 
 def parse_time_strict(c: Column, patterns: Sequence[str] = DEFAULT_TIME_PATTERNS) -> Column:

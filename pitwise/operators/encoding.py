@@ -18,7 +18,6 @@ from pitwise.operators.persist import load_params, save_params
 from pitwise.operators.samples import composite_key
 from pitwise.operators.timeline import sort_with_position
 
-DEFAULT_MAX_CATEGORIES = 1000
 BROADCAST_MAX_CODES = 1_000_000
 
 
@@ -47,17 +46,17 @@ class OneHotModel:
         return df.select(*out)
 
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> OneHotModel:
+def fit_one_hot(df: DataFrame, columns: Sequence[str], max_categories: int | None = None) -> OneHotModel:
     """Sorted distinct non-null values per column (one job for all columns).
 
-    Null gives all zeros; unseen values also give zeros. More than
-    ``max_categories`` values in a column is an error, since each becomes a column.
+    Null gives all zeros; unseen values also give zeros. Each value becomes a
+    column; with ``max_categories``, more values in one column are an error.
     """
     long = df.select(*[_q(c).cast("string").alias(c) for c in columns]).unpivot([], list(columns), "column_name", "value")
     vocab_df = long.where(F.col("value").isNotNull()).distinct()
-    counts = {r[0]: r[1] for r in vocab_df.groupBy("column_name").count().collect()}
-    big = {c: n for c, n in counts.items() if n > max_categories}
-    if big:
+    if max_categories is not None and (
+        big := {r[0]: r[1] for r in vocab_df.groupBy("column_name").count().collect() if r[1] > max_categories}
+    ):
         raise ValueError(f"too many categories for one-hot columns: {big}")
     vocab: dict[str, list[object]] = {c: [] for c in columns}
     for r in vocab_df.collect():

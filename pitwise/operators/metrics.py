@@ -78,7 +78,7 @@ def binary_auc(df: DataFrame, score: Column, positive: Column, groups: Sequence[
         F.sum("__n").alias("__N"),
     )
     auc = F.try_divide(F.col("__wins"), F.when(F.col("__P") * F.col("__N") > 0, (F.col("__P") * F.col("__N")).cast("double")))
-    return part.select(*groups, auc.alias("auc"), (F.col("__P") + F.col("__N")).cast("bigint").alias("n_rows"))
+    return part.select(*groups, auc.alias("auc"), F.coalesce(F.col("__P") + F.col("__N"), F.lit(0)).cast("bigint").alias("n_rows"))
 
 
 def confusion_counts(df: DataFrame, actual: Column, predicted: Column, classes: Sequence[int]) -> DataFrame:

@@ -35,10 +35,6 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [c for c, k, _ in column_kinds(df, exclude) if k == "numeric"]
 
 
-def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    return [c for c, k, _ in column_kinds(df, exclude) if k == "string"]
-
-
 def as_text(c: Column, dtype: T.DataType | None = None) -> Column:
     """Text of a value as a key part; integers in plain decimal, null as ``nan``."""
     return F.coalesce(c.cast("string"), F.lit(NULL_TOKEN))
@@ -50,8 +46,13 @@ def composite_key(*cols: Column, sep: str = "_") -> Column:
 
 
 def coerce_numeric(c: Column, fill: float | None = 0.0) -> Column:
-    """Trimmed text to double; blank text is missing, then filled with ``fill``."""
-    v = F.nullif(F.trim(c), F.lit("")).try_cast("double")
+    """Trimmed text to double; blank text is missing, then filled with ``fill``.
+
+    Any other text that is not a number fails the job, and the error names it.
+    """
+    text = F.nullif(F.trim(c), F.lit(""))
+    bad = F.raise_error(F.concat(F.lit("not a number: '"), text, F.lit("'"))).cast("double")
+    v = F.when(text.isNotNull(), F.coalesce(text.try_cast("double"), bad))
     return F.coalesce(v, F.lit(fill)) if fill is not None else v
 
 

@@ -17,5 +17,6 @@ def streaming_behaviour_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint location.
     """
     work = scratch_dir(spark, "behaviour-stream")
-    run_rollup(spark, data_dir, os.path.join(work, "sink"), os.path.join(work, "checkpoint"), "behavior_log.parquet")
+    # A stream reads a folder or a pattern, and the table may be a folder or one file; this pattern fits both.
+    run_rollup(spark, os.path.join(data_dir, "behavior_log.parque[t]"), os.path.join(work, "sink"), os.path.join(work, "checkpoint"))
     return latest_counts(spark, os.path.join(work, "sink"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwise.functions.dates import parse_pattern
 from pitwise.operators import dedup as DD
 from pitwise.sources.files import csv_scan
 from pitwise.sources.tables import read_table
@@ -29,13 +30,13 @@ def read_dealer_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _money(c: Column) -> tuple[Column, Column]:
-    """(decimal value, problem) for a money text: blank is null, more than two
-    decimals or anything else that is not a number is a problem."""
+    """(decimal value, problem) for a money text: blank is null; more than two
+    decimals, more digits than the type holds or no number is a problem."""
     t = F.trim(c)
     blank = c.isNull() | (t == "")
     ok = t.rlike(MONEY_PATTERN)
     value = F.when(blank, F.lit(None)).when(ok, t.try_cast("decimal(18,2)"))
-    problem = F.when(~blank & ~ok, F.lit("bad money"))
+    problem = F.when(~blank & value.isNull(), F.lit("bad money"))
     return value.cast("decimal(18,2)"), problem
 
 
@@ -46,7 +47,7 @@ def type_dealer_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     decimal(18,2). A row whose create_time or money does not parse is
     quarantined (all text kept, plus ``reason``). Repeated rows are kept.
     """
-    ct = F.try_to_timestamp(F.col("create_time"), F.lit(CREATE_TIME_PATTERN)).cast("timestamp_ntz")
+    ct = parse_pattern(F.col("create_time"), CREATE_TIME_PATTERN)
     total, total_bad = _money(F.col("order_total_money"))
     invoice, invoice_bad = _money(F.col("invoice_money"))
     reason = F.concat_ws(
@@ -64,10 +65,11 @@ def type_dealer_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def dealer_orders_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
-    """Typed dealer orders; with output folders, the typed table and the
-    quarantine are written as parquet."""
-    good, bad = type_dealer_orders(dealer_orders(spark, data_dir))
+def dealer_orders_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, quarantine_dir: str | None = None, text_path: str | None = None) -> DataFrame:
+    """Typed dealer orders, from the delimited text at ``text_path`` if given, else
+    from the table; with output folders, the typed table and the quarantine are
+    written as parquet."""
+    good, bad = type_dealer_orders(read_dealer_csv(spark, text_path) if text_path else dealer_orders(spark, data_dir))
     if output_dir:
         good.write.mode("overwrite").parquet(output_dir)
     if quarantine_dir:

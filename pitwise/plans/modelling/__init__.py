@@ -156,7 +156,9 @@ def train_multiclass(spark: SparkSession, data_dir: str, n_trees: int = 15) -> D
     stats = df.agg(F.min(F.array_min("embedding")).alias("lo"), F.max(F.size("embedding")).alias("dim")).first()
     fill = F.array_repeat(F.lit(float((stats["lo"] or 0.0) - 1.0)), int(stats["dim"] or 1))
     vec = F.coalesce(F.col("embedding").cast("array<double>"), fill)
-    data = df.select("vec_id", F.col("label").cast("double").alias("label"), array_to_vector(vec).alias("features"), F.col("embedding").isNotNull().alias("__has"))
+    # The trees need classes numbered from 0 without a gap; predictions go back to the labels.
+    number = F.array_position(F.array(*[F.lit(int(c)) for c in classes]), F.col("label").cast("int")) - 1
+    data = df.select("vec_id", number.cast("double").alias("label"), array_to_vector(vec).alias("features"), F.col("embedding").isNotNull().alias("__has"))
     data = data.withColumn("split", M.seeded_split(data, ["vec_id"], 0.2, SEED)).cache()
     clf = M.gbt_classifier(max_iter=n_trees, max_depth=4, step_size=0.1, seed=SEED)
     train = data.where((F.col("split") == "train") & F.col("label").isNotNull() & F.col("__has"))

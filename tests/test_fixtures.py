@@ -17,83 +17,76 @@ from pitwise.operators import selection as SE
 
 @pytest.fixture()
 def missing(spark):
-    rows = [(0, 1.0, None, 1.0, None, "a"), (1, 2.0, 2.0, 2.0, None, "b"), (2, None, 3.0, 3.0, None, "b"), (3, 4.0, None, 4.0, None, "d"), (4, 5.0, 5.0, 5.0, 5.0, None)]
-    return spark.createDataFrame(rows, "row_id long, `Feature A` double, `Feature B` double, `Feature C` double, `Feature D` double, `Feature E` string")
+    rows = [(0, 10.0, None, 7.0, None, "red"), (1, 20.0, 4.0, 8.0, None, "teal"), (2, None, 8.0, 9.0, 2.5, "teal"), (3, 60.0, None, 6.0, None, None)]
+    return spark.createDataFrame(rows, "row_id long, `box height` double, `box width` double, `box depth` double, `box weight` double, `box colour` string")
 
 
 def test_missing_report_and_drops(missing):
     cols = [c for c in missing.columns if c != "row_id"]
     rep = {r["column_name"]: r["missing_pct"] for r in CL.missing_report(missing, cols).collect()}
-    assert rep == {"Feature D": 80.0, "Feature B": 40.0, "Feature A": 20.0, "Feature E": 20.0}
-    _, dropped = CL.drop_sparse_columns(missing.drop("row_id"), 0.8)
-    assert [c for c, _ in dropped] == ["Feature D"]
-    flags = {r["feature"]: r["flagged"] for r in SE.missing_rates(missing, cols, 0.8).collect()}
-    assert not flags["Feature D"]
+    assert rep == {"box weight": 75.0, "box width": 50.0, "box height": 25.0, "box colour": 25.0}
+    _, dropped = CL.drop_sparse_columns(missing.drop("row_id"), 0.75)
+    assert [c for c, _ in dropped] == ["box weight"]
+    flags = {r["feature"]: r["flagged"] for r in SE.missing_rates(missing, cols, 0.75).collect()}
+    assert not flags["box weight"]
 
 
 def test_mean_fill(missing):
-    cols = ["Feature A", "Feature B", "Feature E"]
+    cols = ["box height", "box width", "box colour"]
     out = CL.FillMissing("mean", cols).fit(missing).transform(missing).orderBy("row_id").collect()
-    assert out[2]["Feature A"] == pytest.approx(3.0)
-    assert out[0]["Feature B"] == pytest.approx(10 / 3)
-    assert out[4]["Feature E"] == "b"
+    assert out[2]["box height"] == pytest.approx(30.0)
+    assert out[0]["box width"] == pytest.approx(6.0)
+    assert out[3]["box colour"] == "teal"
 
 
 def test_iqr_fences_and_outliers(spark):
-    rows = list(zip(range(8), [-5000, 1, 2, 3, 4, 5, 3, 5000], [0.1, 0.2, 0.3, 0.4, 0.5, 0.4, -0.5, 1000.0], [100, 200, 500, 800, 900, 500, 300, 1000], list("acdefefg")))
-    df = spark.createDataFrame(rows, "row_id long, A long, B double, C long, D string")
-    fences = CL.iqr_fences(df, ["A", "B", "C"], 3.0)
-    assert fences.fences["A"] == pytest.approx((-5.75, 11.75))
-    assert fences.fences["B"] == pytest.approx((-0.575, 1.175))
-    assert fences.fences["C"] == pytest.approx((-1375, 2475))
-    assert sorted(r["row_id"] for r in fences.delete(df).collect()) == [1, 2, 3, 4, 5, 6]
-    rep = fences.replace(df.select("row_id", "A", "B"), "mean").orderBy("row_id").collect()
-    assert rep[0]["A"] == pytest.approx(3.0) and rep[7]["B"] == pytest.approx(0.2)
-
-
-@pytest.fixture()
-def dupes(spark):
-    rows = [(0, "Y", "cup", 4.0), (1, "Y", "cup", 4.0), (2, "I", "cup", 3.5), (3, "I", "pack", 15.0), (4, "I", "pack", 5.0)]
-    return spark.createDataFrame(rows, "row_id long, brand string, style string, rating double")
-
-
-def test_dedup_variants(dupes):
-    order = [F.col("row_id")]
-    def ids(df):
-        return sorted(r["row_id"] for r in df.collect())
-
-    body = ["brand", "style", "rating"]
-    first = DD.keep_first(dupes, body, order)
-    last = DD.keep_last(dupes, body, order)
-    assert ids(first) == [0, 2, 3, 4] and ids(last) == [1, 2, 3, 4]
-    assert sorted(r["rating"] for r in DD.drop_all_duplicates(dupes.select(*body)).collect()) == [3.5, 5.0, 15.0]
-    assert ids(DD.keep_first(dupes, ["brand"], order)) == [0, 2]
-    assert ids(DD.keep_last(dupes, ["brand"], order)) == [1, 4]
-    assert DD.drop_all_duplicates(dupes, ["brand"]).count() == 0
+    rows = [(0, 2, -90.0, 10), (1, 4, 1.0, 20), (2, 6, 1.5, 30), (3, 8, 2.0, 40), (4, 400, 2.5, 50)]
+    df = spark.createDataFrame(rows, "row_id long, visits long, hours double, age long")
+    fences = CL.iqr_fences(df, ["visits", "hours", "age"], 3.0)
+    assert fences.fences["visits"] == pytest.approx((-8, 20))
+    assert fences.fences["hours"] == pytest.approx((-2, 5))
+    assert fences.fences["age"] == pytest.approx((-40, 100))
+    assert sorted(r["row_id"] for r in fences.delete(df).collect()) == [1, 2, 3]
+    rep = fences.replace(df.select("row_id", "visits", "hours"), "mean").orderBy("row_id").collect()
+    assert rep[4]["visits"] == pytest.approx(5.0) and rep[0]["hours"] == pytest.approx(1.75)
+
+
+def test_dedup_variants(spark):
+    rows = [(0, "oak", "desk", 90.0), (1, "elm", "desk", 70.0), (2, "oak", "desk", 90.0), (3, "elm", "shelf", 20.0), (4, "elm", "shelf", 25.0), (5, "ash", "shelf", 20.0)]
+    wares = spark.createDataFrame(rows, "row_id long, wood string, item string, price double")
+    order, body = [F.col("row_id")], ["wood", "item", "price"]
+    ids = lambda df: sorted(r["row_id"] for r in df.collect())
+    assert ids(DD.keep_first(wares, body, order)) == [0, 1, 3, 4, 5]
+    assert ids(DD.keep_last(wares, body, order)) == [1, 2, 3, 4, 5]
+    assert sorted(r["price"] for r in DD.drop_all_duplicates(wares.select(*body)).collect()) == [20.0, 20.0, 25.0, 70.0]
+    assert ids(DD.keep_first(wares, ["wood"], order)) == [0, 1, 5]
+    assert ids(DD.keep_last(wares, ["wood"], order)) == [2, 4, 5]
+    assert ids(DD.drop_all_duplicates(wares, ["wood"])) == [5]
 
 
 def test_label_codes_and_scaling(spark):
-    rows = [(0, 10.0, -100, 120, "a", "green"), (1, 2.7, 5, 20, "b", "green"), (2, 3.6, -2, 40, "c", "blue"), (3, 3.0, 5, 30, "c", "blue"), (4, 9.0, 2, 20, "a", "red")]
-    df = spark.createDataFrame(rows, "row_id long, `feature a` double, `feature b` long, `feature c` long, `feature d` string, `feature e` string")
-    codes = EN.fit_label_codes(df, ["feature d", "feature e"], [F.col("row_id")]).transform(df).orderBy("row_id").collect()
-    assert [r["feature d"] for r in codes] == [0, 1, 2, 2, 0]
-    assert [r["feature e"] for r in codes] == [0, 0, 1, 1, 2]
-    std = EN.fit_standard_scale(df, ["feature c"])
-    assert std.params["feature c"][0] == pytest.approx(46) and std.params["feature c"][1] ** 2 == pytest.approx(1424)
-    mm = EN.fit_minmax_scale(df, ["feature c"]).transform(df).orderBy("row_id").collect()
-    assert [r["feature c"] for r in mm] == pytest.approx([1, 0, 0.2, 0.1, 0])
+    rows = [(0, 4, "rome", "mon"), (1, 8, "oslo", "tue"), (2, 12, "rome", "tue"), (3, 16, "lima", "mon"), (4, 10, "oslo", "wed")]
+    df = spark.createDataFrame(rows, "row_id long, `crate size` long, `to city` string, `on day` string")
+    codes = EN.fit_label_codes(df, ["to city", "on day"], [F.col("row_id")]).transform(df).orderBy("row_id").collect()
+    assert [r["to city"] for r in codes] == [0, 1, 0, 2, 1]
+    assert [r["on day"] for r in codes] == [0, 1, 1, 0, 2]
+    std = EN.fit_standard_scale(df, ["crate size"])
+    assert std.params["crate size"][0] == pytest.approx(10) and std.params["crate size"][1] == pytest.approx(4)
+    mm = EN.fit_minmax_scale(df, ["crate size"]).transform(df).orderBy("row_id").collect()
+    assert [r["crate size"] for r in mm] == pytest.approx([0, 1 / 3, 2 / 3, 1, 0.5])
 
 
 def test_calendar_and_anchor_features(spark):
-    times = ["2022-01-03 02:31:52", "2022-07-01 14:22:01", "2022-08-22 08:02:31", "2022-04-30 11:41:31", "2022-05-02 22:01:27"]
+    times = ["2023-02-18 05:10:00", "2024-12-30 12:00:00", "2024-02-29 23:59:59"]
     df = spark.createDataFrame([(t,) for t in times], "time string").withColumn("t", D.parse_time(F.col("time")))
-    anchors = {"p1": dt.datetime(2022, 3, 25, 23, 21, 52), "p2": dt.datetime(2022, 2, 15, 8, 51, 2)}
+    anchors = {"start": dt.datetime(2024, 1, 1), "noon": dt.datetime(2024, 3, 1, 12)}
     out = df.select(*D.calendar_parts(F.col("t"), "t"), *D.time_of_day_parts(F.col("t"), "t"), *D.anchor_distance_parts(F.col("t"), "t", anchors)).collect()
-    expect = [(1, 1, 1, 0, 0, 0, 81, 43), (3, 26, 5, 0, 2, 1, -98, -137), (3, 34, 1, 0, 1, 0, -150, -188), (2, 17, 6, 1, 1, 0, -36, -75), (2, 18, 1, 0, 3, 1, -38, -77)]
+    # quarter, ISO week, weekday, weekend, quarter of the day, afternoon, whole days to each anchor
+    expect = [(1, 7, 6, 1, 0, 0, 316, 377), (4, 1, 1, 0, 2, 1, -365, -304), (1, 9, 4, 0, 3, 1, -60, 0)]
     for r, e in zip(out, expect):
-        got = (r["t_quarter"], r["t_weekofyear"], r["t_dayofweek"], r["t_weekend"], r["t_hour_sec"], r["t_day_or_night"], r["t_diff_days_p1"], r["t_diff_days_p2"])
+        got = (r["t_quarter"], r["t_weekofyear"], r["t_dayofweek"], r["t_weekend"], r["t_hour_sec"], r["t_day_or_night"], r["t_diff_days_start"], r["t_diff_days_noon"])
         assert got == e
-        assert r["t_diff_months_p1"] == pytest.approx(e[6] / 30)
+        assert r["t_diff_months_start"] == pytest.approx(e[6] / 30)
 
 
 def test_strict_time_parsing_fails_on_bad_text(spark):
@@ -110,26 +103,26 @@ def test_fitted_stages_save_and_load(spark, missing):
     from pitwise.operators.selection import SelectionModel
 
     base = tempfile.mkdtemp(prefix="pitwise-stages-")
-    cols = ["Feature A", "Feature B", "Feature E"]
+    cols = ["box height", "box width", "box colour"]
     fill = CL.FillMissing("median", cols).fit(missing)
     fill.save(spark, f"{base}/fill")
     again = CL.FillMissingModel.load(spark, f"{base}/fill")
     assert again.transform(missing).collect() == fill.transform(missing).collect()
-    codes = EN.fit_label_codes(missing, ["Feature E"], [F.col("row_id")])
+    codes = EN.fit_label_codes(missing, ["box colour"], [F.col("row_id")])
     codes.save(spark, f"{base}/codes")
     assert EN.LabelCodes.load(spark, f"{base}/codes").transform(missing).orderBy("row_id").collect() == codes.transform(missing).orderBy("row_id").collect()
-    scale = EN.fit_standard_scale(missing, ["Feature C"])
+    scale = EN.fit_standard_scale(missing, ["box depth"])
     scale.save(spark, f"{base}/scale")
     assert EN.ScaleModel.load(spark, f"{base}/scale").params == {k: tuple(v) for k, v in scale.params.items()}
-    fences = CL.iqr_fences(missing, ["Feature A"])
+    fences = CL.iqr_fences(missing, ["box height"])
     fences.save(spark, f"{base}/fences")
     assert CL.IqrFences.load(spark, f"{base}/fences").fences == fences.fences
-    onehot = EN.fit_one_hot(missing, ["Feature E"])
+    onehot = EN.fit_one_hot(missing, ["box colour"])
     onehot.save(spark, f"{base}/onehot")
     assert EN.OneHotModel.load(spark, f"{base}/onehot").vocab == onehot.vocab
-    sel = SelectionModel({"Feature D": ["missing"]})
+    sel = SelectionModel({"box weight": ["missing"]})
     sel.save(spark, f"{base}/sel")
-    assert SelectionModel.load(spark, f"{base}/sel").to_drop == ["Feature D"]
-    fm = FeatureMatrix.fit(missing, ["Feature A", "Feature B"])
+    assert SelectionModel.load(spark, f"{base}/sel").to_drop == ["box weight"]
+    fm = FeatureMatrix.fit(missing, ["box height", "box width"])
     fm.save(spark, f"{base}/fm")
     assert FeatureMatrix.load(spark, f"{base}/fm").fills == fm.fills

@@ -122,7 +122,7 @@ def test_tree_shap_matches_brute_force_shapley():
     threshold = np.array([0.5, 0.5, 0.5, 0, 0, 0, 0])
     value = np.array([0, 0, 0, 1.0, 2.0, 3.0, 5.0])
     cover = np.array([10, 6, 4, 2, 4, 1, 3], dtype=float)
-    tree = (left, right, feature, threshold, value, cover, 1.0)
+    tree = IM.Tree(left, right, feature, threshold, value, cover, 1.0)
     x = np.array([1.0, 0.0])
 
     def cond(j, known):
@@ -135,10 +135,10 @@ def test_tree_shap_matches_brute_force_shapley():
 
     v = {s: cond(0, set(s)) for s in [(), (0,), (1,), (0, 1)]}
     exact = [0.5 * (v[(0,)] - v[()]) + 0.5 * (v[(0, 1)] - v[(1,)]), 0.5 * (v[(1,)] - v[()]) + 0.5 * (v[(0, 1)] - v[(0,)])]
-    phi = np.zeros(2)
-    out = IM.tree_shap(tree, x, phi)
-    assert np.allclose(phi, exact)
-    assert math.isclose(out, 3.0)
+    phi = np.zeros((1, 2))
+    out = IM.add_attributions(IM.leaf_tables(tree), x[None], phi)
+    assert np.allclose(phi[0], exact)
+    assert math.isclose(out[0], 3.0)
 
 
 def test_importance_laws(spark, sf01):
