@@ -2,21 +2,23 @@
 
 A document is the multiset of its runs of five words; a shingle weighs its count
 in the document times its inverse document frequency. Improved consistent
-weighted sampling (Ioffe, 2010) draws 64 samples of each document; two documents
+weighted sampling (Ioffe, 2010) draws 144 samples of each document; two documents
 share a sample with a probability equal to their weighted Jaccard similarity.
-Documents that agree on all four samples of one of 16 bands become candidates,
-whose exact weighted Jaccard similarity is then computed from their whole texts.
+Documents that agree on all six samples of one of 24 bands become candidates:
+999 in 1,000 pairs of similarity 0.8, 6 in 1,000 of similarity 0.25. The exact
+weighted Jaccard similarity of candidates is then computed from their whole texts.
 
-Sampling works on shingle hashes folded into 65,536 slots. A slot's document
+Sampling works on shingle hashes folded into 32,768 slots. A slot's document
 frequency comes from the whole corpus, and all random numbers a slot needs are
 tables, so a sample costs one lookup for each shingle. Two shingles that share a
 slot can only add candidates; the exact comparison uses 32-bit shingle hashes.
 
 Texts with the same words are compared once, however many copies there are. In
 a bucket of a band, members are first compared with one leader, another one in
-each band. Where a bucket then still holds several classes, one member of each
-class is compared with the members of all others. Members of one class are never
-paired with each other, so a large group costs in proportion to its size.
+each band. Where a bucket then still holds several classes, a second leader from
+outside the first one's class is compared with the members of other classes. So a
+bucket costs in proportion to its size, however alike or unlike its members are;
+similar documents share about six buckets, and with them up to twelve leaders.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ from pitwise.llm.components import connected_components
 from pitwise.llm.storage import bounded_broadcast, broadcast_if_small, row_address, saved, with_files, without_rows
 
 SHINGLE_WORDS = 5
-SLOTS = 1 << 16
-BANDS, BAND_SAMPLES = 16, 4
+SLOTS = 1 << 15
+BANDS, BAND_SAMPLES = 24, 6
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -199,11 +201,14 @@ def _classes(rows: DataFrame, contents: DataFrame, weights: np.ndarray, threshol
     placed = members.join(classes, members["content"] == classes["node"], "left").select(
         "bucket", "content", F.coalesce("root", "content").alias("root")
     )
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("bucket")
+    mixed = placed.groupBy("bucket").agg(
+        F.min("root").alias("lo"), F.max("root").alias("hi"), F.min(F.struct(F.xxhash64("bucket", "content").alias("order"), "root")).alias("l")
+    ).where("lo <> hi").select("bucket", F.col("l.root").alias("leader_root"))
     placed = saved(placed.join(mixed, "bucket"), "mixed")
-    speakers = placed.groupBy("bucket", "root").agg(F.min(order).alias("s")).select(
-        "bucket", F.col("root").alias("other"), F.col("s.content").alias("speaker")
-    )
+    # The member that comes first in the bucket's order outside the first leader's class.
+    outside = placed.where("root <> leader_root")
+    second = F.min(F.struct(F.xxhash64("bucket", "content").alias("order"), "content", "root")).alias("s")
+    speakers = outside.groupBy("bucket").agg(second).select("bucket", F.col("s.root").alias("other"), F.col("s.content").alias("speaker"))
     pairs = placed.join(speakers, "bucket").where("root <> other").select(
         F.least("content", "speaker").alias("a"), F.greatest("content", "speaker").alias("b")
     ).distinct()
