@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from sentencepiece import sentencepiece_model_pb2 as pb
 
 from pitwise.llm import word_arrays as W
 from pitwise.llm.pieces import CachedEncoder
+from pitwise.llm.worker_memory import kept
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes become the characters from here on; none of them is white space or special to SentencePiece.
@@ -90,9 +90,11 @@ class ByteBpe:
             pattern = regex.sub(r"(?<!\[|\[\^\\s|\[\[)\\p\{([LN])\}\+", lambda m: rf"[\p{{{m[1]}}}--[{later}]]+", pattern)
         return cls(model.SerializeToString(), tuple(vocabulary[t] for t in tokens), pattern)
 
-    @lru_cache(maxsize=1)
     def encoder(self) -> CachedEncoder:
         """Kept by each Python worker, so that later tasks find the pieces of earlier ones."""
+        return kept(self, self._new_encoder)
+
+    def _new_encoder(self) -> CachedEncoder:
         processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         whole = {processor.id_to_piece(i): [i] for i in range(len(self.ranks))}
         split = regex.compile(self.pattern, regex.V1)

@@ -18,7 +18,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -34,18 +33,15 @@ from pitwise.llm import perfect_hash
 from pitwise.llm import word_arrays as W
 from pitwise.llm.pieces import CachedEncoder
 from pitwise.llm.storage import row_address, saved, with_files
+from pitwise.llm.worker_memory import kept
 
 #: Keys in an index block, on average.
 BLOCK_KEYS = 1 << 15
 _ENTRY = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8")])
 
 
-@lru_cache(maxsize=1)
 def piece_encoder(tokenizer_json: str) -> CachedEncoder:
-    """An encoder for a byte-level BPE of the ``tokenizers`` library; special tokens' strings are plain text.
-
-    A Python worker keeps it, so that later tasks find the pieces of earlier ones.
-    """
+    """An encoder for a byte-level BPE of the ``tokenizers`` library; special tokens' strings are plain text."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     model = tokenizer.model
@@ -154,7 +150,8 @@ def write_ids(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, id_c
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, offset, out = piece_encoder(tokenizer_json), TaskContext.get().partitionId(), 0, None
+        encoder = kept(("pieces", tokenizer_json), lambda: piece_encoder(tokenizer_json))
+        part, offset, out = TaskContext.get().partitionId(), 0, None
         name = f"{uri}/ids/{part:06d}-{uuid.uuid4().hex}.bin"
         system, place = fs.FileSystem.from_uri(name)
         for batch in W.small_batches(batches, 0):

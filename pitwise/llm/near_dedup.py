@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,7 @@ from pyspark.sql import functions as F
 from pitwise.llm import word_arrays as W
 from pitwise.llm.components import connected_components
 from pitwise.llm.storage import bounded_broadcast, broadcast_if_small, row_address, saved, with_files, without_rows
+from pitwise.llm.worker_memory import kept
 
 SHINGLE_WORDS = 5
 SLOTS = 1 << 15
@@ -112,12 +112,6 @@ class WeightedSampler:
         return out
 
 
-@lru_cache(maxsize=1)
-def sampler_for(weights: bytes) -> WeightedSampler:
-    """The sampler for these weights, made once in each Python worker."""
-    return WeightedSampler(np.frombuffer(weights, np.float32))
-
-
 def weighted_jaccard(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
     """Of two sorted arrays of 32-bit shingle hashes, repeats included."""
     (a, na), (b, nb) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
@@ -151,7 +145,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     id_type = rows.schema["id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = sampler_for(weights.tobytes())
+        sampler = kept(("sampler", weights.tobytes()), lambda: WeightedSampler(weights))
         for batch in W.small_batches(batches, 0):
             words, word_ends, shingles, ends = _shingles(batch.column(0))
             bands = pa.array(sampler.bands(shingles, ends).view(np.int64).ravel())
