@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from pitwise.llm import word_arrays as W
 from pitwise.llm.storage import bounded_broadcast, row_address, saved, scratch_path, with_files, without_rows
+from pitwise.llm.worker_memory import let_go
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
     # Without this, each state partition reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
@@ -42,6 +43,7 @@ def normalised(text: Column) -> Column:
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Column 0, a text, becomes the SHA-256 of its normalised form."""
+    let_go()
     for batch in W.small_batches(batches, 0):
         data, offsets = W.text_bytes(batch.column(0))
         data = memoryview(W.LOWER[data])

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pitwise.llm import word_arrays as W
 from pitwise.llm.components import connected_components
 from pitwise.llm.storage import bounded_broadcast, broadcast_if_small, row_address, saved, with_files, without_rows
-from pitwise.llm.worker_memory import kept
+from pitwise.llm.worker_memory import kept, let_go
 
 SHINGLE_WORDS = 5
 SLOTS = 1 << 15
@@ -57,8 +57,9 @@ def slot_weights(docs: DataFrame, text_col: str) -> np.ndarray:
     """The inverse document frequency of each slot, over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         total = np.zeros(SLOTS + 1, np.int64)
-        for batch in W.small_batches(batches, 0):
+        for batch in W.small_batches(batches, 0, 1 << 20):
             _, _, shingles, ends = _shingles(batch.column(0))
             total[:SLOTS] += np.bincount(_slot_counts(shingles, ends)[1], minlength=SLOTS)
             total[SLOTS] += batch.num_rows
@@ -78,12 +79,14 @@ class WeightedSampler:
     def __init__(self, weights: np.ndarray, seed: int = 11):
         rng = np.random.Generator(np.random.PCG64(seed))
         shape = (BANDS * BAND_SAMPLES, SLOTS)
-        uniform = lambda: 1 - rng.random(shape, np.float32)
+        uniform = lambda: 1 - rng.random(SLOTS, np.float32)
         self.log_weight = np.log(weights)
-        self.r = -np.log(uniform() * uniform())
-        self.log_c = np.log(-np.log(uniform() * uniform()))
-        self.beta = uniform()
-        self.single = np.stack([self._log_a(k, slice(None), self.log_weight) for k in range(shape[0])])
+        self.r, self.log_c, self.beta, self.single = (np.empty(shape, np.float32) for _ in range(4))
+        for k in range(shape[0]):  # row by row, which needs no large temporary arrays
+            self.r[k] = -np.log(uniform() * uniform())
+            self.log_c[k] = np.log(-np.log(uniform() * uniform()))
+            self.beta[k] = uniform()
+            self.single[k] = self._log_a(k, slice(None), self.log_weight)
 
     def _log_a(self, k: int, slots, log_weight: np.ndarray) -> np.ndarray:
         r, beta = self.r[k, slots], self.beta[k, slots]
@@ -146,7 +149,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = kept(("sampler", weights.tobytes()), lambda: WeightedSampler(weights))
-        for batch in W.small_batches(batches, 0):
+        for batch in W.small_batches(batches, 0, 1 << 20):
             words, word_ends, shingles, ends = _shingles(batch.column(0))
             bands = pa.array(sampler.bands(shingles, ends).view(np.int64).ravel())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS), bands)
@@ -226,7 +229,7 @@ def _candidate_texts(rows: DataFrame, contents: DataFrame, members: DataFrame) -
     chosen = rows.join(bounded_broadcast(wanted), ["file", "row"]).select("text", "content")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.small_batches(batches, 0):
+        for batch in W.small_batches(batches, 0, 1 << 20):
             _, _, shingles, ends = _shingles(batch.column(0))
             low = shingles.astype(np.uint32)
             packed = [np.sort(low[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]

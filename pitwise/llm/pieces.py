@@ -46,7 +46,7 @@ class CachedEncoder:
     between two spaces is looked up first, its pieces only if that is new.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], most: int = 200_000):
+    def __init__(self, encode: Callable[[str], list[int]], most: int = 100_000):
         pieces = _Cache(lambda piece: np.array(encode(piece), np.uint32).tobytes(), most)
         self._whole = lambda text: b"".join(map(pieces.__getitem__, _PIECE.findall(text)))
         self._after_space = _Cache(lambda part: self._whole(" " + part), most)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitwise.llm import word_arrays as W
 from pitwise.llm.additive_model import AdditiveModel, fit
 from pitwise.llm.storage import row_address, saved, with_files, without_rows
+from pitwise.llm.worker_memory import let_go
 
 FEATURES = (
     "log words", "letters a word", "capital share", "digit share", "mark share", "exclamation share", "other-byte share",
@@ -92,7 +93,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel, keep: list[Column], tex
     rows = docs.select(F.col(text_col).alias("text"), F.struct(*keep).alias("own"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.small_batches(batches, 0):
+        let_go()
+        for batch in W.small_batches(batches, 0, 1 << 20):
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(model.score(text_statistics(batch.column(0))))], ["own", "score"])
 
     return rows.mapInArrow(run, f"own {rows.schema['own'].dataType.simpleString()}, score double").select("own.*", "score")

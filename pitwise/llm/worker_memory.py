@@ -14,6 +14,11 @@ Made = TypeVar("Made")
 _kept: dict = {}
 
 
+def let_go() -> None:
+    """Free what an earlier operator left; for tasks that keep nothing themselves."""
+    _kept.clear()
+
+
 def kept(key: Hashable, make: Callable[[], Made]) -> Made:
     """The object for ``key``; making a new one lets the last one go."""
     if key not in _kept:
