@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,22 @@ from pitwise.llm import bpe, exact_dedup, id_shards, mixing, near_dedup, quality
 from pitwise.llm.storage import scratch_path
 
 
+_sent_to: set[str] = set()
+
+
+def send_library(spark: SparkSession) -> None:
+    """Send this library to the executors of the session's application, once; they need not have it installed."""
+    context = spark.sparkContext
+    if context.applicationId not in _sent_to:
+        package = Path(__file__).resolve().parents[1]
+        archive = os.path.join(tempfile.mkdtemp(prefix="pitwise-"), package.name)
+        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
+        _sent_to.add(context.applicationId)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, in a session whose executors can run the operators."""
+    send_library(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
