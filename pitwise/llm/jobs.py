@@ -27,9 +27,17 @@ def send_library(spark: SparkSession) -> None:
         _sent_to.add(context.applicationId)
 
 
+#: Most bytes in a batch that Spark passes to Python. A task holds a batch several times: as rows, as Arrow and in Python.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder, in a session whose executors can run the operators."""
+    """A table of the folder, in a session whose executors can run the operators.
+
+    Sets the session's BATCH_SETTING, since Spark's own 64 MB a batch would fill small executors with long texts.
+    """
     send_library(spark)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
