@@ -49,8 +49,8 @@ DEFAULT_BROADCAST_MAX_ANCHORS = 2_000_000
 # joined back to the samples): anchor count x row width from the schema.
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # Keys with more anchors than this make the pairwise range join costly (each
-# event pairs with every anchor that sees it); count, sum and mean features
-# then take the running-sum plan instead.
+# event pairs with every anchor that sees it); counts and integer sums, which
+# are exact in either plan, then take the running-sum plan instead.
 DEFAULT_SWEEP_MIN_ANCHORS = 64
 # Running sums of fractional values are kept in exact decimals, so a window
 # (a difference of two running sums) loses nothing to cancellation.
@@ -204,9 +204,12 @@ def point_in_time_features(
 
     ``plan`` is ``"join"`` (the range join above), ``"sweep"`` (running sums,
     for row counts, non-null counts, sums and means without product
-    matching) or ``"auto"``: the sweep when every feature allows it and some
+    matching) or ``"auto"``: the sweep when both plans give the same values and
+    types for every feature (counts, and sums of integers up to 32 bits) and some
     key has more than ``sweep_min_anchors`` anchors, since the join's work
     grows with events x anchors per key and the sweep's with events + anchors.
+    Results therefore never depend on the number of anchors. A caller who asks
+    for the sweep gets fractional sums with 12 decimal places, as doubles.
     """
     if not features:
         raise ValueError("no features requested")
@@ -272,6 +275,7 @@ def point_in_time_features(
     if plan not in ("auto", "join", "sweep"):
         raise ValueError(f"unknown plan {plan!r}; expected auto, join or sweep")
     sweepable = not carry_product and all(f.reducer.additive for f in features)
+    alike = sweepable and all(_exact_in_any_order(f, ev.schema) for f in features)
     if plan == "sweep" and not sweepable:
         raise ValueError("the sweep plan takes only count, size, sum and mean features without product matching")
     # No key has more anchors than there are distinct sample times (or anchors);
@@ -279,7 +283,7 @@ def point_in_time_features(
     # threshold is the busiest key measured.
     anchor_bound = 1.1 * min(n_anchors, stats["times"] or 0)
     use_sweep = plan == "sweep" or (
-        plan == "auto" and sweepable and anchor_bound > sweep_min_anchors and _most_anchors_per_key(anchors) > sweep_min_anchors
+        plan == "auto" and alike and anchor_bound > sweep_min_anchors and _most_anchors_per_key(anchors) > sweep_min_anchors
     )
     if use_sweep:
         per_anchor = _running_sum_features(ev, anchors, features, closed)
@@ -326,6 +330,12 @@ def point_in_time_features(
     return _finish(samples.join(right, back, "left"), sample_cols, features)
 
 
+def _exact_in_any_order(f: Feature, events: T.StructType) -> bool:
+    """Whether a difference of running sums equals the feature's plain aggregate, type included."""
+    small = f.column is not None and isinstance(events[f.column].dataType, (T.ByteType, T.ShortType, T.IntegerType))
+    return f.reducer.additive in ("rows", "values") or (f.reducer.additive == "sum" and small)
+
+
 def _most_anchors_per_key(anchors: DataFrame) -> int:
     """Distinct anchor times of the key with the most (one small aggregate)."""
     return anchors.groupBy(A_KEY).count().agg(F.max("count")).first()[0] or 0
@@ -438,7 +448,7 @@ def _aggregate_groups(rows: DataFrame, group_cols: list[str], features: list[Fea
     aggs = [f.reducer.build(value_of(f), mask_of(f)).alias(f.name) for f in plain] or [F.count(F.lit(1)).alias("__pit_rows")]
     out = rows.groupBy(*group_cols).agg(*aggs)
     if ranked:
-        tops = _bounded_top_values(rows, group_cols, [F.when(mask_of(f), value_of(f)).cast("double") for f in ranked], [f.reducer.top_k for f in ranked])
+        tops = _bounded_top_values(rows, group_cols, [F.when(mask_of(f), value_of(f)) for f in ranked], [f.reducer.top_k for f in ranked])
         tops = tops.select(*group_cols, *[f.reducer.finish(F.col(f"__top{i}")).alias(f.name) for i, f in enumerate(ranked)])
         out = out.join(tops, group_cols, "left")
     if quant:
@@ -451,7 +461,9 @@ def _aggregate_groups(rows: DataFrame, group_cols: list[str], features: list[Fea
 
 
 def _bounded_top_values(pairs: DataFrame, group_cols: list[str], values: list[Column], ks: list[int]) -> DataFrame:
-    """Per group, the k largest non-null values of each value column (largest first).
+    """Per group, the k largest non-null values of each value column (largest first, NaN above all).
+
+    Values keep their type.
 
     Each task keeps only the k largest values per group and column over its
     whole partition (pandas inside ``mapInPandas``), so what crosses the
@@ -462,34 +474,44 @@ def _bounded_top_values(pairs: DataFrame, group_cols: list[str], values: list[Co
 
     names = [f"__v{i}" for i in range(len(values))]
     slim = pairs.select(*group_cols, *[v.alias(n) for v, n in zip(values, names)])
-    key_fields = [f for f in slim.schema.fields if f.name in group_cols]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields] + ["__idx int", "__vals array<double>"])
+    types = {f.name: f.dataType.simpleString() for f in slim.schema.fields}
+    schema = ", ".join([f"`{c}` {types[c]}" for c in group_cols] + [f"{n} array<{types[n]}>" for n in names])
+    # pandas turns whole numbers beside a null into floating point, so nulls are filled and flagged.
+    low = {n: F.lit(0).cast(types[n]) for n in names}
+    slim = slim.select(*group_cols, *[F.coalesce(n, low[n]).alias(n) for n in names], *[F.col(n).isNotNull().alias(f"{n}_set") for n in names])
     keys = list(group_cols)
 
+    def top(part, n, k):
+        ordered = part.sort_values(n, ascending=False, kind="stable", na_position="first")
+        return ordered.groupby(keys, sort=False, dropna=False).head(k)
+
     def keep_top(batches):
         kept = {n: [] for n in names}
         for pdf in batches:
             for n, k in zip(names, ks):
-                part = pdf[[*keys, n]].dropna(subset=[n])
+                part = pdf.loc[pdf[f"{n}_set"], [*keys, n]]
                 if len(part):
-                    kept[n].append(part.sort_values(n, ascending=False, kind="stable").groupby(keys, sort=False, dropna=False).head(k))
+                    kept[n].append(top(part, n, k))
             for n, k in zip(names, ks):
                 if len(kept[n]) > 8:
-                    both = pd.concat(kept[n])
-                    kept[n] = [both.sort_values(n, ascending=False, kind="stable").groupby(keys, sort=False, dropna=False).head(k)]
-        for i, (n, k) in enumerate(zip(names, ks)):
+                    kept[n] = [top(pd.concat(kept[n]), n, k)]
+        for n, k in zip(names, ks):
             if not kept[n]:
                 continue
-            both = pd.concat(kept[n])
-            top = both.sort_values(n, ascending=False, kind="stable").groupby(keys, sort=False, dropna=False).head(k)
-            lists = top.groupby(keys, sort=False, dropna=False)[n].agg(list).reset_index()
-            lists["__idx"] = i
-            yield lists.rename(columns={n: "__vals"})[[*keys, "__idx", "__vals"]]
+            best = top(pd.concat(kept[n]), n, k)
+            lists = best.groupby(keys, sort=False, dropna=False)[n].agg(list).reset_index()
+            yield lists.assign(**{other: None for other in names if other != n})[[*keys, *names]]
 
     partial = slim.mapInPandas(keep_top, schema)
+
+    def lists(n):
+        values = F.flatten(F.collect_list(n))
+        # A null in a list is a NaN that pandas handed over.
+        return F.transform(values, lambda x: F.coalesce(x, F.lit("NaN").cast(types[n]))) if types[n] in ("float", "double") else values
+
     merged = partial.groupBy(*group_cols).agg(
         *[
-            F.slice(F.sort_array(F.flatten(F.collect_list(F.when(F.col("__idx") == i, F.col("__vals")))), asc=False), 1, k).alias(f"__top{i}")
+            F.slice(F.sort_array(lists(names[i]), asc=False), 1, k).alias(f"__top{i}")
             for i, k in enumerate(ks)
         ]
     )

@@ -4,10 +4,13 @@ conditions, null values, repeated samples and repeated event times."""
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from pitwise.functions.aggregates import NAMED_REDUCERS, SPEC_STATS
+from pitwise.functions.aggregates import NAMED_REDUCERS, SPEC_STATS, top_k_reducer
 from pitwise.operators import temporal as TP
 from pitwise.operators.spec import stat_config_features
 from pitwise.plans import customer as C
@@ -52,7 +55,8 @@ def test_sweep_equals_join_without_floor(spark, sf01):
 
 def test_auto_takes_sweep_for_many_anchors_per_key(spark, sf01, capsys):
     samples, events = C._inputs(spark, sf01)
-    feats = stat_config_features(C.EVENT_WINDOW_SPEC, C.EVENT_WINDOWS, dtype="double")
+    feats = [TP.Feature(f"n_{w}", None, SPEC_STATS["count"], window_days=w) for w in (7, 90)]
+    feats.append(TP.Feature("values_30", "val", NAMED_REDUCERS["count"], window_days=30))
     a = TP.point_in_time_features(samples, events, feats, C.ROLES, closed=True, floor_days=180, plan="join")
     b = TP.point_in_time_features(samples, events, feats, C.ROLES, closed=True, floor_days=180, sweep_min_anchors=0)
     c = TP.point_in_time_features(samples, events, feats, C.ROLES, closed=True, floor_days=180)
@@ -60,9 +64,45 @@ def test_auto_takes_sweep_for_many_anchors_per_key(spark, sf01, capsys):
     assert "__pit_c0" in capsys.readouterr().out
     c.explain()
     assert "__pit_c0" not in capsys.readouterr().out
+    assert a.dtypes == b.dtypes
     _same(a, b)
 
 
+@pytest.mark.parametrize("times", [2, 500])
+@pytest.mark.parametrize(
+    "kind, values, total",
+    [
+        ("double", ["1e-13", "1e-13"], 2e-13),
+        ("double", ["NaN", "NaN"], math.nan),
+        ("double", ["1e27", "1e27"], 2e27),
+        ("decimal(18,2)", ["0.10", "0.20"], Decimal("0.30")),
+    ],
+)
+def test_sums_do_not_depend_on_the_number_of_sample_times(spark, times, kind, values, total):
+    events = spark.createDataFrame([(1, v) for v in values], "k int, v string").selectExpr(
+        "k", "TIMESTAMP_NTZ'2020-01-01 00:00:00' AS t", f"CAST(v AS {kind}) AS v"
+    )
+    samples = spark.range(times).selectExpr("1 AS k", "TIMESTAMP_NTZ'2020-01-02 00:00:00' + make_dt_interval(0, 0, CAST(id AS int)) AS t")
+    feats = [TP.Feature("s", "v", SPEC_STATS["sum"], window_days=30)]
+    found = TP.point_in_time_features(samples, events, feats, TP.Roles("k", "t", "k", "t"))
+    assert dict(found.dtypes)["s"] == ("decimal(28,2)" if "decimal" in kind else "double")
+    sums = [r["s"] for r in found.collect()]
+    assert len(sums) == times and all(x == total or (x != x and total != total) for x in sums)
+
+
+@pytest.mark.parametrize("max_group_values", [0, 1_000_000])
+def test_top_values_keep_their_type_at_any_group_size(spark, max_group_values):
+    """2**53 + 1 has no double; NaN counts as the largest value."""
+    big = 2**53 + 1
+    events = spark.createDataFrame([(1, big, 1.0), (1, big + 2, float("nan")), (1, 5, 2.0), (1, None, None)], "k int, v long, x double")
+    events = events.selectExpr("*", "TIMESTAMP_NTZ'2020-01-01 00:00:00' AS t")
+    samples = events.select("k", "t").distinct()
+    feats = [TP.Feature("v", "v", top_k_reducer("min", 2)), TP.Feature("x", "x", top_k_reducer("min", 2))]
+    found = TP.point_in_time_features(samples, events, feats, TP.Roles("k", "t", "k", "t"), max_group_values=max_group_values)
+    assert dict(found.dtypes)["v"] == "bigint"
+    assert found.select("v", "x").collect() == [(big, 2.0)]
+
+
 def test_sweep_rejects_other_reducers(spark, odd):
     samples, events = C._inputs(spark, odd)
     feats = [TP.Feature("val_max_30", "val", SPEC_STATS["max"], window_days=30)]
