@@ -45,10 +45,14 @@ def piece_encoder(tokenizer_json: str) -> CachedEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     model = tokenizer.model
+    # Byte level writes the printable bytes as the Latin-1 character they are, the others as U+0100 and on.
+    shifted = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
+    characters = {b: 0x100 + i for i, b in enumerate(shifted)}
 
     def encode(piece: str) -> list[int]:
-        if piece[0] == " " and piece[1:].isalpha() and piece.isascii():  # one part; byte level writes its space as Ġ
-            return [token.id for token in model.tokenize("Ġ" + piece[1:])]
+        if piece[0] == " " and piece[1:].isalpha():  # one part
+            spelled = piece.encode().decode("latin-1").translate(characters)
+            return [token.id for token in model.tokenize(spelled)]
         return tokenizer.encode(piece, add_special_tokens=False).ids
 
     return CachedEncoder(encode)

@@ -8,6 +8,7 @@ places; each distinct piece is encoded once and looked up afterwards.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -24,16 +25,19 @@ _SPACE_AFTER_SPACE = re.compile(f"[{WHITE_SPACE}] ")
 
 
 class _Cache(dict):
-    """Makes what it lacks; starts anew when it holds ``most`` entries; keeps no very long keys."""
+    """Makes what it lacks; keeps the last ``most`` entries and those used since, but no very long keys."""
 
     def __init__(self, make: Callable[[str], bytes], most: int):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.older = make, most, {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= 64:
             if len(self) >= self.most:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -46,10 +50,21 @@ class CachedEncoder:
     between two spaces is looked up first, its pieces only if that is new.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], most: int = 100_000):
-        pieces = _Cache(lambda piece: np.array(encode(piece), np.uint32).tobytes(), most)
-        self._whole = lambda text: b"".join(map(pieces.__getitem__, _PIECE.findall(text)))
-        self._after_space = _Cache(lambda part: self._whole(" " + part), most)
+    def __init__(self, encode: Callable[[str], list[int]], most: int = 250_000):
+        self._encode = lambda piece: array("I", encode(piece)).tobytes()
+        self._pieces = _Cache(self._encode, most // 8)
+        self._after_space = _Cache(self._new_part, most)
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
+
+    def _new_part(self, part: str) -> bytes:
+        if part.isalpha():
+            return self._encode(" " + part)
+        first, *rest = _PIECE.findall(" " + part)
+        word = first[1:]
+        begin = self._after_space[word] if word.isalpha() else self._pieces[first]
+        return begin + b"".join(map(self._pieces.__getitem__, rest))
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers; a null text has none."""
