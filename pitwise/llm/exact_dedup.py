@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwise.llm import word_arrays as W
-from pitwise.llm.storage import bounded_broadcast, row_address, saved, scratch_path, with_files, without_rows
+from pitwise.llm.storage import LARGE_SHARE, bounded_broadcast, row_address, saved, scratch_path, with_files, with_groups, without_rows
 from pitwise.llm.worker_memory import let_go
 
 STATE_STORE = {
@@ -102,15 +102,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     else:
         state = saved(fold_into_state(spark, f"{work}/records", work, digest_bytes), "state")
 
-    hits = saved(records.join(state.where("n > 1"), "digest").select("digest", "id", "file", "row", "keeper"), "hits")
+    hits = saved(with_groups(records, state.where("n > 1"), "digest").select("digest", "id", "file", "row", "keeper", "n"), "hits")
     texts = rows.drop("id").join(bounded_broadcast(hits), ["file", "row"])
     is_keeper = (F.col("file") == F.col("keeper.file")) & (F.col("row") == F.col("keeper.row"))
-    kept_texts = texts.where(is_keeper).select("digest", F.col("text").alias("kept_text"))
+    # A large group is compared in several parts, each with a copy of the text that stays.
+    parts = F.ceil(F.col("n") / (hits.count() * LARGE_SHARE + 1)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+    kept_texts = texts.where(is_keeper).select("digest", F.col("text").alias("kept_text"), copies)
+    compared = texts.withColumn("part", F.pmod(F.hash("file", "row"), parts)).join(kept_texts, ["digest", "part"])
     differs = ~F.col("text").eqNullSafe(F.col("kept_text")) & (normalised(F.col("text")) != normalised(F.col("kept_text")))
-    collided = saved(texts.join(kept_texts, "digest").where(differs).select("digest").distinct(), "collided")
+    collided = saved(compared.where(differs).select("digest").distinct(), "collided")
 
     address = F.struct("file", "row")
-    whole = records.join(collided, "digest", "left_anti").join(state, "digest").select("sha256", "id", "file", "row", "keeper", "n")
+    whole = with_groups(records.join(collided, "digest", "left_anti"), state, "digest").select("sha256", "id", "file", "row", "keeper", "n")
     by_text = texts.join(collided, "digest").select(normalised(F.col("text")).alias("same"), "id", "file", "row")
     split = by_text.groupBy("same").agg(F.max(F.struct("id", "file", "row")).alias("keeper"), F.count("*").alias("n"))
     parted = by_text.join(split, "same").select(F.unhex(F.sha2("same", 256)).alias("sha256"), "id", "file", "row", "keeper", "n")

@@ -57,6 +57,22 @@ def bounded_broadcast(addresses: DataFrame) -> DataFrame:
     return F.broadcast(addresses) if size <= BROADCAST_BYTES else addresses
 
 
+#: A group with more than this share of all rows is large; there are fewer than 1 / LARGE_SHARE of them.
+LARGE_SHARE = 0.001
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, one short row for each key with its number of rows ``n``.
+
+    The entries of large groups are broadcast, so that no task gets all rows of one; others are shuffled.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    is_large = F.col("n") > total * LARGE_SHARE
+    large = F.broadcast(groups.where(is_large))
+    others = rows.join(large.select(key), key, "left_anti").join(groups.where(~is_large), key)
+    return rows.join(large, key).unionByName(others)
+
+
 def without_rows(docs: DataFrame, addresses: DataFrame) -> DataFrame:
     """``docs`` without the rows at ``addresses(file, row)``; all columns stay as they are."""
     packed = docs.select(F.struct("*").alias("doc"), row_address(docs).alias("address")).select("doc", "address.*")
