@@ -14,11 +14,13 @@ tables, so a sample costs one lookup for each shingle. Two shingles that share a
 slot can only add candidates; the exact comparison uses 32-bit shingle hashes.
 
 Texts with the same words are compared once, however many copies there are. In
-a bucket of a band, members are first compared with one leader, another one in
-each band. Where a bucket then still holds several classes, a second leader from
-outside the first one's class is compared with the members of other classes. So a
-bucket costs in proportion to its size, however alike or unlike its members are;
-similar documents share about six buckets, and with them up to twelve leaders.
+a bucket of a band, all members are first compared with one leader: the one that
+shares most bucket places with others, such as the original among edited copies
+of it. Where a bucket then still holds several classes, a second leader from
+outside the first one's class is compared with the members of other classes. Most
+buckets then hold one class. In the others, all pairs of different classes are
+compared, so that every pair that shares a bucket is either compared or linked
+through others.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwise.llm import word_arrays as W
@@ -39,6 +41,8 @@ from pitwise.llm.worker_memory import kept, let_go
 SHINGLE_WORDS = 5
 SLOTS = 1 << 15
 BANDS, BAND_SAMPLES = 24, 6
+#: Members of a bucket that are paired with each other or with as many others under one key.
+PART_MEMBERS = 128
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -185,41 +189,69 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str =
 def _classes(rows: DataFrame, contents: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """``(node, root)`` of the contents that are like others."""
     buckets = contents.select("content", F.explode("bands").alias("bucket"))
-    # Each bucket has its own order, so that a document meets other leaders in other bands.
-    order = F.struct(F.xxhash64("bucket", "content").alias("order"), "content")
-    leaders = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order).alias("l")).where("n > 1")
-    members = saved(buckets.join(leaders, "bucket").select("bucket", "content", F.col("l.content").alias("leader")), "members")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(buckets.join(shared, "bucket").select("bucket", "content", "n"), "shared")
+    crowds = members.groupBy("content").agg(F.sum("n").alias("crowd"))
+    members = saved(members.join(crowds, "content").select("bucket", "content", "crowd"), "members")
     texts = _candidate_texts(rows, contents, members)
-    met = members.where("content <> leader")
-    pairs = met.select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct()
-    roots = connected_components(_verified(pairs, texts, weights, threshold))
+    verified = lambda pairs: _verified(pairs.distinct(), texts, weights, threshold)
 
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("crowd", "content")).alias("l"))
+    met = members.join(leaders, "bucket").where("content <> l.content")
+    roots = connected_components(verified(_ordered(F.col("content"), F.col("l.content"), met)))
+
+    placed = _mixed(members, roots)
+    leaders = placed.groupBy("bucket").agg(F.max(F.struct("crowd", "content", "root")).alias("l"))
+    outside = placed.join(leaders.select("bucket", F.col("l.root").alias("leader_root")), "bucket").where("root <> leader_root")
+    speakers = outside.groupBy("bucket").agg(F.max(F.struct("crowd", "content", "root")).alias("s"))
+    met = placed.join(speakers, "bucket").where("root <> s.root")
+    roots = _merged(roots, verified(_ordered(F.col("content"), F.col("s.content"), met)))
+
+    return _merged(roots, verified(_pairs_between_classes(_mixed(placed.drop("root"), roots))))
+
+
+def _ordered(one: Column, other: Column, pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+
+
+def _mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their ``root``."""
     classes = broadcast_if_small(roots, 64)
     placed = members.join(classes, members["content"] == classes["node"], "left").select(
-        "bucket", "content", F.coalesce("root", "content").alias("root")
+        "bucket", "content", "crowd", F.coalesce("root", "content").alias("root")
     )
-    mixed = placed.groupBy("bucket").agg(
-        F.min("root").alias("lo"), F.max("root").alias("hi"), F.min(F.struct(F.xxhash64("bucket", "content").alias("order"), "root")).alias("l")
-    ).where("lo <> hi").select("bucket", F.col("l.root").alias("leader_root"))
-    placed = saved(placed.join(mixed, "bucket"), "mixed")
-    # The member that comes first in the bucket's order outside the first leader's class.
-    outside = placed.where("root <> leader_root")
-    second = F.min(F.struct(F.xxhash64("bucket", "content").alias("order"), "content", "root")).alias("s")
-    speakers = outside.groupBy("bucket").agg(second).select("bucket", F.col("s.root").alias("other"), F.col("s.content").alias("speaker"))
-    pairs = placed.join(speakers, "bucket").where("root <> other").select(
-        F.least("content", "speaker").alias("a"), F.greatest("content", "speaker").alias("b")
-    ).distinct()
-    more = _verified(pairs, texts, weights, threshold)
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
+    return saved(placed.join(mixed.select("bucket"), "bucket"), "mixed")
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after ``links`` between contents have joined their classes."""
+    classes = broadcast_if_small(roots, 64)
     of = lambda end: classes.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-    between = more.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left")
     joined = connected_components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
     moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left")
     # A root is a node of its own class; contents that were alone until now are known to the later links only.
-    return moved.select("node", F.coalesce("to", "root").alias("root")).unionByName(
-        joined.join(roots.select("node"), "node", "left_anti")
+    return saved(
+        moved.select("node", F.coalesce("to", "root").alias("root")).unionByName(joined.join(roots.select("node"), "node", "left_anti")),
+        "merged",
     )
 
 
+def _pairs_between_classes(placed: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of members of a bucket that are in different classes.
+
+    A bucket is cut into parts of about PART_MEMBERS, and each two parts meet under
+    a key of their own, so that no task gets all pairs of a large bucket.
+    """
+    parts = placed.groupBy("bucket").agg(F.ceil(F.count("*") / PART_MEMBERS).cast("int").alias("parts"))
+    dealt = placed.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("content"), "parts").cast("int"))
+    one = dealt.select("bucket", F.col("part").alias("i"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("j"), F.col("content").alias("a"), F.col("root").alias("root_a"))
+    other = dealt.select("bucket", F.explode(F.sequence(F.lit(0), "part")).alias("i"), F.col("part").alias("j"), F.col("content").alias("b"), F.col("root").alias("root_b"))
+    met = one.join(other, ["bucket", "i", "j"]).where("root_a <> root_b AND (i < j OR a < b)")
+    return _ordered(F.col("a"), F.col("b"), met)
+
+
 def _candidate_texts(rows: DataFrame, contents: DataFrame, members: DataFrame) -> DataFrame:
     """``(content, shingles)`` of the contents in ``members``, read from one row each."""
     wanted = saved(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwise.llm import word_arrays as W
 from pitwise.llm.components import connected_components
 from pitwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from pitwise.llm.near_dedup import drop_near_duplicates, near_duplicates
+from pitwise.llm.near_dedup import _pairs_between_classes, drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, file string, keep_id string"
 
@@ -95,6 +95,28 @@ def test_near_classes_equal_brute_force(spark):
     assert order(found.values()) == order(classes.values())
 
 
+def test_copies_that_resemble_only_their_original_form_one_class(spark):
+    """Made-up texts: 300 copies are close to one original, and less close to each other than the threshold."""
+    rng = random.Random(3)
+    original = [f"w{rng.randrange(5000)}" for _ in range(500)]
+    rows = [(1000, " ".join(original))]
+    for n in range(300):
+        own = list(original)
+        for at in rng.sample(range(5, 495), 2):
+            own[at] = f"edit{n}at{at}"
+        rows.append((n, " ".join(own)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0}
+    assert [r.doc_id for r in found if r.kept] == [0]
+
+
+def test_all_classes_of_a_bucket_are_paired(spark):
+    members = [(b, bytes([b, m // 256, m % 256]), 0, bytes([m % 150])) for b, size in ((1, 300), (2, 3)) for m in range(size)]
+    pairs = _pairs_between_classes(spark.createDataFrame(members, "bucket long, content binary, crowd long, root binary")).collect()
+    expected = [(bytes(x[1]), bytes(y[1])) for x in members for y in members if x[0] == y[0] and x[1] < y[1] and x[3] != y[3]]
+    assert sorted((bytes(r.a), bytes(r.b)) for r in pairs) == sorted(expected)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, 100 + i) for i in range(1, 30)]
