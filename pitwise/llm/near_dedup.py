@@ -9,7 +9,7 @@ Documents that agree on all six samples of one of 24 bands become candidates:
 weighted Jaccard similarity of candidates is then computed from their whole texts.
 
 Sampling works on shingle hashes folded into 32,768 slots. A slot's document
-frequency comes from the whole corpus, and all random numbers a slot needs are
+frequency comes from the whole corpus, copies counted once, and all random numbers a slot needs are
 tables, so a sample costs one lookup for each shingle. Two shingles that share a
 slot can only add candidates; the exact comparison uses 32-bit shingle hashes.
 
@@ -57,20 +57,34 @@ def _slot_counts(shingles: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
     return both // SLOTS, both % SLOTS, counts
 
 
+def _contents(words: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """A 128-bit digest of the words of each text."""
+    return [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest() for a, b in zip(ends[:-1], ends[1:])]
+
+
 def slot_weights(docs: DataFrame, text_col: str) -> np.ndarray:
-    """The inverse document frequency of each slot, over all documents."""
+    """The inverse document frequency of each slot; texts with the same words count once."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         let_go()
-        total = np.zeros(SLOTS + 1, np.int64)
         for batch in W.small_batches(batches, 0, 1 << 20):
-            _, _, shingles, ends = _shingles(batch.column(0))
-            total[:SLOTS] += np.bincount(_slot_counts(shingles, ends)[1], minlength=SLOTS)
+            words, word_ends, shingles, ends = _shingles(batch.column(0))
+            text, slot, _ = _slot_counts(shingles, ends)
+            slot, cuts = slot.astype(np.uint16), np.searchsorted(text, np.arange(len(ends)))
+            used = [slot[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(_contents(words, word_ends), pa.binary()), pa.array(used, pa.binary())], ["content", "slots"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS + 1, np.int64)
+        for batch in batches:
+            for slots in batch.column(0):
+                total[np.frombuffer(slots.as_buffer(), np.uint16)] += 1  # no slot is twice in a text
             total[SLOTS] += batch.num_rows
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["slot", "n"])
 
-    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect()
+    distinct = docs.select(F.col(text_col).alias("text")).mapInArrow(use, "content binary, slots binary").dropDuplicates(["content"])
+    rows = distinct.select("slots").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect()
     counts = np.ones(SLOTS + 1)
     for slot, n in rows:  # at most SLOTS + 1
         counts[slot] = n
@@ -129,11 +143,6 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float
     return shared / total if total else 1.0
 
 
-def _contents(words: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    """A 128-bit digest of the words of each text."""
-    return [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest() for a, b in zip(ends[:-1], ends[1:])]
-
-
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each row of ``docs``: ``doc_id, class_id, kept, address``.
 

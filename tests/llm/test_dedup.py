@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwise.llm import word_arrays as W
 from pitwise.llm.components import connected_components
 from pitwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from pitwise.llm.near_dedup import _pairs_between_classes, drop_near_duplicates, near_duplicates
+from pitwise.llm.near_dedup import _pairs_between_classes, drop_near_duplicates, near_duplicates, slot_weights
 
 SCHEMA = "doc_id long, text string, file string, keep_id string"
 
@@ -110,6 +110,13 @@ def test_copies_that_resemble_only_their_original_form_one_class(spark):
     assert [r.doc_id for r in found if r.kept] == [0]
 
 
+def test_weights_do_not_depend_on_the_number_of_copies(spark):
+    """Made-up texts: sixty copies of one of them weigh as much as one."""
+    texts = [" ".join(f"w{n}x{k}" for k in range(50)) for n in range(6)]
+    weights = lambda rows: slot_weights(spark.createDataFrame([(t,) for t in rows], "text string"), "text")
+    assert np.array_equal(weights(texts + texts[:1] * 59), weights(texts))
+
+
 def test_all_classes_of_a_bucket_are_paired(spark):
     members = [(b, bytes([b, m // 256, m % 256]), 0, bytes([m % 150])) for b, size in ((1, 300), (2, 3)) for m in range(size)]
     pairs = _pairs_between_classes(spark.createDataFrame(members, "bucket long, content binary, crowd long, root binary")).collect()
