@@ -78,13 +78,24 @@ class AdditiveModel:
         return 1 / (1 + np.exp(-np.clip(self.margins(x), -50, 50)))
 
 
-def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float = 0.1, pairs: int = 6, bins: int = 64, leaves: int = 3) -> AdditiveModel:
-    """Fit to features ``x`` (n, f) and classes ``y`` (0 or 1).
+def _quantiles(column: np.ndarray, times: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Linear quantiles of the column with each value repeated as often as ``times`` says."""
+    order = np.argsort(column, kind="stable")
+    ends = np.cumsum(times[order])
+    place = shares * (ends[-1] - 1)
+    value = lambda at: column[order][np.searchsorted(ends, at, "right")]
+    low, high, part = value(np.floor(place)), value(np.ceil(place)), place % 1
+    return np.where(part < 0.5, low + (high - low) * part, high - (high - low) * (1 - part))
+
+
+def fit(x: np.ndarray, y: np.ndarray, times: np.ndarray | None = None, rounds: int = 150, rate: float = 0.1, pairs: int = 6, bins: int = 64, leaves: int = 3) -> AdditiveModel:
+    """Fit to features ``x`` (n, f) and classes ``y`` (0 or 1); row i counts ``times[i]`` times, or once.
 
     With one class or no rows, the model gives that class' smoothed share.
     """
-    share = (y.sum() + 0.5) / (len(y) + 1)
-    quantiles = lambda n: [np.unique(np.quantile(c, np.arange(1, n) / n)) if len(c) else np.zeros(0) for c in x.T]
+    times = np.ones(len(y), np.int64) if times is None else times
+    share = (np.dot(y, times) + 0.5) / (times.sum() + 1)
+    quantiles = lambda n: [np.unique(_quantiles(c, times, np.arange(1, n) / n)) if len(c) else np.zeros(0) for c in x.T]
     model = AdditiveModel(quantiles(bins), quantiles(8), float(np.log(share / (1 - share))), [])
     model.tables = [np.zeros(len(e) + 1) for e in model.edges]
     if len(np.unique(y)) < 2:
@@ -94,7 +105,7 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float = 0.1, pair
 
     def slopes() -> tuple[np.ndarray, np.ndarray]:
         p = 1 / (1 + np.exp(-total))
-        return y - p, p * (1 - p)
+        return times * (y - p), times * p * (1 - p)
 
     for _ in range(rounds):
         for own, table in zip(at, model.tables):

@@ -18,7 +18,7 @@ FEATURES = (
     "log words", "letters a word", "capital share", "digit share", "mark share", "exclamation share", "other-byte share",
     "stops a word", "line breaks a word", "distinct word share", "repeated neighbour share", "one-mark word share",
 )
-#: Most labelled documents a model is fitted on.
+#: Most labels, and most different labelled documents, that a model is fitted on.
 TRAINING_ROWS = 40_000
 
 _ORD = np.arange(256)
@@ -71,6 +71,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     If more than ``most`` are labelled, those with the smallest hash of their id
     are used. Rows without a label or id are not; a repeated id counts each time.
+    Rows alike in id, label and statistics are collected as one with their number,
+    and the bound holds for the rows collected as well.
     """
     usable = labels.where(F.col(label_col).isNotNull() & ~held_out(F.col(id_col)))
     chosen = usable.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("y"))
@@ -83,9 +85,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     rows = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id")).join(F.broadcast(chosen), "id").select("text", "id", "y")
     id_type = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(measure, f"id {id_type}, y double, x array<double>").toArrow().sort_by([("id", "ascending"), ("y", "ascending")])
+    measured = rows.mapInArrow(measure, f"id {id_type}, y double, x array<double>").groupBy("id", "y", "x").agg(F.count("*").alias("times"))
+    measured = saved(measured, "measured")
+    if measured.count() > most:
+        measured = measured.orderBy(F.xxhash64("id"), "id", "y", "x").limit(most)
+    found = measured.orderBy("id", "y", "x").toArrow()
     x = np.array(found["x"].combine_chunks().flatten()).reshape(-1, len(FEATURES))
-    return fit(x, found["y"].to_numpy())
+    return fit(x, found["y"].to_numpy(), found["times"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, keep: list[Column], text_col: str = "text") -> DataFrame:

@@ -74,6 +74,23 @@ def test_additive_model_learns_an_interaction():
     assert 0 < additive_model.fit(x[:0], y[:0]).score(x[:3]).max() < 1
 
 
+def test_a_labelled_id_on_many_rows_is_collected_within_the_bound(spark, monkeypatch):
+    """Made-up rows: one id with forty equal texts, then with forty different ones."""
+    monkeypatch.setattr(quality, "fit", lambda x, y, times: (len(x), len(y), times.sum()))
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    docs = lambda texts: spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string")
+    assert quality.fit_quality(docs(["same text"] * 40), labels, most=3) == (1, 1, 40)
+    assert quality.fit_quality(docs(["word " * n for n in range(40)]), labels, most=3) == (3, 3, 3)
+
+
+def test_counted_rows_fit_like_repeated_rows():
+    rng = np.random.default_rng(2)
+    x, times = rng.random((300, 3)), rng.integers(1, 4, 300)
+    y = (x[:, 0] + x[:, 1] > 1).astype(float)
+    one, other = additive_model.fit(x, y, times), additive_model.fit(np.repeat(x, times, 0), np.repeat(y, times))
+    assert np.allclose(one.score(x), other.score(x))
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.fit_quality(docs, labels)
