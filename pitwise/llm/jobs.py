@@ -10,7 +10,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwise.llm import bpe, exact_dedup, id_shards, mixing, near_dedup, quality, top_inner_products, url_filter
+from pitwise.llm import (
+    bpe,
+    exact_dedup,
+    fill_in_middle,
+    id_shards,
+    language,
+    lexical_search,
+    mixing,
+    near_dedup,
+    quality,
+    top_inner_products,
+    url_filter,
+)
 from pitwise.llm.storage import scratch_path
 
 
@@ -114,3 +126,24 @@ def id_shard_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     store = id_shards.write_ids(table(spark, data_dir, "documents"), tokenizer, scratch_path(spark, "id-shards"), end_id)
     found = store.read(store.locate(store.keys(spark)), id_shards.crc32, "ids_crc32 long")
     return found.select(F.col("key").alias("doc_id"), "start", F.col("length").alias("n_tokens"), "ids_crc32")
+
+
+def cut_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of it and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document, learned from documents that are not held out."""
+    docs, held_out = table(spark, data_dir, "documents"), quality.held_out(F.col("doc_id"))
+    labelled = language.label_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", F.size("spans").alias("n_spans"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that rank highest for each benchmark item, to find leaked passages."""
+    return lexical_search.top_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k)
