@@ -18,9 +18,12 @@ a bucket of a band, all members are first compared with one leader: the one that
 shares most bucket places with others, such as the original among edited copies
 of it. Where a bucket then still holds several classes, a second leader from
 outside the first one's class is compared with the members of other classes. Most
-buckets then hold one class. In the others, all pairs of different classes are
-compared, so that every pair that shares a bucket is either compared or linked
-through others.
+buckets then hold one class. In the others, pairs of different classes are compared,
+unless weights alone rule them out: what a text holds and no other text in such
+buckets does cannot be shared. Edited copies that are too far from their original
+differ from each other even more, and nearly all of their pairs are ruled out so.
+Every pair that shares a bucket is thus compared, linked through others or known to
+be below the threshold.
 """
 
 from __future__ import annotations
@@ -41,8 +44,10 @@ from pitwise.llm.worker_memory import kept, let_go
 SHINGLE_WORDS = 5
 SLOTS = 1 << 15
 BANDS, BAND_SAMPLES = 24, 6
-#: Members of a bucket that are paired with each other or with as many others under one key.
-PART_MEMBERS = 128
+#: Members of a bucket whose weights meet those of as many others under one key.
+PART_MEMBERS = 1024
+#: Ratio of the heaviest to the lightest text of a weight class.
+WEIGHT_STEP = 1.05
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -202,7 +207,7 @@ def _classes(rows: DataFrame, contents: DataFrame, weights: np.ndarray, threshol
     members = saved(buckets.join(shared, "bucket").select("bucket", "content", "n"), "shared")
     crowds = members.groupBy("content").agg(F.sum("n").alias("crowd"))
     members = saved(members.join(crowds, "content").select("bucket", "content", "crowd"), "members")
-    texts = _candidate_texts(rows, contents, members)
+    texts = _candidate_texts(rows, contents, members, weights)
     verified = lambda pairs: _verified(pairs.distinct(), texts, weights, threshold)
 
     leaders = members.groupBy("bucket").agg(F.max(F.struct("crowd", "content")).alias("l"))
@@ -216,7 +221,8 @@ def _classes(rows: DataFrame, contents: DataFrame, weights: np.ndarray, threshol
     met = placed.join(speakers, "bucket").where("root <> s.root")
     roots = _merged(roots, verified(_ordered(F.col("content"), F.col("s.content"), met)))
 
-    return _merged(roots, verified(_pairs_between_classes(_mixed(placed.drop("root"), roots))))
+    placed = _mixed(placed.drop("root"), roots)
+    return _merged(roots, verified(_pairs_between_classes(placed, _reaches(placed, texts, weights, threshold), threshold)))
 
 
 def _ordered(one: Column, other: Column, pairs: DataFrame) -> DataFrame:
@@ -247,22 +253,52 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_between_classes(placed: DataFrame) -> DataFrame:
-    """All pairs ``(a, b)`` of members of a bucket that are in different classes.
+def _reaches(members: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """``content, weight, limit``: the weight of each text and the most that a text can weigh which is as similar to it as ``threshold``.
 
-    A bucket is cut into parts of about PART_MEMBERS, and each two parts meet under
-    a key of their own, so that no task gets all pairs of a large bucket.
+    Of two texts that weigh a and b and share s, the similarity is s / (a + b - s).
+    Nothing is shared of what only one of the ``members`` holds.
     """
-    parts = placed.groupBy("bucket").agg(F.ceil(F.count("*") / PART_MEMBERS).cast("int").alias("parts"))
-    dealt = placed.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("content"), "parts").cast("int"))
-    one = dealt.select("bucket", F.col("part").alias("i"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("j"), F.col("content").alias("a"), F.col("root").alias("root_a"))
-    other = dealt.select("bucket", F.explode(F.sequence(F.lit(0), "part")).alias("i"), F.col("part").alias("j"), F.col("content").alias("b"), F.col("root").alias("root_b"))
-    met = one.join(other, ["bucket", "i", "j"]).where("root_a <> root_b AND (i < j OR a < b)")
-    return _ordered(F.col("a"), F.col("b"), met)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
+        for batch in batches:
+            for key, packed in zip(batch.column(0), batch.column(1)):
+                shingles, counts = np.unique(np.frombuffer(packed.as_buffer(), np.uint32), return_counts=True)
+                keys = pa.array(np.full(len(shingles), key.as_py()))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(shingles.view(np.int32)), pa.array((weights[shingles % SLOTS] * counts).astype(float))], ["key", "shingle", "weight"])
+
+    chosen = texts.join(members.select("content").distinct(), "content", "left_semi").withColumn("key", F.xxhash64("content"))
+    held = chosen.select("key", "shingles").mapInArrow(spread, "key long, shingle int, weight double")
+    alone = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.max("key").alias("key"), F.max("weight").alias("weight")).where("holders = 1")
+    shared = F.col("weight") - F.coalesce("own", F.lit(0.0))
+    # Sums of the same weights in another order may differ in the last digits.
+    limit = (1 + threshold) / threshold * shared * (1 + 1e-6) - F.col("weight")
+    return chosen.join(alone.groupBy("key").agg(F.sum("weight").alias("own")), "key", "left").select("content", "weight", limit.alias("limit"))
 
 
-def _candidate_texts(rows: DataFrame, contents: DataFrame, members: DataFrame) -> DataFrame:
-    """``(content, shingles)`` of the contents in ``members``, read from one row each."""
+def _pairs_between_classes(placed: DataFrame, reaches: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` of members of a bucket that are in different classes and may be similar.
+
+    Members meet in classes of weight. A large bucket is cut into parts, and each two
+    parts meet under a key of their own, so that no task gets all of it.
+    """
+    weight_class = lambda weight: F.floor(F.log(weight) / float(np.log(WEIGHT_STEP))).cast("int")
+    parts = placed.groupBy("bucket").agg(F.ceil(F.count("*") / PART_MEMBERS).cast("int").alias("parts"))
+    able = placed.join(reaches, "content").where(F.col("limit") >= threshold * F.col("weight")).join(parts, "bucket")
+    able = able.withColumn("part", F.pmod(F.xxhash64("content"), "parts").cast("int"))
+    own = lambda name: F.struct("content", "root", "weight", "limit").alias(name)
+    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    lighter = able.where("limit >= weight").select("bucket", weight_class(F.col("weight")).alias("class"), F.col("part").alias("i"), others.alias("j"), own("x"))
+    lightest, heaviest = threshold * (1 - 1e-6) * F.col("weight"), F.least("limit", "weight")
+    heavier = able.select("bucket", F.explode(F.sequence(weight_class(lightest), weight_class(heaviest))).alias("class"), "part", "parts", own("y"))
+    heavier = heavier.select("bucket", "class", F.col("part").alias("j"), others.alias("i"), "y")
+    may_be_similar = "x.root <> y.root AND x.weight <= y.weight AND y.weight <= x.limit AND x.weight <= y.limit"
+    return _ordered(F.col("x.content"), F.col("y.content"), lighter.join(heavier, ["bucket", "class", "i", "j"]).where(may_be_similar))
+
+
+def _candidate_texts(rows: DataFrame, contents: DataFrame, members: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``(content, shingles, weight)`` of the contents in ``members``, read from one row each."""
     wanted = saved(
         contents.join(members.select("content").distinct(), "content", "left_semi").select("content", "first.file", "first.row"),
         "wanted",
@@ -270,13 +306,15 @@ def _candidate_texts(rows: DataFrame, contents: DataFrame, members: DataFrame) -
     chosen = rows.join(bounded_broadcast(wanted), ["file", "row"]).select("text", "content")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in W.small_batches(batches, 0, 1 << 20):
             _, _, shingles, ends = _shingles(batch.column(0))
             low = shingles.astype(np.uint32)
             packed = [np.sort(low[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(packed, pa.binary())], ["content", "shingles"])
+            total = [float(weights[low[a:b] % SLOTS].sum(dtype=float)) for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(packed, pa.binary()), pa.array(total)], ["content", "shingles", "weight"])
 
-    return saved(chosen.mapInArrow(shingle, "content binary, shingles binary"), "shingles")
+    return saved(chosen.mapInArrow(shingle, "content binary, shingles binary, weight double"), "shingles")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
@@ -285,6 +323,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold
     b = texts.select(F.col("content").alias("b"), F.col("shingles").alias("of_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             alike = [
                 weighted_jaccard(np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32), weights) >= threshold

@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+import pyarrow as pa
+
 Made = TypeVar("Made")
 _kept: dict = {}
 
@@ -17,6 +19,7 @@ _kept: dict = {}
 def let_go() -> None:
     """Free what an earlier operator left; for tasks that keep nothing themselves."""
     _kept.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def kept(key: Hashable, make: Callable[[], Made]) -> Made:

@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pitwise.llm import near_dedup
 from pitwise.llm import word_arrays as W
 from pitwise.llm.components import connected_components
 from pitwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from pitwise.llm.near_dedup import _pairs_between_classes, drop_near_duplicates, near_duplicates, slot_weights
+from pitwise.llm.near_dedup import drop_near_duplicates, near_duplicates, slot_weights
 
 SCHEMA = "doc_id long, text string, file string, keep_id string"
 
@@ -117,11 +118,25 @@ def test_weights_do_not_depend_on_the_number_of_copies(spark):
     assert np.array_equal(weights(texts + texts[:1] * 59), weights(texts))
 
 
-def test_all_classes_of_a_bucket_are_paired(spark):
-    members = [(b, bytes([b, m // 256, m % 256]), 0, bytes([m % 150])) for b, size in ((1, 300), (2, 3)) for m in range(size)]
-    pairs = _pairs_between_classes(spark.createDataFrame(members, "bucket long, content binary, crowd long, root binary")).collect()
-    expected = [(bytes(x[1]), bytes(y[1])) for x in members for y in members if x[0] == y[0] and x[1] < y[1] and x[3] != y[3]]
-    assert sorted((bytes(r.a), bytes(r.b)) for r in pairs) == sorted(expected)
+@pytest.mark.parametrize("part", [7, 1024])
+def test_no_similar_pair_of_a_bucket_is_ruled_out(spark, monkeypatch, part):
+    """Made-up sets in two buckets: edited copies of one set, of all sizes, some near the threshold."""
+    monkeypatch.setattr(near_dedup, "PART_MEMBERS", part)
+    rng, weights = np.random.default_rng(6), np.random.default_rng(7).uniform(0.5, 6, near_dedup.SLOTS).astype(np.float32)
+    base, texts = rng.integers(0, 1 << 32, 200, np.uint32), []
+    for n in range(160):
+        kept = base[rng.random(200) > rng.choice([0, 0.02, 0.05, 0.1, 0.15])]
+        texts.append(np.sort(np.concatenate((kept, kept[:2], rng.integers(0, 1 << 32, rng.integers(0, 40), np.uint32)))))
+    name = lambda n: bytes([1, n])
+    total = lambda t: float(weights[t % near_dedup.SLOTS].sum(dtype=float))
+    table = spark.createDataFrame([(name(n), t.tobytes(), total(t)) for n, t in enumerate(texts)], "content binary, shingles binary, weight double")
+    placed = spark.createDataFrame([(n % 2, name(n), 0, name(n % 50)) for n in range(160)], "bucket long, content binary, crowd long, root binary")
+    found = near_dedup._pairs_between_classes(placed, near_dedup._reaches(placed, table, weights, 0.8), 0.8).collect()
+    found = {(r.a[1], r.b[1]) for r in found}
+    may_meet = [(a, b) for a in range(160) for b in range(a + 2, 160, 2) if a % 50 != b % 50]
+    similar = {(a, b) for a, b in may_meet if near_dedup.weighted_jaccard(texts[a], texts[b], weights) >= 0.8}
+    assert len(similar) > 300 and similar <= found <= set(may_meet)
+    assert len(found) < 0.5 * len(may_meet)
 
 
 def test_components_of_chains_stars_and_loops(spark):
