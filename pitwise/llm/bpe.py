@@ -107,7 +107,7 @@ class ByteBpe:
                 ids += whole.get(part) or processor.encode(part)
             return [self.ranks[i] for i in ids]
 
-        return CachedEncoder(encode_piece)
+        return CachedEncoder(encode_piece, 125_000)
 
     def token_bytes(self) -> dict[int, bytes]:
         model = pb.ModelProto.FromString(self.model)
