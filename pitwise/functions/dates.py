@@ -27,13 +27,18 @@ _FIELDS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "HH": "[0-9]{
 def parse_pattern(c: Column, pattern: str) -> Column:
     """The time a whole text stands for in the form ``pattern``, else null.
 
-    The digits are put in ISO order and cast to a timestamp without zone, so hours
-    that a session's time zone skips or repeats stay as written.
+    The text is cast to a timestamp without zone, so hours that a session's time zone
+    skips or repeats stay as written. Only if its fields are not in ISO order are its
+    digits rearranged before.
     """
     parts = re.findall("yyyy|MM?|dd?|HH?|mm|ss|[^A-Za-z]+", pattern)
     if "".join(parts) != pattern:
         raise ValueError(f"unsupported time pattern: {pattern!r}")
     whole = "^" + "".join(f"({_FIELDS[p]})" if p in _FIELDS else re.escape(p) for p in parts) + r"\z"
+    full = "".join(p * 2 if p in ("M", "d", "H") else p for p in parts)
+    if len(full) >= len("yyyy-MM-dd") and DEFAULT_TIME_PATTERNS[0].startswith(full):
+        rest = {"yyyy-MM-dd HH": ":00:00", "yyyy-MM-dd HH:mm": ":00"}.get(full)
+        return F.when(c.rlike(whole), (F.concat(c, F.lit(rest)) if rest else c).try_cast("timestamp_ntz"))
     fields = [p[0] for p in parts if p in _FIELDS]
 
     def digits(field: str, default: str) -> Column:

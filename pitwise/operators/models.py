@@ -84,6 +84,44 @@ def score_binary(model, data: DataFrame, keep: Sequence[str]) -> DataFrame:
     return out.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))
 
 
+@dataclass
+class Scorer:
+    """A boosted classifier with its features, or one probability for all rows when
+    there is nothing to tell apart: no feature, or training rows of one label or none."""
+
+    matrix: FeatureMatrix | None
+    model: GBTClassificationModel | None
+    constant: float | None = None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], ids: Sequence[str], label: str = "label", seed: int = 42, **params) -> Scorer:
+        """Learn from the rows whose label is 0 or 1. ``ids`` name a row: split points come from a seeded
+        sample, which is the same only for the same rows in the same places."""
+        known = rows.where(_q(label).isin(0, 1))
+        low, high, mean = known.agg(F.min(_q(label)), F.max(_q(label)), F.avg(_q(label))).first()
+        if low == high or not features:
+            return cls(None, None, mean)
+        matrix = FeatureMatrix.fit(known, features)
+        places = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = known.repartition(places, *[_q(c) for c in ids]).sortWithinPartitions(*[_q(c) for c in (*ids, label)])
+        data = matrix.transform(placed.withColumn("label", _q(label).cast("double")), keep=["label"])
+        return cls(matrix, gbt_classifier(seed=seed, **params).fit(data))
+
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` and the ``probability`` of label 1."""
+        if self.model is None:
+            return rows.select(*[_q(k) for k in keep], F.lit(self.constant).cast("double").alias("probability"))
+        return score_binary(self.model, self.matrix.transform(rows, keep=keep), keep).drop("prediction")
+
+    def save(self, spark, path: str) -> None:
+        from pitwise.operators.persist import save_params
+
+        save_params(spark, {"constant": self.constant}, f"{path}/constant")
+        if self.model is not None:
+            self.matrix.save(spark, f"{path}/features")
+            self.model.write().overwrite().save(f"{path}/model")
+
+
 def fit_one_vs_rest(data: DataFrame, classifier: GBTClassifier, parallelism: int = 4):
     """One boosted binary model per class."""
     return OneVsRest(classifier=classifier, parallelism=parallelism).fit(data)

@@ -83,6 +83,8 @@ class Feature:
     (or all history up to t without a floor). ``condition`` is an
     ``(event column, value)`` equality; a null value never matches.
     ``match_product`` requires the event's product to equal the sample's.
+    ``arrival`` names the event column that tells when the event became known;
+    only events known by the sample's time count then, and a null time never is.
     """
 
     name: str
@@ -92,6 +94,7 @@ class Feature:
     condition: tuple[str, Any] | None = None
     match_product: bool = False
     dtype: str | None = None
+    arrival: str | None = None
 
 
 def epoch_seconds(c: Column) -> Column:
@@ -119,7 +122,7 @@ def as_timestamp(c: Column) -> Column:
 def _needed_event_columns(features: list[Feature], roles: Roles) -> list[str]:
     cols: list[str] = []
     for f in features:
-        for c in (f.column, f.condition[0] if f.condition else None):
+        for c in (f.column, f.condition[0] if f.condition else None, f.arrival):
             if c is not None and c not in cols:
                 cols.append(c)
     return cols
@@ -274,7 +277,7 @@ def point_in_time_features(
 
     if plan not in ("auto", "join", "sweep"):
         raise ValueError(f"unknown plan {plan!r}; expected auto, join or sweep")
-    sweepable = not carry_product and all(f.reducer.additive for f in features)
+    sweepable = not carry_product and all(f.reducer.additive and f.arrival is None for f in features)
     alike = sweepable and all(_exact_in_any_order(f, ev.schema) for f in features)
     if plan == "sweep" and not sweepable:
         raise ValueError("the sweep plan takes only count, size, sum and mean features without product matching")
@@ -313,6 +316,8 @@ def point_in_time_features(
             mask = mask & (F.col(_sql_ref(f.condition[0])) == F.lit(f.condition[1]))
         if f.match_product and not by_product:
             mask = mask & (F.col(E_PROD) == F.col(A_PROD))
+        if f.arrival is not None:
+            mask = mask & (as_timestamp(F.col(_sql_ref(f.arrival))) <= t)
         return mask
 
     def value_of(f: Feature) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitwise.functions.dates import parse_time
 from pitwise.operators import samples as S
 from pitwise.operators import temporal as TP
+from pitwise.operators.drift import distribution_gaps
 from pitwise.operators.spec import stat_config_features
 from pitwise.sources.tables import read_table
 
@@ -53,6 +54,37 @@ def hourly_rollup(log: DataFrame) -> DataFrame:
     return r.where(F.col("time").isNotNull())
 
 
+def timed_actions(log: DataFrame) -> DataFrame:
+    """Actions with a known user, item and hour."""
+    known = log.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    return known.withColumn("time", parse_time(F.col("time"), TIME_PATTERNS)).where(F.col("time").isNotNull())
+
+
+def daily_candidates(actions: DataFrame, day: str) -> DataFrame:
+    """The distinct (user, item) with any action in the 30 days before ``day``: their
+    action counts, named as in ``training_samples``, and ``label``, whether the user
+    bought the item on the day.
+
+    One grouping of the log gives all of it; no pair is joined with its history.
+    """
+    t, start = F.col("time"), F.lit(day).cast("timestamp_ntz")
+    since = lambda days: t >= TP.days_before(start, days)
+    counts = [
+        F.count_if((t < start) & since(w) & (F.col("behavior_type") == b)).alias(f"f_behavior_type{b}_{w}D_cnt_sum") for w in WINDOWS for b in (1, 2, 3, 4)
+    ]
+    bought = F.max(((t >= start) & (F.col("behavior_type") == 4)).cast("int"))
+    in_reach = actions.where(since(max(WINDOWS)) & (t < F.timestamp_add("DAY", F.lit(1), start)))
+    pairs = in_reach.groupBy("user_id", "item_id").agg(*counts, bought.alias("label"), F.count_if(t < start).alias("__seen"))
+    return pairs.where(F.col("__seen") > 0).drop("__seen")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, means and the largest gap between the distributions of each feature on the two days."""
+    samples = training_samples(behaviour_log(spark, data_dir))
+    features = [c for c in samples.columns if c.startswith("f_behavior_type")]
+    return distribution_gaps(samples, F.col("split") == "valid", features, ("train", "valid"))
+
+
 def training_samples(log: DataFrame) -> DataFrame:
     """Labelled samples of both splits with behaviour counts over 1, 5, 7, 14 and 30 days.
 
@@ -60,9 +92,7 @@ def training_samples(log: DataFrame) -> DataFrame:
     stamped at that midnight; features count the pair's actions of each
     behaviour in ``[sample_date - w days, sample_date)``.
     """
-    parsed = log.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).withColumn(
-        "time", parse_time(F.col("time"), TIME_PATTERNS)
-    ).where(F.col("time").isNotNull())
+    parsed = timed_actions(log)
     label = S.binary_label(F.col("behavior_type"), [4])
     samples = None
     for split, day in SPLIT_DAYS.items():

@@ -61,15 +61,9 @@ def prepare_churn(df: DataFrame) -> DataFrame:
 
 
 def churn_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The prepared churn model input: id, numeric columns, label and crosses.
-
-    The categorical columns stay in ``prepare_churn``'s full output for
-    encoding; with ``output_dir`` that full table is written as parquet.
-    """
-    full = prepare_churn(churn(spark, data_dir))
+    """The prepared churn table, categorical columns kept for encoding; with
+    ``output_dir`` it is also written there as parquet."""
+    out = prepare_churn(churn(spark, data_dir))
     if output_dir:
-        full.write.mode("overwrite").parquet(output_dir)
-    return full.select(
-        "customerID", "tenure", "MonthlyCharges", "TotalCharges", "label",
-        "Partner_Dependents", "SeniorCitizen_Dependents", "SeniorCitizen_Partner",
-    )
+        out.write.mode("overwrite").parquet(output_dir)
+    return out

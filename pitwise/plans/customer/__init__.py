@@ -18,6 +18,7 @@ from pitwise.functions import aggregates as A
 from pitwise.functions import dates as D
 from pitwise.operators import samples as S
 from pitwise.operators import temporal as TP
+from pitwise.operators.history import daily_window_features
 from pitwise.operators.spec import aggregate_map_features, stat_config_features
 from pitwise.operators.timeline import sort_with_position, tagged_timeline
 from pitwise.sources.files import write_delimited
@@ -160,6 +161,14 @@ def pit_entity_product_features(spark: SparkSession, data_dir: str) -> DataFrame
     return TP.point_in_time_features(samples, events, feats, ROLES, closed=False)
 
 
+def scoring_features(samples: DataFrame, events: DataFrame) -> DataFrame:
+    """The features of ``event_window_features`` and ``pit_entity_product_features`` side by side."""
+    over_windows = stat_config_features(EVENT_WINDOW_SPEC, EVENT_WINDOWS, event_columns=events.columns, dtype="double")
+    own_product = aggregate_map_features({"val": ["sum", "mean"], "cnt": ["sum"]}, [7, 30], grains=["prod_id"])
+    out = TP.point_in_time_features(samples, events, over_windows, ROLES, closed=True, floor_days=max(EVENT_WINDOWS))
+    return TP.point_in_time_features(out, events, own_product, ROLES, closed=False)
+
+
 def pit_entity_product_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """val sum and mean on the sample's own product, per kind 0-2, over half-open 7 and 30 days."""
     samples, events = _inputs(spark, data_dir)
@@ -178,6 +187,69 @@ def pit_entity_category_features(spark: SparkSession, data_dir: str) -> DataFram
     return TP.point_in_time_features(samples, events, feats, ROLES, closed=False)
 
 
+HISTORY_DAYS = (dt.date(2022, 8, 7), dt.date(2023, 8, 10))
+HISTORY_STATS = {"events": (None, "count"), "val_sum": ("val", "sum"), "val_mean": ("val", "mean"), "val_max": ("val", "max")}
+
+
+def feature_history(events: DataFrame, stats: dict[str, tuple[str | None, str]] | None = None) -> DataFrame:
+    """Features of every customer for every day of HISTORY_DAYS, from the 30, 90 and 180 days before it."""
+    return daily_window_features(events, "cust_id", "data_date", stats or HISTORY_STATS, EVENT_WINDOWS, *HISTORY_DAYS)
+
+
+def daily_feature_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A training history of all customers and days; with ``output_dir`` it is written there as parquet."""
+    out = feature_history(read_table(spark, data_dir, "cust_events"))
+    if output_dir:
+        out.write.mode("overwrite").parquet(output_dir)
+    return out
+
+
+def feature_history_repair(
+    spark: SparkSession, data_dir: str, published_at: str = "2023-08-10 00:00:00", output_dir: str | None = None
+) -> DataFrame:
+    """The rows of the feature history that events which arrived after ``published_at`` add or change.
+
+    Only customers with late events are computed anew. A customer none of whose events
+    had arrived is missing from the published history, so all of its days are added.
+    With ``output_dir`` the published history is written to ``published``, and to
+    ``repaired`` with the returned rows in place of its own.
+    """
+    events = read_table(spark, data_dir, "cust_events")
+    late = F.col("load_time") > F.lit(published_at).cast("timestamp_ntz")
+    concerned = events.where(F.col("cust_id").isNotNull()).groupBy("cust_id").agg(
+        F.count_if(late).alias("late"), F.count_if(~late).alias("in_time")
+    ).where("late > 0")
+    marked = events.join(concerned.select("cust_id"), "cust_id", "left_semi").withColumn("late", late.cast("int"))
+    history = feature_history(marked, HISTORY_STATS | {"late": ("late", "sum")}).join(concerned.select("cust_id", "in_time"), "cust_id")
+    touched = history.where(f"in_time = 0 OR f_{max(EVENT_WINDOWS)}D_late > 0")
+    status = F.when(F.col("in_time") == 0, "added").otherwise("changed").alias("status")
+    features = [c for c in history.columns if c.startswith("f_") and not c.endswith("_late")]
+    repairs = touched.select("cust_id", "day", status, *features)
+    if output_dir:
+        feature_history(events.where(~late)).write.mode("overwrite").parquet(f"{output_dir}/published")
+        published = spark.read.parquet(f"{output_dir}/published")
+        unchanged = published.join(repairs, ["cust_id", "day"], "left_anti")
+        unchanged.unionByName(repairs.drop("status")).write.mode("overwrite").parquet(f"{output_dir}/repaired")
+    return repairs
+
+
+ARRIVAL_WINDOWS = {f"{scope}_{w}D": (scope, w) for w in EVENT_WINDOWS for scope in ("known", "final")}
+
+
+def arrival_aware_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event counts and val sums over 30, 90 and 180 days, once from events that had
+    arrived by the sample time and once from all; ``changed`` tells samples with late events."""
+    samples, events = _inputs(spark, data_dir)
+    feats = []
+    for name, (scope, w) in ARRIVAL_WINDOWS.items():
+        arrival = "load_time" if scope == "known" else None
+        feats.append(TP.Feature(f"{name}_events", None, A.SPEC_STATS["count"], w, arrival=arrival))
+        feats.append(TP.Feature(f"{name}_val_sum", "val", A.SPEC_STATS["sum"], w, arrival=arrival))
+    out = TP.point_in_time_features(samples, events, feats, ROLES, closed=True)
+    differs = [F.col(f"known_{w}D_events") != F.col(f"final_{w}D_events") for w in EVENT_WINDOWS]
+    return out.withColumn("changed", differs[0] | differs[1] | differs[2])
+
+
 def single_table_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event is a sample: count and val sum of the customer's events in the
     closed 7 days up to and including it."""

@@ -41,17 +41,22 @@ def _labelled_matrix(df: DataFrame, features: list[str], label: str) -> tuple[M.
     return fm, data.withColumn("split", M.seeded_split(data, [ID], 0.2, SEED))
 
 
-def train_binary(spark: SparkSession, data_dir: str, n_trees: int = 80, max_depth: int = 2) -> DataFrame:
-    """Boosted default classifier (log loss) fit on the seeded 80% and scored on every row.
+def default_model(spark: SparkSession, data_dir: str, n_trees: int = 80, max_depth: int = 2):
+    """The boosted default classifier (log loss) fit on the seeded 80%, its features and all rows.
 
     Shallow trees with at least 20 rows per leaf: Spark's first tree enters
     with full weight, so deep trees overfit a few thousand rows at once.
     """
     df = credit(spark, data_dir)
-    _, data = _labelled_matrix(df, credit_features(df), LABEL)
+    fm, data = _labelled_matrix(df, credit_features(df), LABEL)
     data = data.cache()
     clf = M.gbt_classifier(max_iter=n_trees, max_depth=max_depth, step_size=0.1, seed=SEED, minInstancesPerNode=20)
-    model = clf.fit(data.where(F.col("split") == "train"))
+    return clf.fit(data.where(F.col("split") == "train")), fm, data
+
+
+def train_binary(spark: SparkSession, data_dir: str, n_trees: int = 80, max_depth: int = 2) -> DataFrame:
+    """The chance of default of every application, by ``default_model``."""
+    model, _, data = default_model(spark, data_dir, n_trees, max_depth)
     return M.score_binary(model, data, [ID, "split"])
 
 
