@@ -39,8 +39,8 @@ class Reducer:
     Top-k reducers also carry ``top_k`` and ``finish``: engines that keep the k
     largest values per group in bounded memory apply ``finish`` to that
     array (largest first) instead of calling ``build``. ``additive`` names
-    reducers that running sums can compute: ``rows`` (row count), ``values``
-    (non-null count), ``sum`` and ``mean`` (sum over non-null count).
+    reducers that can be merged from partial results: ``rows`` (row count), ``values``
+    (non-null count), ``sum``, ``mean`` (sum over non-null count), ``min`` and ``max``.
     """
 
     build: Builder
@@ -89,8 +89,8 @@ SPEC_STATS: dict[str, Reducer] = {
     "count": Reducer(_row_count, 0, additive="rows"),
     "sum": Reducer(lambda v, m: F.sum(_masked(v, m)), 0, additive="sum"),
     "mean": Reducer(lambda v, m: F.avg(_masked(v, m)), additive="mean"),
-    "max": Reducer(lambda v, m: F.max(_masked(v, m))),
-    "min": Reducer(lambda v, m: F.min(_masked(v, m))),
+    "max": Reducer(lambda v, m: F.max(_masked(v, m)), additive="max"),
+    "min": Reducer(lambda v, m: F.min(_masked(v, m)), additive="min"),
     "median": Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(0.5)), quantile=0.5),
 }
 
@@ -121,8 +121,8 @@ NAMED_REDUCERS: dict[str, Reducer] = {
     "size": Reducer(_row_count, 0, additive="rows"),
     "sum": Reducer(lambda v, m: F.sum(_masked(v, m)), 0, additive="sum"),
     "mean": Reducer(lambda v, m: F.avg(_masked(v, m)), additive="mean"),
-    "max": Reducer(lambda v, m: F.max(_masked(v, m))),
-    "min": Reducer(lambda v, m: F.min(_masked(v, m))),
+    "max": Reducer(lambda v, m: F.max(_masked(v, m)), additive="max"),
+    "min": Reducer(lambda v, m: F.min(_masked(v, m)), additive="min"),
     "median": Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(0.5)), quantile=0.5),
     "std": Reducer(lambda v, m: F.stddev_samp(_masked(v, m))),
     "var": Reducer(lambda v, m: F.var_samp(_masked(v, m))),

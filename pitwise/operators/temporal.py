@@ -49,12 +49,9 @@ DEFAULT_BROADCAST_MAX_ANCHORS = 2_000_000
 # joined back to the samples): anchor count x row width from the schema.
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # Keys with more anchors than this make the pairwise range join costly (each
-# event pairs with every anchor that sees it); counts and integer sums, which
-# are exact in either plan, then take the running-sum plan instead.
+# event pairs with every anchor that sees it); features that can be merged from
+# partial results are then put together from spans of events instead.
 DEFAULT_SWEEP_MIN_ANCHORS = 64
-# Running sums of fractional values are kept in exact decimals, so a window
-# (a difference of two running sums) loses nothing to cancellation.
-SWEEP_DECIMAL = "decimal(38,12)"
 # Bytes per broadcast row beyond its columns (row header and hash-table slot).
 ROW_OVERHEAD_BYTES = 16
 # Largest number of events one entity may have in scope for top-k and exact
@@ -205,14 +202,13 @@ def point_in_time_features(
     broadcast back to the samples only if they, too, fit the byte budget;
     otherwise that join is shuffled on the anchor.
 
-    ``plan`` is ``"join"`` (the range join above), ``"sweep"`` (running sums,
-    for row counts, non-null counts, sums and means without product
-    matching) or ``"auto"``: the sweep when both plans give the same values and
-    types for every feature (counts, and sums of integers up to 32 bits) and some
-    key has more than ``sweep_min_anchors`` anchors, since the join's work
-    grows with events x anchors per key and the sweep's with events + anchors.
-    Results therefore never depend on the number of anchors. A caller who asks
-    for the sweep gets fractional sums with 12 decimal places, as doubles.
+    ``plan`` is ``"join"`` (the range join above), ``"sweep"`` (merged spans of
+    events, for counts, sums, means, minima and maxima without product matching or
+    arrival times) or ``"auto"``: the sweep when every feature allows it and some key
+    has more than ``sweep_min_anchors`` anchors, since the join's work grows with
+    events x anchors per key and the sweep's with events + anchors. Both plans give
+    the same values and types; sums of doubles may differ in the last digits, as they
+    do between two runs of one plan.
     """
     if not features:
         raise ValueError("no features requested")
@@ -278,9 +274,9 @@ def point_in_time_features(
     if plan not in ("auto", "join", "sweep"):
         raise ValueError(f"unknown plan {plan!r}; expected auto, join or sweep")
     sweepable = not carry_product and all(f.reducer.additive and f.arrival is None for f in features)
-    alike = sweepable and all(_exact_in_any_order(f, ev.schema) for f in features)
+    alike = sweepable and all(_same_in_any_order(f, ev.schema) for f in features)
     if plan == "sweep" and not sweepable:
-        raise ValueError("the sweep plan takes only count, size, sum and mean features without product matching")
+        raise ValueError("the sweep plan takes only count, size, sum, mean, min and max features without product matching or arrival times")
     # No key has more anchors than there are distinct sample times (or anchors);
     # only when that bound, with room for the estimate's error, is above the
     # threshold is the busiest key measured.
@@ -289,7 +285,7 @@ def point_in_time_features(
         plan == "auto" and alike and anchor_bound > sweep_min_anchors and _most_anchors_per_key(anchors) > sweep_min_anchors
     )
     if use_sweep:
-        per_anchor = _running_sum_features(ev, anchors, features, closed)
+        per_anchor = _span_features(ev, anchors, features, closed)
         back = (s_key == F.col(A_KEY)) & (s_time == F.col(A_TIME))
         right = F.broadcast(per_anchor) if broadcast_back else per_anchor
         return _finish(samples.join(right, back, "left"), sample_cols, features)
@@ -335,10 +331,9 @@ def point_in_time_features(
     return _finish(samples.join(right, back, "left"), sample_cols, features)
 
 
-def _exact_in_any_order(f: Feature, events: T.StructType) -> bool:
-    """Whether a difference of running sums equals the feature's plain aggregate, type included."""
-    small = f.column is not None and isinstance(events[f.column].dataType, (T.ByteType, T.ShortType, T.IntegerType))
-    return f.reducer.additive in ("rows", "values") or (f.reducer.additive == "sum" and small)
+def _same_in_any_order(f: Feature, events: T.StructType) -> bool:
+    """Whether merged partial results equal the feature's plain aggregate, up to the rounding of double sums."""
+    return f.reducer.additive != "mean" or not isinstance(events[f.column].dataType, T.DecimalType)
 
 
 def _most_anchors_per_key(anchors: DataFrame) -> int:
@@ -346,91 +341,103 @@ def _most_anchors_per_key(anchors: DataFrame) -> int:
     return anchors.groupBy(A_KEY).count().agg(F.max("count")).first()[0] or 0
 
 
-def _running_sum_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], closed: bool) -> DataFrame:
-    """Count, sum and mean features per anchor from running sums, never pairing
-    events with anchors.
+# Partial results that are merged into one of the next level.
+SPAN_FACTOR = 8
+_MERGE = {"rows": F.sum, "values": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
-    Events (already pruned to the scope's floor) are reduced to one row per
-    (key, time) holding one column per needed component: masked row count,
-    non-null count or sum. Each anchor adds query points: one at its time and
-    one at ``t - w`` for each window. On one timeline ordered by (key, time,
-    tie) the exclusive running sum at a query point is the components' total
-    over the events before it; ties put ``ts <= x`` queries after events at the
-    same time and ``ts < x`` queries before them. A window's value is the
-    running sum at ``t`` minus the one at ``t - w``.
-    """
-    types = {f.name: f.dataType for f in ev.schema.fields}
 
-    def is_integral(column: str | None) -> bool:
-        return column is None or isinstance(types[column], (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+def _span_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], closed: bool) -> DataFrame:
+    """Features per anchor from merged partial results, never pairing events with anchors.
+
+    Events (already pruned to the scope's floor) are reduced to one row per (key, time)
+    with one partial result per component: masked row count, non-null count, sum,
+    minimum or maximum. The times of a key are numbered, and partial results are
+    merged over spans of 8, 64, 512 ... of them. On the same timeline each anchor finds
+    the numbers its windows begin and end with. A window is then a few spans, whose
+    partial results are merged once more. Nothing is subtracted, so sums lose nothing to
+    cancellation and extremes work alike. Work grows with events + anchors times the
+    logarithm of the events per key, and all steps are keyed by span, so a busy key is
+    spread over many tasks.
+
+    Ties put ``ts <= x`` bounds after events at the same time and ``ts < x`` bounds before them.
+    """
+    from pitwise.operators.metrics import exclusive_running_sums
 
     comps: dict[tuple, str] = {}
 
     def comp(kind: str, f: Feature) -> str:
-        key = (kind, f.column, f.condition)
-        if key not in comps:
-            comps[key] = f"__pit_c{len(comps)}"
-        return comps[key]
+        return comps.setdefault((kind, f.column, f.condition), f"__pit_c{len(comps)}")
 
-    wanted = []
-    for f in features:
-        kind = f.reducer.additive
-        parts = {"rows": ["rows"], "values": ["values"], "sum": ["sum"], "mean": ["sum", "values"]}[kind]
-        wanted.append((f, [comp(k, f) for k in parts]))
+    parts = {"mean": ["sum", "values"]}
+    wanted = [(f, [comp(k, f) for k in parts.get(f.reducer.additive, [f.reducer.additive])]) for f in features]
 
     def component(kind: str, column: str | None, condition) -> Column:
-        mask = F.lit(True) if condition is None else F.coalesce(F.col(_sql_ref(condition[0])) == F.lit(condition[1]), F.lit(False))
+        mask = F.lit(True) if condition is None else F.col(_sql_ref(condition[0])) == F.lit(condition[1])
         value = F.col(_sql_ref(column)) if column else F.lit(1)
-        if kind == "rows":
-            return F.when(mask, F.lit(1)).otherwise(0).cast("bigint")
-        if kind == "values":
-            return F.when(mask & value.isNotNull(), F.lit(1)).otherwise(0).cast("bigint")
-        kind_type = "bigint" if is_integral(column) else SWEEP_DECIMAL
-        return F.coalesce(F.when(mask, value.cast(kind_type)), F.lit(0).cast(kind_type))
+        if kind in ("rows", "values"):
+            return F.count_if(mask if kind == "rows" else mask & value.isNotNull())
+        return _MERGE[kind](F.when(mask, value))
 
+    per_time = ev.groupBy(F.col(E_KEY).alias("__k"), F.col(E_TIME).alias("__t")).agg(*[component(*key).alias(name) for key, name in comps.items()])
     names = list(comps.values())
-    per_time = ev.groupBy(F.col(E_KEY).alias("__k"), F.col(E_TIME).alias("__t")).agg(
-        *[F.sum(component(*key)).alias(name) for key, name in comps.items()]
+    none = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in per_time.schema.fields}
+    event_rows = per_time.select(
+        "__k", "__t", F.lit(0).alias("__tie"), F.lit(1).cast("bigint").alias("__one"), F.lit(None).cast("timestamp_ntz").alias("__at"), F.lit(None).cast("int").alias("__b"), *names
     )
-    zero = {name: (F.lit(0).cast("bigint") if key[0] != "sum" or is_integral(key[1]) else F.lit(0).cast(SWEEP_DECIMAL)) for key, name in comps.items()}
-    events_tl = per_time.select("__k", "__t", F.lit(0).alias("__tie"), F.lit(None).cast("timestamp_ntz").alias("__at"), F.lit(None).cast("int").alias("__b"), *names)
-
     windows = sorted({f.window_days for f in features if f.window_days is not None})
     t = F.col(A_TIME)
-    bounds = [(0, t, 1 if closed else -1)] + [(i + 1, days_before(t, w), -1) for i, w in enumerate(windows)]
-    queries = None
-    for b, at, tie in bounds:
-        q = anchors.select(F.col(A_KEY).alias("__k"), at.alias("__t"), F.lit(tie).alias("__tie"), t.alias("__at"), F.lit(b).alias("__b"), *[zero[n].alias(n) for n in names])
-        queries = q if queries is None else queries.unionByName(q)
-
-    from pitwise.operators.metrics import exclusive_running_sums
-
-    totals = [f"{n}_run" for n in names]
-    swept = exclusive_running_sums(events_tl.unionByName(queries), ["__k"], ["__t", "__tie"], names, totals)
-    at_queries = swept.where(F.col("__b").isNotNull())
-    per_bound = at_queries.groupBy(F.col("__k").alias(A_KEY), F.col("__at").alias(A_TIME)).agg(
-        *[F.max(F.when(F.col("__b") == b, F.col(r))).alias(f"{r}_{b}") for b, _, _ in bounds for r in totals]
+    timeline = event_rows
+    for b, (at, tie) in enumerate([(t, 1 if closed else -1), *[(days_before(t, w), -1) for w in windows]]):
+        timeline = timeline.unionByName(anchors.select(
+            F.col(A_KEY).alias("__k"), at.alias("__t"), F.lit(tie).alias("__tie"), F.lit(0).cast("bigint").alias("__one"), t.alias("__at"), F.lit(b).alias("__b"), *[none[n] for n in names]
+        ))
+    numbered = exclusive_running_sums(timeline, ["__k"], ["__t", "__tie"], ["__one"], ["__number"])
+    timed = numbered.where(F.col("__b").isNull())
+    last = timed.agg(F.max("__number")).first()[0] or 0
+    sizes = [1]
+    while sizes[-1] * SPAN_FACTOR <= last:
+        sizes.append(sizes[-1] * SPAN_FACTOR)
+
+    span = lambda size, number: F.struct(F.lit(size).cast("bigint").alias("size"), F.floor(number / size).cast("bigint").alias("number"))
+    held = timed.select("__k", F.explode(F.array(*[span(s, F.col("__number")) for s in sizes])).alias("__span"), *names)
+    spans = held.groupBy("__k", "__span").agg(*[_MERGE[key[0]](name).alias(name) for key, name in comps.items()])
+
+    ends = numbered.where(F.col("__b").isNotNull()).groupBy("__k", "__at").agg(
+        *[F.max(F.when(F.col("__b") == b, F.col("__number"))).alias(f"__n{b}") for b in range(len(windows) + 1)]
     )
-
-    def in_scope(name: str, f: Feature) -> Column:
-        run = f"{name}_run"
-        upper = F.col(f"{run}_0")
-        if f.window_days is None:
-            return upper
-        return upper - F.col(f"{run}_{windows.index(f.window_days) + 1}")
-
+    scopes = [w for w in [None, *windows] if any(f.window_days == w for f in features)]
+    scope = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), (F.lit(0).cast("bigint") if w is None else F.col(f"__n{windows.index(w) + 1}")).alias("lo"), F.col("__n0").alias("hi")) for i, w in enumerate(scopes)
+    ])).alias("__scope")
+    lo, hi = F.col("__scope.lo"), F.col("__scope.hi")
+
+    def spans_between(size: int, a: Column, z: Column) -> Column:
+        numbers = F.when(a < z, F.sequence(a.cast("bigint"), (z - 1).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(numbers, lambda n: F.struct(F.lit(size).cast("bigint").alias("size"), n.alias("number")))
+
+    ranges = []
+    for i, size in enumerate(sizes):
+        first, end = F.ceil(lo / size), F.floor(hi / size)
+        whole = [(first, end)]
+        if i + 1 < len(sizes):
+            # Left and right of the spans that the next level covers; all of them if it covers none.
+            upper_first, upper_end = F.ceil(lo / sizes[i + 1]) * SPAN_FACTOR, F.floor(hi / sizes[i + 1]) * SPAN_FACTOR
+            covered = upper_first < upper_end
+            whole = [(first, F.when(covered, upper_first).otherwise(end)), (F.when(covered, upper_end).otherwise(end), end)]
+        ranges += [spans_between(size, a, z) for a, z in whole]
+    pieces = ends.select("__k", "__at", scope).select("__k", "__at", F.col("__scope.i").alias("__i"), F.explode(F.concat(*ranges)).alias("__span"))
+
+    plain = {f.name: ev.agg(f.reducer.build(F.col(_sql_ref(f.column)) if f.column else F.lit(1), F.lit(True)).alias("x")).schema["x"].dataType for f in features}
     out = []
-    for f, parts in wanted:
+    for f, used in wanted:
+        inside = F.col("__i") == scopes.index(f.window_days)
         kind = f.reducer.additive
         if kind == "mean":
-            total, count = in_scope(parts[0], f), in_scope(parts[1], f)
-            value = F.when(count > 0, total.cast("double") / count)
-        elif kind == "sum":
-            value = in_scope(parts[0], f).cast("bigint" if is_integral(f.column) else "double")
+            value = F.try_divide(F.sum(F.when(inside, F.col(used[0]))).cast("double"), F.sum(F.when(inside, F.col(used[1]))))
         else:
-            value = in_scope(parts[0], f)
-        out.append(value.alias(f.name))
-    return per_bound.select(A_KEY, A_TIME, *out)
+            value = _MERGE[kind](F.when(inside, F.col(used[0])))
+        out.append(value.cast(plain[f.name]).alias(f.name))
+    return pieces.join(spans, ["__k", "__span"]).groupBy(F.col("__k").alias(A_KEY), F.col("__at").alias(A_TIME)).agg(*out)
 
 
 def _largest_group(ev: DataFrame, key: str, features: list[Feature]) -> int:

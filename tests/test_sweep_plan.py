@@ -1,4 +1,4 @@
-"""The running-sum plan of the point-in-time engine against the range-join
+"""The plan of merged spans of the point-in-time engine against the range-join
 plan: same features for closed and half-open windows, cumulative scopes,
 conditions, null values, repeated samples and repeated event times."""
 
@@ -7,6 +7,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from pitwise.operators import temporal as TP
 from pitwise.operators.spec import stat_config_features
 from pitwise.plans import customer as C
 
-from .conftest import rows_of, same_value
+from .conftest import _norm, rows_of, same_value
 
 
 def _same(a, b) -> None:
@@ -30,7 +31,7 @@ def _same(a, b) -> None:
 def _named(windows):
     out = []
     for w in windows:
-        for stat in ("count", "size", "sum", "mean"):
+        for stat in ("count", "size", "sum", "mean", "min", "max"):
             out.append(TP.Feature(f"val_{stat}_{w}", "val", NAMED_REDUCERS[stat], window_days=w))
         out.append(TP.Feature(f"cnt_sum_kind1_{w}", "cnt", SPEC_STATS["sum"], window_days=w, condition=("kind", 1)))
     return out
@@ -105,6 +106,24 @@ def test_top_values_keep_their_type_at_any_group_size(spark, max_group_values):
 
 def test_sweep_rejects_other_reducers(spark, odd):
     samples, events = C._inputs(spark, odd)
-    feats = [TP.Feature("val_max_30", "val", SPEC_STATS["max"], window_days=30)]
+    feats = [TP.Feature("val_median_30", "val", SPEC_STATS["median"], window_days=30)]
     with pytest.raises(ValueError, match="sweep"):
         TP.point_in_time_features(samples, events, feats, C.ROLES, plan="sweep")
+
+
+@pytest.mark.parametrize("closed", [True, False])
+def test_one_busy_key_equals_a_loop(spark, closed):
+    """Made-up events every few hours and a sample every hour, all of one key."""
+    events = spark.range(3000).selectExpr("7 AS k", "TIMESTAMP_NTZ'2020-01-01 00:00:00' + make_dt_interval(0, CAST(id * 5 % 9000 AS int)) AS t", "CAST(id % 101 AS double) AS v")
+    samples = spark.range(2000).selectExpr("7 AS k", "TIMESTAMP_NTZ'2020-03-01 00:00:00' + make_dt_interval(0, CAST(id * 4 AS int)) AS t")
+    feats = [TP.Feature(f"{stat}_{w}", "v", SPEC_STATS[stat], window_days=w) for w in (1, 90, None) for stat in ("count", "sum", "mean", "min", "max")]
+    found = TP.point_in_time_features(samples, events, feats, TP.Roles("k", "t", "k", "t"), closed=closed, plan="sweep").orderBy("t").toPandas()
+    rows = events.toPandas()
+    t, v = rows["t"].to_numpy(), rows["v"].to_numpy()
+    for r in found.iloc[::97].to_dict("records"):
+        end = r["t"].to_datetime64()
+        for w in (1, 90, None):
+            inside = ((t <= end) if closed else (t < end)) & (True if w is None else t >= end - np.timedelta64(w, "D"))
+            x = v[inside]
+            expected = (len(x), x.sum(), x.mean(), x.min(), x.max()) if len(x) else (0, 0, None, None, None)
+            assert all(same_value(_norm(r[f"{stat}_{w}"]), e) for stat, e in zip(("count", "sum", "mean", "min", "max"), expected)), (end, w)
