@@ -1,8 +1,8 @@
 """Column statistics that stay distributed at any size.
 
 ``exact_quantiles`` and ``column_modes`` never hold a column's distinct values
-in one task: values are counted with a distributed ``groupBy`` and the ranks
-are found through a range partitioning with per-partition offsets. Plain
+in one task: ranks are narrowed down by sketches and counts, and values are
+counted with a distributed ``groupBy``. Plain
 moments (mean, variance, min, max) use Spark's partial aggregates directly.
 """
 
@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwise.session import materialize
-
 
 def _long_form(df: DataFrame, columns: Sequence[str], value_type: str | None) -> DataFrame:
     cols = [F.col(f"`{c}`").cast(value_type).alias(c) if value_type else F.col(f"`{c}`").alias(c) for c in columns]
@@ -46,63 +45,90 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
     return out
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], partitions: int | None = None) -> dict[str, list[float | None]]:
+#: A sketch is off by at most this share of the values it saw; brackets allow for twice as much.
+SKETCH_ERROR = 1e-3
+#: Values between two brackets that are counted one by one.
+BRACKET_VALUES = 20_000
+
+
+@dataclass
+class _Bracket:
+    """Where ranks ``lo`` and ``hi`` of a column lie: among the ``inside`` values from ``first`` to ``last``, after ``below`` smaller ones."""
+
+    column: str
+    lo: int
+    hi: int
+    inside: int
+    first: float | None = None
+    last: float | None = None
+    below: int = 0
+    stalled: bool = False
+
+    def values(self) -> Column:
+        value = F.col(f"`{self.column}`").cast("double")
+        return value if self.first is None else F.when((value >= F.lit(self.first)) & (value <= F.lit(self.last)), value)
+
+    def sketch(self) -> Column:
+        """Two values on either side of the ranks."""
+        shares = [(self.lo - self.below) / self.inside - 2 * SKETCH_ERROR, (self.hi + 1 - self.below) / self.inside + 2 * SKETCH_ERROR]
+        return F.percentile_approx(self.values(), [min(max(x, 0.0), 1.0) for x in shares], round(1 / SKETCH_ERROR))
+
+    @property
+    def open(self) -> bool:
+        return self.inside > BRACKET_VALUES and self.first != self.last and not self.stalled
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact quantiles by linear interpolation at position q(n - 1) of the sorted
     non-null values, for each column and probability.
 
-    Plan: count each distinct value, range-partition the counts by
-    ``(column, value)``, take running counts within each partition and add the
-    row counts of earlier partitions (a small table). The values at the two
-    ranks around each target position are then read with a range join against
-    a broadcast table of targets.
+    A sketch brackets each rank, and the next pass counts what lies below and inside.
+    Every pair of passes leaves a few thousandths of the values inside, until they are
+    few enough to count one by one. All columns share each pass; nothing is sorted,
+    shuffled as a whole or written. Only where a rank falls between two values that
+    nearly all rows hold, brackets do not narrow, and running counts find it.
     """
-    if not columns:
-        return {}
-    spark = df.sparkSession
-    n_parts = partitions or spark.sparkContext.defaultParallelism
-    counts = value_counts(df, columns, "double")
-    ranged = materialize(counts.repartitionByRange(n_parts, "column_name", "value").withColumn("pid", F.spark_partition_id()))
-    within = ranged.withColumn(
-        "cum", F.sum("n").over(Window.partitionBy("pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    part_totals = ranged.groupBy("column_name", "pid").agg(F.sum("n").alias("part_n"))
-    offsets = part_totals.select(
-        "column_name",
-        "pid",
-        F.coalesce(
-            F.sum("part_n").over(Window.partitionBy("column_name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("off"),
-    )
-    totals = {r[0]: r[1] for r in part_totals.groupBy("column_name").agg(F.sum("part_n")).collect()}
-
-    targets = []
-    for c in columns:
-        n = totals.get(c)
-        if not n:
-            continue
-        for i, q in enumerate(probs):
-            pos = q * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            targets.append((c, i, lo, "lo", pos - lo))
-            targets.append((c, i, hi, "hi", pos - lo))
+    if not columns or not probs:
+        return {c: [None] * len(probs) for c in columns}
+    counts = df.agg(*[F.count(f"`{c}`") for c in columns]).first()
+    found: dict[tuple[str, int], _Bracket] = {}
+    for c, n in zip(columns, counts):
+        for i, q in enumerate(probs if n else ()):
+            found[c, i] = _Bracket(c, math.floor(q * (n - 1)), math.ceil(q * (n - 1)), n)
+    while wide := [b for b in found.values() if b.open]:
+        sketches = df.agg(*[b.sketch() for b in wide]).first()
+        for bracket, (first, last) in zip(wide, sketches):
+            bracket.first, bracket.last = first, last
+        value = lambda b: F.col(f"`{b.column}`").cast("double")
+        sizes = df.agg(*[x for b in wide for x in (F.count_if(value(b) < F.lit(b.first)), F.count(b.values()))]).first()
+        for i, bracket in enumerate(wide):
+            bracket.stalled = sizes[2 * i + 1] > bracket.inside / 2
+            bracket.below, bracket.inside = sizes[2 * i], sizes[2 * i + 1]
+
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    if not targets:
-        return out
-    tdf = spark.createDataFrame(targets, "column_name string, qi int, rnk long, side string, frac double")
-    ranks = within.join(F.broadcast(offsets), ["column_name", "pid"]).select(
-        "column_name", "value", (F.col("off") + F.col("cum") - F.col("n")).alias("start"), (F.col("off") + F.col("cum")).alias("end")
-    )
-    hits = ranks.join(
-        F.broadcast(tdf),
-        (ranks.column_name == tdf.column_name) & (tdf.rnk >= ranks.start) & (tdf.rnk < ranks.end),
-    ).select(tdf.column_name, "qi", "side", "frac", "value")
-    found: dict[tuple[str, int], dict[str, float]] = {}
-    for r in hits.collect():
-        found.setdefault((r["column_name"], r["qi"]), {})[r["side"]] = r["value"]
-        found[(r["column_name"], r["qi"])]["frac"] = r["frac"]
-    for (c, i), v in found.items():
-        out[c][i] = v["lo"] + v["frac"] * (v["hi"] - v["lo"])
+    stalled = [k for k, b in found.items() if b.stalled and b.inside > BRACKET_VALUES and b.first != b.last]
+    if stalled:
+        each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("__idx"), F.col(f"`{c}`").cast("double").alias("__v")) for c, p in stalled])
+        long = df.select(F.explode(each).alias("x")).select("x.*").where("__v IS NOT NULL")
+        for c, p, value in grouped_exact_quantiles(long, ["column_name"], probs).collect():
+            out[c][p] = value
+    names = [k for k in found if k not in stalled]
+    inside = F.array(*[F.struct(F.lit(i).alias("i"), found[k].values().alias("value")) for i, k in enumerate(names)])
+    rows = df.select(F.explode(inside).alias("x")).select("x.*").where("value IS NOT NULL").groupBy("i", "value").count() if names else None
+    values: dict[int, list[tuple[float, int]]] = {}
+    for i, value, n in rows.collect() if names else ():
+        values.setdefault(i, []).append((value, n))
+    for i, (c, p) in enumerate(names):
+        bracket, at = found[c, p], found[c, p].below
+        ends = {}
+        for value, n in sorted(values[i], key=lambda v: (v[0] != v[0], v[0])):  # NaN is the largest value
+            for rank in (bracket.lo, bracket.hi):
+                if at <= rank < at + n:
+                    ends[rank] = value
+            at += n
+        position = probs[p] * (counts[columns.index(c)] - 1)
+        low, high = ends[bracket.lo], ends[bracket.hi]
+        out[c][p] = low + (position - bracket.lo) * (high - low)
     return out
 
 
