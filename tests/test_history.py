@@ -45,7 +45,8 @@ def test_windows_end_before_the_day_and_extremes_keep_odd_values(spark):
 
 
 def test_repairs_turn_the_published_history_into_the_full_one(spark, odd, tmp_path):
-    repairs = C.feature_history_repair(spark, odd, output_dir=str(tmp_path))
+    # So early that some customers were not known yet.
+    repairs = C.feature_history_repair(spark, odd, "2022-09-01 00:00:00", output_dir=str(tmp_path))
     full = C.daily_feature_history(spark, odd)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/repaired"), full.toPandas())
     published = spark.read.parquet(f"{tmp_path}/published").select("cust_id", "day", *[F.col(f"f_{w}D_events").alias(f"old{w}") for w in C.EVENT_WINDOWS])
