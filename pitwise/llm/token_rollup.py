@@ -3,18 +3,20 @@
 Totals by source, language and tokenizer version are sums, so a change is a sum
 too: an inserted document adds its count, a deleted one takes it away and a
 revised one does both. Each batch of changes is reduced to one row for each group
-and written to a folder named after the batch. Committing a batch again replaces
-that folder, so a batch that is repeated after a failure counts once.
+and added as one file, which appears whole or not at all. Of a batch that was
+committed several times, such as after a failure, only the last attempt counts, and
+until that is complete the one before it does.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwise.llm import word_arrays as W
@@ -62,7 +64,10 @@ class TokenRollup:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch):
             raise ValueError(f"not a batch name: {batch!r}")
         sums = changes.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        sums.write.mode("overwrite").parquet(f"{self.path}/{batch}")
+        # A row that adds nothing lets an empty batch replace an earlier attempt, too.
+        nothing = changes.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(c) for c in GROUP], F.lit(0).alias("documents"), F.lit(0).alias("tokens"))
+        named = sums.unionByName(nothing).withColumns({"batch": F.lit(batch), "attempt": F.lit(time.time_ns())})
+        named.repartition(1).write.mode("append").parquet(self.path)
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """``source, lang, tokenizer, documents, tokens`` over all batches.
@@ -70,7 +75,8 @@ class TokenRollup:
         A null source or language is a group of its own; a null count adds nothing.
         A group whose documents are all gone is left out.
         """
-        schema = "source string, lang string, tokenizer string, documents long, tokens long"
-        changes = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path)
+        schema = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt long"
+        last = F.max("attempt").over(Window.partitionBy("batch"))
+        changes = spark.read.schema(schema).parquet(self.path).withColumn("last", last).where("attempt = last")
         sums = changes.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"))
         return sums.where("documents <> 0 OR tokens <> 0")

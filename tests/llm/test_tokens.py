@@ -77,3 +77,17 @@ def test_totals_follow_changes_and_repeated_commits(spark):
     for _ in range(2):
         totals.commit("second", token_rollup.revised(seven, eight).unionByName(token_rollup.deleted(counts.where("tokens = 1"))))
     assert {tuple(r) for r in totals.totals(spark).collect()} == {("a", "en", "v1", 1, 5), ("a", "en", "v2", 1, 8), ("b", None, "v1", 1, 0)}
+
+
+def test_a_repeated_batch_replaces_its_earlier_attempts(spark):
+    """Made-up counts; the last attempt holds nothing, and odd groups stay apart."""
+    counts = spark.createDataFrame([(1, "a", None, "v", 5), (2, None, "en", "v", None), (3, "a", None, "v", 7)], "doc_id long, source string, lang string, tokenizer string, tokens long")
+    rollup = token_rollup.TokenRollup(scratch_path(spark, "totals"))
+    found = lambda: sorted((r.source or "", r.lang or "", r.documents, r.tokens) for r in rollup.totals(spark).collect())
+    rollup.commit("one", token_rollup.inserted(counts))
+    assert found() == [("", "en", 1, 0), ("a", "", 2, 12)]
+    rollup.commit("one", token_rollup.inserted(counts.where("doc_id = 1")))
+    rollup.commit("two", token_rollup.inserted(counts.where("doc_id = 2")))
+    assert found() == [("", "en", 1, 0), ("a", "", 1, 5)]
+    rollup.commit("one", token_rollup.inserted(counts.limit(0)))
+    assert found() == [("", "en", 1, 0)]
