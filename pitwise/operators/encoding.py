@@ -84,7 +84,7 @@ class LabelCodes:
 
         names = list(self.tables)
         for i, c in enumerate(names):
-            self.tables[c].write.mode("overwrite").parquet(os.path.join(path, f"codes_{i}"))
+            self.tables[c].write.parquet(os.path.join(path, f"codes_{i}"))
         save_params(spark, {"columns": names, "sizes": self.sizes}, path)
 
     @classmethod

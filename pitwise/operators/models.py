@@ -119,7 +119,7 @@ class Scorer:
         save_params(spark, {"constant": self.constant}, f"{path}/constant")
         if self.model is not None:
             self.matrix.save(spark, f"{path}/features")
-            self.model.write().overwrite().save(f"{path}/model")
+            self.model.write().save(f"{path}/model")
 
 
 def fit_one_vs_rest(data: DataFrame, classifier: GBTClassifier, parallelism: int = 4):

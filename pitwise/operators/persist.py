@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def save_params(spark: SparkSession, params: dict, path: str) -> None:
-    spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").text(os.path.join(path, "params"))
+    spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.text(os.path.join(path, "params"))
 
 
 def load_params(spark: SparkSession, path: str) -> dict:

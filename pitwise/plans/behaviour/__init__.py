@@ -111,5 +111,5 @@ def behaviour_training_samples(spark: SparkSession, data_dir: str, output_dir: s
     pass, partitioned by split (``split=train``, ``split=valid``)."""
     out = training_samples(behaviour_log(spark, data_dir))
     if output_dir:
-        out.write.mode("overwrite").partitionBy("split").parquet(output_dir)
+        out.write.partitionBy("split").parquet(output_dir)
     return out

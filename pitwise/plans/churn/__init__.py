@@ -65,5 +65,5 @@ def churn_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ``output_dir`` it is also written there as parquet."""
     out = prepare_churn(churn(spark, data_dir))
     if output_dir:
-        out.write.mode("overwrite").parquet(output_dir)
+        out.write.parquet(output_dir)
     return out

@@ -43,7 +43,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | No
     df = credit(spark, data_dir)
     kept, dropped = CL.drop_sparse_columns(df, 0.6)
     if output_dir:
-        kept.write.mode("overwrite").parquet(output_dir)
+        kept.write.parquet(output_dir)
     return spark.createDataFrame(dropped, "column_name string, missing_pct double")
 
 
@@ -138,8 +138,8 @@ def credit_feature_selection(spark: SparkSession, data_dir: str, output_dir: str
     model = SE.select_features(df, features_of(df), SELECTION_PARAMS)
     if output_dir:
         for name, rep in model.reports.items():
-            rep.write.mode("overwrite").parquet(os.path.join(output_dir, f"report_{name}"))
-        model.transform(df).write.mode("overwrite").parquet(os.path.join(output_dir, "selected"))
+            rep.write.parquet(os.path.join(output_dir, f"report_{name}"))
+        model.transform(df).write.parquet(os.path.join(output_dir, "selected"))
     return model.flags_table(spark)
 
 

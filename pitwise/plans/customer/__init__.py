@@ -200,7 +200,7 @@ def daily_feature_history(spark: SparkSession, data_dir: str, output_dir: str |
     """A training history of all customers and days; with ``output_dir`` it is written there as parquet."""
     out = feature_history(read_table(spark, data_dir, "cust_events"))
     if output_dir:
-        out.write.mode("overwrite").parquet(output_dir)
+        out.write.parquet(output_dir)
     return out
 
 
@@ -226,10 +226,10 @@ def feature_history_repair(
     features = [c for c in history.columns if c.startswith("f_") and not c.endswith("_late")]
     repairs = touched.select("cust_id", "day", status, *features)
     if output_dir:
-        feature_history(events.where(~late)).write.mode("overwrite").parquet(f"{output_dir}/published")
+        feature_history(events.where(~late)).write.parquet(f"{output_dir}/published")
         published = spark.read.parquet(f"{output_dir}/published")
         unchanged = published.join(repairs, ["cust_id", "day"], "left_anti")
-        unchanged.unionByName(repairs.drop("status")).write.mode("overwrite").parquet(f"{output_dir}/repaired")
+        unchanged.unionByName(repairs.drop("status")).write.parquet(f"{output_dir}/repaired")
     return repairs
 
 

@@ -71,9 +71,9 @@ def dealer_orders_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     written as parquet."""
     good, bad = type_dealer_orders(read_dealer_csv(spark, text_path) if text_path else dealer_orders(spark, data_dir))
     if output_dir:
-        good.write.mode("overwrite").parquet(output_dir)
+        good.write.parquet(output_dir)
     if quarantine_dir:
-        bad.write.mode("overwrite").parquet(quarantine_dir)
+        bad.write.parquet(quarantine_dir)
     return good
 
 

@@ -202,8 +202,8 @@ def recommendation_model(spark: SparkSession, data_dir: str, output_dir: str | N
     model = M.gbt_classifier(max_iter=n_trees, max_depth=5, step_size=0.1, seed=SEED).fit(tr)
     scored = M.score_binary(model, va, ["user_id", "item_id", "label"]).withColumn("label", F.col("label").cast("int"))
     if output_dir:
-        model.write().overwrite().save(os.path.join(output_dir, "model"))
-        MT.confusion_counts(scored, F.col("label"), F.col("prediction"), [0, 1]).write.mode("overwrite").parquet(os.path.join(output_dir, "confusion"))
+        model.write().save(os.path.join(output_dir, "model"))
+        MT.confusion_counts(scored, F.col("label"), F.col("prediction"), [0, 1]).write.parquet(os.path.join(output_dir, "confusion"))
     return scored
 
 
@@ -220,6 +220,6 @@ def credit_model_tuning(
     data = fm.transform(folded, keep=["label", "fold"])
     res = TU.tune_boosted_trees(spark, data, n_trials=n_trials, k=5, seed=SEED, space=space)
     if output_dir:
-        res.model.write().overwrite().save(os.path.join(output_dir, "model"))
-        res.trials.write.mode("overwrite").parquet(os.path.join(output_dir, "trials"))
+        res.model.write().save(os.path.join(output_dir, "model"))
+        res.trials.write.parquet(os.path.join(output_dir, "trials"))
     return res.trials

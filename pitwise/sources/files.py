@@ -26,7 +26,7 @@ def csv_scan(
     return reader.csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, *, mode: str = "overwrite", sep: str = ",", null_token: str | None = None) -> None:
+def write_delimited(df: DataFrame, path: str, *, mode: str = "errorifexists", sep: str = ",", null_token: str | None = None) -> None:
     """Write a table as delimited text with a header, one file per partition.
 
     With ``null_token`` nulls are written as that text, keeping them apart from

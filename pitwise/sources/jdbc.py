@@ -43,7 +43,7 @@ def jdbc_query(
     return reader.load()
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "overwrite", properties: Mapping[str, str] | None = None) -> None:
+def write_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "errorifexists", properties: Mapping[str, str] | None = None) -> None:
     """Write a DataFrame to a database table."""
     w = df.write.format("jdbc").option("url", url).option("dbtable", table).mode(mode)
     for k, v in (properties or {}).items():

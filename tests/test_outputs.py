@@ -20,7 +20,7 @@ from .conftest import rows_of, same_value
 
 
 def fresh() -> str:
-    return tempfile.mkdtemp(prefix="pitwise-out-")
+    return os.path.join(tempfile.mkdtemp(prefix="pitwise-out-"), "new")
 
 
 def same_table(a, b) -> None:
