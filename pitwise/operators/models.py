@@ -10,7 +10,9 @@ same data gives the same assignment whatever the partitioning.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
@@ -122,6 +124,23 @@ class Scorer:
             self.model.write().save(f"{path}/model")
 
 
+def walk_forward(
+    rows: DataFrame, period: str, periods: Sequence[str], features: Sequence[str], ids: Sequence[str], label: str, keep: Sequence[str],
+    parallelism: int = 4, **params,
+) -> tuple[dict[str, Scorer], DataFrame]:
+    """Score each of ``periods`` with a model that learned from the rows of earlier periods only.
+
+    Periods compare as text, and ``rows`` may reach further back than the first of
+    them. Returns the models by period and the columns ``keep`` with ``probability``.
+    Every model reads all earlier rows, so store ``rows`` partitioned by ``period``.
+    """
+    with ThreadPoolExecutor(parallelism) as pool:
+        fit = lambda p: Scorer.fit(rows.where(_q(period) < p), features, ids, label, **params)
+        models = dict(zip(periods, pool.map(fit, periods)))
+    parts = [model.score(rows.where(_q(period) == p), keep) for p, model in models.items()]
+    return models, reduce(DataFrame.unionByName, parts)
+
+
 def fit_one_vs_rest(data: DataFrame, classifier: GBTClassifier, parallelism: int = 4):
     """One boosted binary model per class."""
     return OneVsRest(classifier=classifier, parallelism=parallelism).fit(data)

@@ -187,3 +187,30 @@ def loan_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = TP.Roles("uid", "__t", "uid", "__t")
     out = TP.point_in_time_features(samples, events.select("uid", "__t", "application_amount", "overdue"), feats, roles, closed=False)
     return out.drop("__t")
+
+
+def month_openings(applications: DataFrame) -> DataFrame:
+    """Every application once, with what was known of its borrower when its month began.
+
+    ``month`` is ``yyyy-MM``. The ``f_`` columns are the borrower's window snapshot at
+    midnight of the month's first day: counts and sums are 0 without earlier
+    applications, means and maxima null. A null borrower has no history.
+    """
+    from pitwise.operators import temporal as TP
+    from pitwise.operators.spec import stat_config_features
+
+    once = applications.dropDuplicates(["order_no"]).withColumn("__t", created(applications)).where("__t IS NOT NULL")
+    rows = once.withColumn("__opening", F.date_trunc("month", "__t").cast("timestamp_ntz"))
+    events = once.select("uid", "__t", "application_amount", (F.col("has_overdue") == 1).cast("int").alias("overdue"))
+    feats = stat_config_features(
+        [{"col": "application_amount", "stats": ["count", "sum", "mean", "max"]}, {"col": "overdue", "stats": ["sum"]}], WINDOWS
+    )
+    roles = TP.Roles("uid", "__opening", "uid", "__t")
+    borrowers = TP.point_in_time_features(rows.select("uid", "__opening").distinct(), events, feats, roles, closed=False)
+    # Sums of doubles differ in their last bits with the order of rows; rounding makes reruns agree.
+    value = lambda f: F.coalesce(F.round(f"b.{f}", 4), F.lit(0.0)) if f.endswith(("_sum", "_count")) else F.round(f"b.{f}", 4)
+    same = F.col("r.uid").eqNullSafe(F.col("b.uid")) & (F.col("r.__opening") == F.col("b.__opening"))
+    return rows.alias("r").join(borrowers.alias("b"), same, "left").select(
+        "r.order_no", "r.uid", F.date_format("r.__t", "yyyy-MM").alias("month"), "r.has_overdue", "r.application_amount", "r.week",
+        *[value(f.name).alias(f.name) for f in feats],
+    )

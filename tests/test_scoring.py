@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitwise.operators import snapshots as SN
 from pitwise.operators import stats
 from pitwise.operators.drift import distribution_gaps
 from pitwise.operators.models import Scorer
 from pitwise.plans import behaviour as BH
 from pitwise.plans import credit as CR
+from pitwise.plans import loans as LN
 from pitwise.plans.modelling import scoring as SC
 
 
@@ -97,3 +100,34 @@ def test_monthly_orders_keep_all_money(spark):
     )
     found = [(r.dealer_code, r.month.month, r.orders, float(r.amount), float(r.amount_3M), None if r.next_amount is None else float(r.next_amount)) for r in SC.monthly_orders(orders).orderBy("dealer_code", "month").collect()]
     assert found == [("a", 1, 1, 10.5, 10.5, 0.0), ("a", 2, 0, 0.0, 10.5, 2.0), ("a", 3, 1, 2.0, 12.5, 0.0), ("a", 4, 0, 0.0, 2.0, None), ("b", 4, 1, 7.0, 7.0, None)]
+
+
+def test_openings_equal_the_snapshot_of_each_month(spark, odd):
+    applications = LN.loans(spark, odd)
+    rows = LN.month_openings(applications)
+    assert rows.count() == applications.select("order_no").distinct().count()
+    once = applications.dropDuplicates(["order_no"]).withColumn("__t", LN.created(applications))
+    for month in (3, 11):
+        snapshot = SN.snapshot_window_features(once, "uid", "__t", dt.datetime(2020, month, 1), LN.WINDOWS, LN.loan_window_stats())
+        expected = {r.uid: r for r in snapshot.collect()}
+        for r in rows.where(f"month = '2020-{month:02d}'").collect():
+            own = expected.get(r.uid)
+            for w in LN.WINDOWS:
+                pairs = [("orders", "application_amount_count"), ("amount_sum", "application_amount_sum"), ("amount_mean", "application_amount_mean"), ("amount_max", "application_amount_max"), ("overdue", "overdue_sum")]
+                for theirs, ours in pairs:
+                    want = own[f"f_{w}D_{theirs}"] if own else None
+                    want = 0 if want is None and ours.endswith(("_sum", "_count")) else want
+                    assert r[f"f_{w}D_{ours}"] == (None if want is None else pytest.approx(want, abs=1e-3))
+
+
+def test_later_labels_do_not_reach_earlier_scores(spark, odd, tmp_path):
+    """The same applications with all labels from June on turned around (made up for the test)."""
+    turned = F.when(F.col("create_time") >= "2020-06", 1 - F.col("has_overdue")).otherwise(F.col("has_overdue"))
+    LN.loans(spark, odd).withColumn("has_overdue", turned).write.parquet(f"{tmp_path}/turned/loan_orders.parquet")
+    out = f"{tmp_path}/out"
+    score = lambda folder, **more: SC.overdue_walk_forward(spark, folder, n_trees=2, **more).toPandas().set_index("order_no").sort_index()
+    first, second = score(odd, output_dir=out), score(f"{tmp_path}/turned")
+    assert first.index.is_unique and first["probability"].between(0, 1).all() and first["month"].nunique() == 12
+    same = first["probability"] == second["probability"]
+    assert same[first["month"] <= "2020-06"].all() and not same[first["month"] > "2020-06"].all()
+    assert spark.read.parquet(f"{out}/evaluation").count() == 12
