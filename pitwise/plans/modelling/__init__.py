@@ -21,6 +21,7 @@ from pitwise.operators import selection as SE
 from pitwise.operators import tuning as TU
 from pitwise.operators.samples import numeric_columns
 from pitwise.plans import behaviour as BH
+from pitwise.session import kept_dir
 from pitwise.sources.tables import read_table
 
 ID, LABEL = "app_id", "TARGET"
@@ -123,8 +124,9 @@ IMPORTANCE = IM.ImportanceConfig(n_fits=10, max_trees=2000, patience=100, step_s
 
 
 def _importance(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """All kinds come from the same ten fits: the first job to need them keeps them for the others."""
     df = credit(spark, data_dir)
-    return IM.repeated_importance(spark, df, ID, LABEL, credit_features(df), kind, IMPORTANCE)
+    return IM.repeated_importance(spark, df, ID, LABEL, credit_features(df), kind, IMPORTANCE, kept_dir(spark, "importance-fits"))
 
 
 def importance_split(spark: SparkSession, data_dir: str) -> DataFrame:

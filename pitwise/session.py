@@ -53,6 +53,26 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder")
 
 
+_kept: dict[tuple[str, str], str] = {}
+
+
+def kept_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later jobs find again under the same name.
+
+    It lasts as long as the shared ``spark.checkpoint.dir``, or as the application
+    where a local session has none.
+    """
+    import os
+
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return os.path.join(base, name)
+    key = (spark.sparkContext.applicationId, name)
+    if key not in _kept:
+        _kept[key] = scratch_dir(spark, name)
+    return _kept[key]
+
+
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and read it back.
 

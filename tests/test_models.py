@@ -148,6 +148,28 @@ def test_importance_laws(spark, sf01):
     assert imp["EXT_SOURCE_3"] > imp["NOISE_1"]
 
 
+def test_importance_kinds_share_their_fits(spark, sf001, tmp_path, monkeypatch):
+    fits = []
+    fit = M.fit_with_patience
+    monkeypatch.setattr(M, "fit_with_patience", lambda *a, **k: fits.append(1) or fit(*a, **k))
+    df = CR.credit(spark, sf001)
+    features = ["EXT_SOURCE_3", "NOISE_1", "FLAG_MOBIL"]
+    config = IM.ImportanceConfig(n_fits=2, max_trees=4, patience=2, first_chunk=4, max_depth=2)
+
+    def importance(rows, kinds, store):
+        out = IM.repeated_importances(spark, rows, "app_id", "TARGET", features, kinds, config, f"{tmp_path}/{store}")
+        return {r.feature: r[1:] for r in out.collect()}
+
+    together = importance(df, ["split", "gain", "shap"], "a")
+    assert len(fits) == 2
+    apart = [importance(df.repartition(5), [kind], "a") for kind in ("split", "gain", "shap")]
+    assert len(fits) == 2
+    for f in features:
+        assert [own[f][0] for own in apart] == pytest.approx(together[f])
+    importance(df.where("app_id % 7 > 0"), ["split"], "a")
+    assert len(fits) == 4
+
+
 def test_select_by_importance_shares(spark):
     imp = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 2.0), ("d", 0.0)], "feature string, importance double")
     from pitwise.operators.selection import cumulative_importance
