@@ -65,6 +65,31 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     assert len(found) == 58 * 9
 
 
+def test_search_leaves_out_blocks_of_short_vectors(spark, monkeypatch):
+    """Lengths fall from 500 to 1; the columns that clash with the search's own are made up for the test."""
+    monkeypatch.setattr(top_inner_products, "CANDIDATE_BLOCK", 50)
+    monkeypatch.setattr(top_inner_products, "QUERY_BLOCK", 10)
+    compared = []
+    search = top_inner_products._search
+    monkeypatch.setattr(top_inner_products, "_search", lambda q, c, *rest: compared.append(c.count()) or search(q, c, *rest))
+    rng = np.random.default_rng(8)
+    vectors = np.floor(rng.normal(size=(600, 5)) * 500 * np.exp(-np.arange(600) / 100)[:, None])
+    df = spark.createDataFrame([(i, [float(x) for x in v], -1, -1) for i, v in enumerate(vectors)], "id long, v array<double>, cb int, length int")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_inner_products.top_inner_products(df.where("id % 20 = 0"), df, 4).collect()}
+    for q in range(0, 600, 20):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(600), -scores)) if i != q][:4]
+        assert [found[q, k + 1] for k in range(4)] == [(i, scores[i]) for i in best]
+    assert sum(compared) < 600 * 3 / 2
+
+
+def test_search_of_nothing_and_among_few(spark):
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0]), (None, [1.0]), (4, None), (5, [])], "id long, v array<double>")
+    search = lambda q, c: sorted(tuple(r) for r in top_inner_products.top_inner_products(q, c, 3).collect())
+    assert search(df.limit(0), df) == [] and search(df, df.limit(0)) == []
+    assert search(df.where("id = 1"), df) == [(1, 1, 2, 3), (1, 2, 5, 0)]
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(4)
     x = rng.uniform(-1, 1, (6000, 4))
