@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwise.operators.metrics import binary_auc, exclusive_running_sum
 from pitwise.operators.stats import grouped_exact_quantiles
-from pitwise.operators.timeline import rank_within_groups
+from pitwise.operators.timeline import rank_within_groups, sort_with_position
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,19 @@ def test_rank_within_groups_matches_row_number(skewed):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("ranges", [1, 2, 23])
+def test_positions_follow_the_order(spark, skewed, ranges):
+    """Each position once, in order, for ties, nulls and repeated rows; names and kinds of columns are made up."""
+    rows = skewed.union(skewed.where("id % 3 = 0")).selectExpr("g", "id", "v", "timestamp_ntz '2020-10-25 00:30:00' + make_interval(0, 0, 0, 0, 0, CAST(v AS int)) AS `a time`")
+    for order in (["g", "v"], ["`a time`", "g"]):
+        out = sorted(sort_with_position(rows, [F.asc_nulls_last(c) for c in order], partitions=ranges).collect(), key=lambda r: r.pos)
+        assert [r.pos for r in out] == list(range(1, rows.count() + 1))
+        keys = [tuple((r[c.strip('`')] is None, r[c.strip('`')]) for c in order) for r in out]
+        assert all(a == b or next(x < y for x, y in zip(a, b) if x != y) for a, b in zip(keys, keys[1:]))
+        assert sorted(map(repr, (r[:4] for r in out))) == sorted(map(repr, map(tuple, rows.collect())))
+    assert sort_with_position(rows.limit(0), [F.asc("g")], partitions=ranges).count() == 0
+
+
 def test_exclusive_running_sum_matches_window(skewed):
     counts = skewed.where(F.col("v").isNotNull()).groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
     got = exclusive_running_sum(counts, ["g"], "v", "n", partitions=7, name="before").select("g", "v", "before")
