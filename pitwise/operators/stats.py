@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -75,7 +75,7 @@ class _Bracket:
 
     @property
     def open(self) -> bool:
-        return self.inside > BRACKET_VALUES and self.first != self.last and not self.stalled
+        return self.inside > BRACKET_VALUES and (self.first is None or self.first != self.last) and not self.stalled
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
@@ -85,8 +85,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     A sketch brackets each rank, and the next pass counts what lies below and inside.
     Every pair of passes leaves a few thousandths of the values inside, until they are
     few enough to count one by one. All columns share each pass; nothing is sorted,
-    shuffled as a whole or written. Only where a rank falls between two values that
-    nearly all rows hold, brackets do not narrow, and running counts find it.
+    shuffled as a whole or written, and the driver gets at most two values of each
+    bracket. Only where a rank falls between two values that nearly all rows hold,
+    brackets do not narrow, and running counts find it.
     """
     if not columns or not probs:
         return {c: [None] * len(probs) for c in columns}
@@ -114,20 +115,18 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             out[c][p] = value
     names = [k for k in found if k not in stalled]
     inside = F.array(*[F.struct(F.lit(i).alias("i"), found[k].values().alias("value")) for i, k in enumerate(names)])
-    rows = df.select(F.explode(inside).alias("x")).select("x.*").where("value IS NOT NULL").groupBy("i", "value").count() if names else None
-    values: dict[int, list[tuple[float, int]]] = {}
-    for i, value, n in rows.collect() if names else ():
-        values.setdefault(i, []).append((value, n))
+    ends: dict[int, list[tuple[float, int, int]]] = {}
+    if names:
+        counted = df.select(F.explode(inside).alias("x")).select("x.*").where("value IS NOT NULL").groupBy("i", "value").count()
+        upto = F.sum("count").over(Window.partitionBy("i").orderBy("value")) + F.element_at(F.array(*[F.lit(found[k].below) for k in names]), F.col("i") + 1)
+        ranks = F.element_at(F.array(*[F.array(F.lit(found[k].lo), F.lit(found[k].hi)) for k in names]), F.col("i") + 1)
+        held = counted.withColumn("upto", upto).withColumn("ranks", ranks)
+        for i, value, n, upto, _ in held.where(F.exists("ranks", lambda r: (r >= F.col("upto") - F.col("count")) & (r < F.col("upto")))).collect():
+            ends.setdefault(i, []).append((value, upto - n, upto))
     for i, (c, p) in enumerate(names):
-        bracket, at = found[c, p], found[c, p].below
-        ends = {}
-        for value, n in sorted(values[i], key=lambda v: (v[0] != v[0], v[0])):  # NaN is the largest value
-            for rank in (bracket.lo, bracket.hi):
-                if at <= rank < at + n:
-                    ends[rank] = value
-            at += n
+        bracket = found[c, p]
         position = probs[p] * (counts[columns.index(c)] - 1)
-        low, high = ends[bracket.lo], ends[bracket.hi]
+        low, high = (next(v for v, first, end in ends[i] if first <= rank < end) for rank in (bracket.lo, bracket.hi))
         out[c][p] = low + (position - bracket.lo) * (high - low)
     return out
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitwise.operators import stats
 from pitwise.operators.metrics import binary_auc, exclusive_running_sum
 from pitwise.operators.stats import grouped_exact_quantiles
 from pitwise.operators.timeline import rank_within_groups, sort_with_position
@@ -85,3 +86,29 @@ def test_weighted_auc_equals_expanded_rows(spark, skewed):
     weighted = binary_auc(counted, F.col("v"), F.col("pos"), weight=F.col("n")).first()
     assert math.isclose(plain["auc"], weighted["auc"], abs_tol=1e-12)
     assert plain["n_rows"] == weighted["n_rows"]
+
+
+def test_column_quantiles_send_few_values_to_the_driver(spark, monkeypatch):
+    """Made-up columns: distinct values, few values, mostly one value, with nulls and NaN. Above the bound, brackets must narrow."""
+    monkeypatch.setattr(stats, "BRACKET_VALUES", 500)
+    rows = spark.range(40_000, numPartitions=5).selectExpr(
+        "pmod(id * 7919, 40009) / 7D AS many", "CAST(id % 3 AS int) AS few", "IF(id % 50 = 0, id, 0) AS mostly_zero",
+        "IF(id % 4 = 0, NULL, IF(id % 5 = 0, double('NaN'), id * 0.5D)) AS gaps", "CAST(NULL AS double) AS none",
+    )
+    most = 0
+    collect = type(rows).collect
+
+    def counted(df):
+        nonlocal most
+        found = collect(df)
+        most = max(most, len(found))
+        return found
+
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    want = rows.agg(*[F.percentile(c, probs).alias(c) for c in rows.columns]).first()
+    monkeypatch.setattr(type(rows), "collect", counted)
+    got = stats.exact_quantiles(rows, rows.columns, probs)
+    assert most <= 2 * len(probs) * len(rows.columns)
+    assert got["none"] == [None] * len(probs)
+    for c in rows.columns[:-1]:
+        assert all(math.isclose(a, b, abs_tol=1e-9) or (a != a and b != b) for a, b in zip(got[c], want[c])), c
