@@ -35,3 +35,8 @@ def _same(a, b) -> None:
 def test_mask_of_many_amounts(amounts):
     rows, inlier = amounts
     _same(CL.iqr_fences(rows, ["amount"]).mask(rows, ["id"]), rows.select("id", inlier.alias("amount_inlier")))
+
+
+def test_deletion_of_outliers_among_many_amounts(amounts):
+    rows, inlier = amounts
+    _same(CL.iqr_fences(rows, ["amount"]).delete(rows), rows.where(inlier))
