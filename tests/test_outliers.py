@@ -40,3 +40,10 @@ def test_mask_of_many_amounts(amounts):
 def test_deletion_of_outliers_among_many_amounts(amounts):
     rows, inlier = amounts
     _same(CL.iqr_fences(rows, ["amount"]).delete(rows), rows.where(inlier))
+
+
+def test_replacement_of_outliers_among_many_amounts(amounts):
+    rows, inlier = amounts
+    mean = rows.where(inlier).agg(F.avg("amount")).first()[0]
+    rounded = lambda df: df.select("id", F.round("amount", 6))
+    _same(rounded(CL.iqr_fences(rows, ["amount"]).replace(rows)), rounded(rows.select("id", F.when(inlier, F.col("amount")).otherwise(mean).alias("amount"))))
