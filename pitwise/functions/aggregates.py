@@ -40,7 +40,7 @@ class Reducer:
     largest values per group in bounded memory apply ``finish`` to that
     array (largest first) instead of calling ``build``. ``additive`` names
     reducers that can be merged from partial results: ``rows`` (row count), ``values``
-    (non-null count), ``sum``, ``mean`` (sum over non-null count), ``min`` and ``max``.
+    (non-null count), ``sum``, ``mean`` (sum over non-null count), ``min``, ``max`` and ``top`` (the k largest values).
     """
 
     build: Builder
@@ -105,14 +105,14 @@ def top_k_reducer(stat: str, k: int) -> Reducer:
         raise ValueError(f"top-k statistic {stat!r} needs a positive k")
     k = int(k)
     if stat == "sum":
-        return Reducer(_top_sum(k), 0.0, k, _array_sum)
+        return Reducer(_top_sum(k), 0.0, k, _array_sum, additive="top")
     if stat == "mean":
-        return Reducer(_top_mean(k), None, k, lambda a: F.try_divide(_array_sum(a), F.size(a).cast("double")))
+        return Reducer(_top_mean(k), None, k, lambda a: F.try_divide(_array_sum(a), F.size(a).cast("double")), additive="top")
     if stat == "max":
         # The largest of the k largest is the maximum itself.
-        return Reducer(lambda v, m: F.max(_masked(v, m)))
+        return Reducer(lambda v, m: F.max(_masked(v, m)), additive="max")
     if stat == "min":
-        return Reducer(_top_min(k), None, k, F.array_min)
+        return Reducer(_top_min(k), None, k, F.array_min, additive="top")
     raise ValueError(f"unknown top-k statistic {stat!r}; expected one of {TOPK_STATS}")
 
 

@@ -203,8 +203,8 @@ def point_in_time_features(
     otherwise that join is shuffled on the anchor.
 
     ``plan`` is ``"join"`` (the range join above), ``"sweep"`` (merged spans of
-    events, for counts, sums, means, minima and maxima without product matching or
-    arrival times) or ``"auto"``: the sweep when every feature allows it and some key
+    events, for counts, sums, means, extremes and top-k statistics without product matching
+    or arrival times) or ``"auto"``: the sweep when every feature allows it and some key
     has more than ``sweep_min_anchors`` anchors, since the join's work grows with
     events x anchors per key and the sweep's with events + anchors. Both plans give
     the same values and types; sums of doubles may differ in the last digits, as they
@@ -276,7 +276,7 @@ def point_in_time_features(
     sweepable = not carry_product and all(f.reducer.additive and f.arrival is None for f in features)
     alike = sweepable and all(_same_in_any_order(f, ev.schema) for f in features)
     if plan == "sweep" and not sweepable:
-        raise ValueError("the sweep plan takes only count, size, sum, mean, min and max features without product matching or arrival times")
+        raise ValueError("the sweep plan takes only count, size, sum, mean, min, max and top-k features without product matching or arrival times")
     # No key has more anchors than there are distinct sample times (or anchors);
     # only when that bound, with room for the estimate's error, is above the
     # threshold is the busiest key measured.
@@ -346,12 +346,19 @@ SPAN_FACTOR = 8
 _MERGE = {"rows": F.sum, "values": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
 
+def _merge(kind: str, k: int | None, partial: Column) -> Column:
+    """Partial results of one kind as one; those of ``top`` are arrays of the k largest values, largest first."""
+    if kind == "top":
+        return F.slice(F.sort_array(F.flatten(F.collect_list(partial)), asc=False), 1, k)
+    return _MERGE[kind](partial)
+
+
 def _span_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], closed: bool) -> DataFrame:
     """Features per anchor from merged partial results, never pairing events with anchors.
 
     Events (already pruned to the scope's floor) are reduced to one row per (key, time)
     with one partial result per component: masked row count, non-null count, sum,
-    minimum or maximum. The times of a key are numbered, and partial results are
+    minimum, maximum or largest values. The times of a key are numbered, and partial results are
     merged over spans of 8, 64, 512 ... of them. On the same timeline each anchor finds
     the numbers its windows begin and end with. A window is then a few spans, whose
     partial results are merged once more. Nothing is subtracted, so sums lose nothing to
@@ -366,17 +373,18 @@ def _span_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], c
     comps: dict[tuple, str] = {}
 
     def comp(kind: str, f: Feature) -> str:
-        return comps.setdefault((kind, f.column, f.condition), f"__pit_c{len(comps)}")
+        return comps.setdefault((kind, f.reducer.top_k, f.column, f.condition), f"__pit_c{len(comps)}")
 
     parts = {"mean": ["sum", "values"]}
     wanted = [(f, [comp(k, f) for k in parts.get(f.reducer.additive, [f.reducer.additive])]) for f in features]
 
-    def component(kind: str, column: str | None, condition) -> Column:
+    def component(kind: str, k: int | None, column: str | None, condition) -> Column:
         mask = F.lit(True) if condition is None else F.col(_sql_ref(condition[0])) == F.lit(condition[1])
         value = F.col(_sql_ref(column)) if column else F.lit(1)
         if kind in ("rows", "values"):
             return F.count_if(mask if kind == "rows" else mask & value.isNotNull())
-        return _MERGE[kind](F.when(mask, value))
+        masked = F.when(mask, value)
+        return _merge(kind, k, F.when(masked.isNotNull(), F.array(masked)) if kind == "top" else masked)
 
     per_time = ev.groupBy(F.col(E_KEY).alias("__k"), F.col(E_TIME).alias("__t")).agg(*[component(*key).alias(name) for key, name in comps.items()])
     names = list(comps.values())
@@ -400,7 +408,7 @@ def _span_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], c
 
     span = lambda size, number: F.struct(F.lit(size).cast("bigint").alias("size"), F.floor(number / size).cast("bigint").alias("number"))
     held = timed.select("__k", F.explode(F.array(*[span(s, F.col("__number")) for s in sizes])).alias("__span"), *names)
-    spans = held.groupBy("__k", "__span").agg(*[_MERGE[key[0]](name).alias(name) for key, name in comps.items()])
+    spans = held.groupBy("__k", "__span").agg(*[_merge(*key[:2], F.col(name)).alias(name) for key, name in comps.items()])
 
     ends = numbered.where(F.col("__b").isNotNull()).groupBy("__k", "__at").agg(
         *[F.max(F.when(F.col("__b") == b, F.col("__number"))).alias(f"__n{b}") for b in range(len(windows) + 1)]
@@ -435,7 +443,8 @@ def _span_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], c
         if kind == "mean":
             value = F.try_divide(F.sum(F.when(inside, F.col(used[0]))).cast("double"), F.sum(F.when(inside, F.col(used[1]))))
         else:
-            value = _MERGE[kind](F.when(inside, F.col(used[0])))
+            value = _merge(kind, f.reducer.top_k, F.when(inside, F.col(used[0])))
+            value = f.reducer.finish(value) if kind == "top" else value
         out.append(value.cast(plain[f.name]).alias(f.name))
     return pieces.join(spans, ["__k", "__span"]).groupBy(F.col("__k").alias(A_KEY), F.col("__at").alias(A_TIME)).agg(*out)
 

@@ -127,3 +127,20 @@ def test_one_busy_key_equals_a_loop(spark, closed):
             x = v[inside]
             expected = (len(x), x.sum(), x.mean(), x.min(), x.max()) if len(x) else (0, 0, None, None, None)
             assert all(same_value(_norm(r[f"{stat}_{w}"]), e) for stat, e in zip(("count", "sum", "mean", "min", "max"), expected)), (end, w)
+
+
+@pytest.mark.parametrize("stat", ["mean"])
+def test_top_values_of_a_busy_key_come_from_merged_spans(spark, capsys, stat):
+    """Made-up events with nulls, NaN and repeated times; one key has 200 sample times, others one."""
+    events = spark.range(3000).selectExpr(
+        "IF(id % 10 < 7, 0, id % 10) AS k", "TIMESTAMP_NTZ'2020-01-01 00:00:00' + make_dt_interval(0, CAST(id * 5 % 1500 AS int)) AS t",
+        "IF(id % 6 = 0, NULL, IF(id = 1501, double('NaN'), CAST(id * 37 % 1009 AS double))) AS v",
+    )
+    samples = spark.range(205).selectExpr("IF(id < 200, 0, id - 195) AS k", "TIMESTAMP_NTZ'2019-12-31 00:00:00' + make_dt_interval(0, CAST(id * 9 AS int)) AS t")
+    feats = [TP.Feature(f"top_{w}", "v", top_k_reducer(stat, 3), window_days=w) for w in (1, 30)]
+    feats.append(TP.Feature("two", "v", top_k_reducer(stat, 2), window_days=1))
+    roles = TP.Roles("k", "t", "k", "t")
+    found = TP.point_in_time_features(samples, events, feats, roles)
+    found.explain()
+    assert "__pit_c0" in capsys.readouterr().out
+    _same(found, TP.point_in_time_features(samples, events, feats, roles, plan="join"))
