@@ -129,7 +129,7 @@ def test_one_busy_key_equals_a_loop(spark, closed):
             assert all(same_value(_norm(r[f"{stat}_{w}"]), e) for stat, e in zip(("count", "sum", "mean", "min", "max"), expected)), (end, w)
 
 
-@pytest.mark.parametrize("stat", ["mean", "min"])
+@pytest.mark.parametrize("stat", ["mean", "min", "sum"])
 def test_top_values_of_a_busy_key_come_from_merged_spans(spark, capsys, stat):
     """Made-up events with nulls, NaN and repeated times; one key has 200 sample times, others one."""
     events = spark.range(3000).selectExpr(
