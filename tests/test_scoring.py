@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitwise.operators import models
 from pitwise.operators import snapshots as SN
 from pitwise.operators import stats
 from pitwise.operators.drift import distribution_gaps
@@ -131,3 +132,19 @@ def test_later_labels_do_not_reach_earlier_scores(spark, odd, tmp_path):
     same = first["probability"] == second["probability"]
     assert same[first["month"] <= "2020-06"].all() and not same[first["month"] > "2020-06"].all()
     assert spark.read.parquet(f"{out}/evaluation").count() == 12
+
+
+def test_few_training_rows_take_one_task(spark, monkeypatch):
+    """Every tree waits for a task per partition, however few rows there are."""
+    seen = []
+
+    class Learner:
+        def fit(self, data):
+            seen.append(data.rdd.getNumPartitions())
+
+    monkeypatch.setattr(models, "gbt_classifier", lambda **settings: Learner())
+    rows = spark.range(40).selectExpr("id", "id % 2 AS label", "CAST(id AS double) AS x")
+    Scorer.fit(rows, ["x"], ["id"])
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 15)
+    Scorer.fit(rows, ["x"], ["id"])
+    assert seen == [1, 3]
