@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwise.operators import models
+from pitwise.operators import importance, models
 from pitwise.operators import snapshots as SN
 from pitwise.operators import stats
 from pitwise.operators.drift import distribution_gaps
@@ -148,3 +148,17 @@ def test_few_training_rows_take_one_task(spark, monkeypatch):
     monkeypatch.setattr(models, "ROWS_PER_TASK", 15)
     Scorer.fit(rows, ["x"], ["id"])
     assert seen == [1, 3]
+
+
+def test_importance_fits_of_few_rows_take_one_task(spark, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(train, valid, **settings):
+        raise Fitted(train.rdd.getNumPartitions(), valid.rdd.getNumPartitions())
+
+    monkeypatch.setattr(models, "fit_with_patience", fit)
+    rows = spark.range(40).selectExpr("id", "id % 2 AS label", "CAST(id AS double) AS x").repartition(6)
+    with pytest.raises(Fitted) as places:
+        importance.repeated_importance(spark, rows, "id", "label", ["x"], "split", importance.ImportanceConfig(n_fits=1))
+    assert places.value.args == (1, 1)
