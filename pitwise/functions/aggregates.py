@@ -40,7 +40,8 @@ class Reducer:
     largest values per group in bounded memory apply ``finish`` to that
     array (largest first) instead of calling ``build``. ``additive`` names
     reducers that can be merged from partial results: ``rows`` (row count), ``values``
-    (non-null count), ``sum``, ``mean`` (sum over non-null count), ``min``, ``max`` and ``top`` (the k largest values).
+    (non-null count), ``sum``, ``mean`` (sum over non-null count), ``min``, ``max``, ``std``, ``var`` and ``top`` (the k largest values).
+    ``distinct`` marks the count of distinct values.
     """
 
     build: Builder
@@ -49,6 +50,7 @@ class Reducer:
     finish: Callable[[Column], Column] | None = None
     quantile: float | None = None
     additive: str | None = None
+    distinct: bool = False
 
 
 def _masked(value: Column, mask: Column) -> Column:
@@ -124,9 +126,9 @@ NAMED_REDUCERS: dict[str, Reducer] = {
     "max": Reducer(lambda v, m: F.max(_masked(v, m)), additive="max"),
     "min": Reducer(lambda v, m: F.min(_masked(v, m)), additive="min"),
     "median": Reducer(lambda v, m: F.percentile(_masked(v, m), F.lit(0.5)), quantile=0.5),
-    "std": Reducer(lambda v, m: F.stddev_samp(_masked(v, m))),
-    "var": Reducer(lambda v, m: F.var_samp(_masked(v, m))),
-    "nunique": Reducer(lambda v, m: F.count_distinct(_masked(v, m)), 0),
+    "std": Reducer(lambda v, m: F.stddev_samp(_masked(v, m)), additive="std"),
+    "var": Reducer(lambda v, m: F.var_samp(_masked(v, m)), additive="var"),
+    "nunique": Reducer(lambda v, m: F.count_distinct(_masked(v, m)), 0, distinct=True),
 }
 
 

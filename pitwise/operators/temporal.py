@@ -19,6 +19,10 @@ conditional aggregate:
    row each and samples without matching events get each statistic's empty
    value (0 for counts and sums, null otherwise).
 
+Keys with very many anchors leave this join: each of their events would pair with
+every anchor that sees it. Their features are put together from partial results
+(``operators.spans``), whose work grows with events + anchors.
+
 The scopes of the three classic extractors are presets of ``Scope``:
 closed windows ``[t - w, t]``, half-open windows ``[t - w, t)``, cumulative
 ``[floor, t]`` and entity lifetime (every event, future included).
@@ -35,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwise.functions.aggregates import Reducer
+from pitwise.session import materialize
 
 MICROS_PER_DAY = 86_400_000_000
 SECONDS_PER_DAY = 86_400
@@ -49,8 +54,8 @@ DEFAULT_BROADCAST_MAX_ANCHORS = 2_000_000
 # joined back to the samples): anchor count x row width from the schema.
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # Keys with more anchors than this make the pairwise range join costly (each
-# event pairs with every anchor that sees it); features that can be merged from
-# partial results are then put together from spans of events instead.
+# event pairs with every anchor that sees it); their features are then put
+# together from partial results instead.
 DEFAULT_SWEEP_MIN_ANCHORS = 64
 # Bytes per broadcast row beyond its columns (row header and hash-table slot).
 ROW_OVERHEAD_BYTES = 16
@@ -203,13 +208,15 @@ def point_in_time_features(
     otherwise that join is shuffled on the anchor.
 
     ``plan`` is ``"join"`` (the range join above), ``"sweep"`` (merged spans of
-    events, for counts, sums, means, extremes and top-k statistics without product matching
-    or arrival times) or ``"auto"``: the sweep when every feature allows it and some key
-    has more than ``sweep_min_anchors`` anchors, since the join's work grows with
-    events x anchors per key and the sweep's with events + anchors. Both plans give
-    the same values and types; sums of doubles may differ in the last digits, as they
-    do between two runs of one plan.
+    events, for counts, sums, means, extremes, deviations and top-k statistics without product
+    matching or arrival times) or ``"auto"``: the join, but for keys with more than
+    ``sweep_min_anchors`` anchors partial results (``operators.spans``) if every feature
+    allows it, since the join's work grows with events x anchors per key and theirs with
+    events + anchors. Both ways give the same values and types; sums of doubles may
+    differ in the last digits, as they do between two runs of one plan.
     """
+    from pitwise.operators import spans
+
     if not features:
         raise ValueError("no features requested")
     _validate(samples, events, features, roles)
@@ -273,22 +280,26 @@ def point_in_time_features(
 
     if plan not in ("auto", "join", "sweep"):
         raise ValueError(f"unknown plan {plan!r}; expected auto, join or sweep")
-    sweepable = not carry_product and all(f.reducer.additive and f.arrival is None for f in features)
-    alike = sweepable and all(_same_in_any_order(f, ev.schema) for f in features)
-    if plan == "sweep" and not sweepable:
-        raise ValueError("the sweep plan takes only count, size, sum, mean, min, max and top-k features without product matching or arrival times")
+    if plan == "sweep" and (carry_product or not all(f.reducer.additive and f.arrival is None for f in features)):
+        raise ValueError("the sweep plan takes only count, size, sum, mean, min, max, std, var and top-k features without product matching or arrival times")
+    back = (s_key == F.col(A_KEY)) & (s_time == F.col(A_TIME))
+    if plan == "sweep":
+        per_anchor = spans.span_features(ev, anchors, features, closed)
+        right = F.broadcast(per_anchor) if broadcast_back else per_anchor
+        return _finish(samples.join(right, back, "left"), sample_cols, features)
     # No key has more anchors than there are distinct sample times (or anchors);
     # only when that bound, with room for the estimate's error, is above the
-    # threshold is the busiest key measured.
+    # threshold are busy keys looked for.
+    from_busy = None
     anchor_bound = 1.1 * min(n_anchors, stats["times"] or 0)
-    use_sweep = plan == "sweep" or (
-        plan == "auto" and alike and anchor_bound > sweep_min_anchors and _most_anchors_per_key(anchors) > sweep_min_anchors
-    )
-    if use_sweep:
-        per_anchor = _span_features(ev, anchors, features, closed)
-        back = (s_key == F.col(A_KEY)) & (s_time == F.col(A_TIME))
-        right = F.broadcast(per_anchor) if broadcast_back else per_anchor
-        return _finish(samples.join(right, back, "left"), sample_cols, features)
+    if plan == "auto" and anchor_bound > sweep_min_anchors and all(spans.mergeable(f) and _same_in_any_order(f, ev.schema) for f in features):
+        busy = materialize(anchors.groupBy(A_KEY).count().where(F.col("count") > sweep_min_anchors).select(F.col(A_KEY).alias("__pit_busy")))
+        n_busy = busy.count()
+        if n_busy:
+            small = n_busy * anchor_bytes <= broadcast_max_bytes
+            among = lambda rows, key, how: rows.join(F.broadcast(busy) if small else busy, F.col(key) == F.col("__pit_busy"), how)
+            from_busy = spans.busy_features(among(ev, E_KEY, "left_semi"), among(anchors, A_KEY, "left_semi"), features, closed, (min_t, max_t))
+            ev, anchors = among(ev, E_KEY, "left_anti"), among(anchors, A_KEY, "left_anti")
 
     if broadcast:
         pairs = ev.join(F.broadcast(anchors), cond, "inner")
@@ -322,7 +333,9 @@ def point_in_time_features(
     group_cols = [A_KEY, A_TIME] + ([A_PROD] if carry_product else [])
     per_anchor = _aggregate_groups(pairs, group_cols, features, mask_of, value_of, _largest_group(ev, E_KEY, features) <= max_group_values)
 
-    back = (s_key == F.col(A_KEY)) & (s_time == F.col(A_TIME))
+    if from_busy is not None:
+        per_anchor = per_anchor.select(from_busy.columns).unionByName(from_busy)
+
     if by_product:
         back = back & (s_prod == F.col(A_PROD))
     elif carry_product:
@@ -336,119 +349,6 @@ def _same_in_any_order(f: Feature, events: T.StructType) -> bool:
     return f.reducer.additive != "mean" or not isinstance(events[f.column].dataType, T.DecimalType)
 
 
-def _most_anchors_per_key(anchors: DataFrame) -> int:
-    """Distinct anchor times of the key with the most (one small aggregate)."""
-    return anchors.groupBy(A_KEY).count().agg(F.max("count")).first()[0] or 0
-
-
-# Partial results that are merged into one of the next level.
-SPAN_FACTOR = 8
-_MERGE = {"rows": F.sum, "values": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
-
-
-def _merge(kind: str, k: int | None, partial: Column) -> Column:
-    """Partial results of one kind as one; those of ``top`` are arrays of the k largest values, largest first."""
-    if kind == "top":
-        return F.slice(F.sort_array(F.flatten(F.collect_list(partial)), asc=False), 1, k)
-    return _MERGE[kind](partial)
-
-
-def _span_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], closed: bool) -> DataFrame:
-    """Features per anchor from merged partial results, never pairing events with anchors.
-
-    Events (already pruned to the scope's floor) are reduced to one row per (key, time)
-    with one partial result per component: masked row count, non-null count, sum,
-    minimum, maximum or largest values. The times of a key are numbered, and partial results are
-    merged over spans of 8, 64, 512 ... of them. On the same timeline each anchor finds
-    the numbers its windows begin and end with. A window is then a few spans, whose
-    partial results are merged once more. Nothing is subtracted, so sums lose nothing to
-    cancellation and extremes work alike. Work grows with events + anchors times the
-    logarithm of the events per key, and all steps are keyed by span, so a busy key is
-    spread over many tasks.
-
-    Ties put ``ts <= x`` bounds after events at the same time and ``ts < x`` bounds before them.
-    """
-    from pitwise.operators.metrics import exclusive_running_sums
-
-    comps: dict[tuple, str] = {}
-
-    def comp(kind: str, f: Feature) -> str:
-        return comps.setdefault((kind, f.reducer.top_k, f.column, f.condition), f"__pit_c{len(comps)}")
-
-    parts = {"mean": ["sum", "values"]}
-    wanted = [(f, [comp(k, f) for k in parts.get(f.reducer.additive, [f.reducer.additive])]) for f in features]
-
-    def component(kind: str, k: int | None, column: str | None, condition) -> Column:
-        mask = F.lit(True) if condition is None else F.col(_sql_ref(condition[0])) == F.lit(condition[1])
-        value = F.col(_sql_ref(column)) if column else F.lit(1)
-        if kind in ("rows", "values"):
-            return F.count_if(mask if kind == "rows" else mask & value.isNotNull())
-        masked = F.when(mask, value)
-        return _merge(kind, k, F.when(masked.isNotNull(), F.array(masked)) if kind == "top" else masked)
-
-    per_time = ev.groupBy(F.col(E_KEY).alias("__k"), F.col(E_TIME).alias("__t")).agg(*[component(*key).alias(name) for key, name in comps.items()])
-    names = list(comps.values())
-    none = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in per_time.schema.fields}
-    event_rows = per_time.select(
-        "__k", "__t", F.lit(0).alias("__tie"), F.lit(1).cast("bigint").alias("__one"), F.lit(None).cast("timestamp_ntz").alias("__at"), F.lit(None).cast("int").alias("__b"), *names
-    )
-    windows = sorted({f.window_days for f in features if f.window_days is not None})
-    t = F.col(A_TIME)
-    timeline = event_rows
-    for b, (at, tie) in enumerate([(t, 1 if closed else -1), *[(days_before(t, w), -1) for w in windows]]):
-        timeline = timeline.unionByName(anchors.select(
-            F.col(A_KEY).alias("__k"), at.alias("__t"), F.lit(tie).alias("__tie"), F.lit(0).cast("bigint").alias("__one"), t.alias("__at"), F.lit(b).alias("__b"), *[none[n] for n in names]
-        ))
-    numbered = exclusive_running_sums(timeline, ["__k"], ["__t", "__tie"], ["__one"], ["__number"])
-    timed = numbered.where(F.col("__b").isNull())
-    last = timed.agg(F.max("__number")).first()[0] or 0
-    sizes = [1]
-    while sizes[-1] * SPAN_FACTOR <= last:
-        sizes.append(sizes[-1] * SPAN_FACTOR)
-
-    span = lambda size, number: F.struct(F.lit(size).cast("bigint").alias("size"), F.floor(number / size).cast("bigint").alias("number"))
-    held = timed.select("__k", F.explode(F.array(*[span(s, F.col("__number")) for s in sizes])).alias("__span"), *names)
-    spans = held.groupBy("__k", "__span").agg(*[_merge(*key[:2], F.col(name)).alias(name) for key, name in comps.items()])
-
-    ends = numbered.where(F.col("__b").isNotNull()).groupBy("__k", "__at").agg(
-        *[F.max(F.when(F.col("__b") == b, F.col("__number"))).alias(f"__n{b}") for b in range(len(windows) + 1)]
-    )
-    scopes = [w for w in [None, *windows] if any(f.window_days == w for f in features)]
-    scope = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), (F.lit(0).cast("bigint") if w is None else F.col(f"__n{windows.index(w) + 1}")).alias("lo"), F.col("__n0").alias("hi")) for i, w in enumerate(scopes)
-    ])).alias("__scope")
-    lo, hi = F.col("__scope.lo"), F.col("__scope.hi")
-
-    def spans_between(size: int, a: Column, z: Column) -> Column:
-        numbers = F.when(a < z, F.sequence(a.cast("bigint"), (z - 1).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
-        return F.transform(numbers, lambda n: F.struct(F.lit(size).cast("bigint").alias("size"), n.alias("number")))
-
-    ranges = []
-    for i, size in enumerate(sizes):
-        first, end = F.ceil(lo / size), F.floor(hi / size)
-        whole = [(first, end)]
-        if i + 1 < len(sizes):
-            # Left and right of the spans that the next level covers; all of them if it covers none.
-            upper_first, upper_end = F.ceil(lo / sizes[i + 1]) * SPAN_FACTOR, F.floor(hi / sizes[i + 1]) * SPAN_FACTOR
-            covered = upper_first < upper_end
-            whole = [(first, F.when(covered, upper_first).otherwise(end)), (F.when(covered, upper_end).otherwise(end), end)]
-        ranges += [spans_between(size, a, z) for a, z in whole]
-    pieces = ends.select("__k", "__at", scope).select("__k", "__at", F.col("__scope.i").alias("__i"), F.explode(F.concat(*ranges)).alias("__span"))
-
-    plain = {f.name: ev.agg(f.reducer.build(F.col(_sql_ref(f.column)) if f.column else F.lit(1), F.lit(True)).alias("x")).schema["x"].dataType for f in features}
-    out = []
-    for f, used in wanted:
-        inside = F.col("__i") == scopes.index(f.window_days)
-        kind = f.reducer.additive
-        if kind == "mean":
-            value = F.try_divide(F.sum(F.when(inside, F.col(used[0]))).cast("double"), F.sum(F.when(inside, F.col(used[1]))))
-        else:
-            value = _merge(kind, f.reducer.top_k, F.when(inside, F.col(used[0])))
-            value = f.reducer.finish(value) if kind == "top" else value
-        out.append(value.cast(plain[f.name]).alias(f.name))
-    return pieces.join(spans, ["__k", "__span"]).groupBy(F.col("__k").alias(A_KEY), F.col("__at").alias(A_TIME)).agg(*out)
-
-
 def _largest_group(ev: DataFrame, key: str, features: list[Feature]) -> int:
     """Events of the busiest entity in scope, measured only when a feature keeps
     values per group (top-k, exact quantiles); 0 otherwise."""

@@ -144,3 +144,28 @@ def test_top_values_of_a_busy_key_come_from_merged_spans(spark, capsys, stat):
     found.explain()
     assert "__pit_c0" in capsys.readouterr().out
     _same(found, TP.point_in_time_features(samples, events, feats, roles, plan="join"))
+
+
+def _busy_key(spark):
+    """Made-up events and samples: key 0 has 200 sample times, others one. Values repeat, and some are null or NaN."""
+    events = spark.range(3000).selectExpr(
+        "IF(id % 10 < 7, 0, id % 10) AS k", "TIMESTAMP_NTZ'2020-01-01 00:00:00' + make_dt_interval(0, CAST(id * 5 % 1500 AS int)) AS t",
+        "IF(id % 6 = 0, NULL, IF(id = 1501, double('NaN'), CAST(id * 37 % 109 AS double) / 7)) AS v", "id % 3 AS kind", "id % 11 AS late",
+    ).selectExpr("*", "IF(late = 0, NULL, t + make_dt_interval(0, CAST(late * 7 - 10 AS int))) AS known")
+    samples = spark.range(205).selectExpr("IF(id < 200, 0, id - 195) AS k", "TIMESTAMP_NTZ'2019-12-31 00:00:00' + make_dt_interval(0, CAST(id * 9 AS int)) AS t")
+    return samples, events
+
+
+def _same_as_join(spark, features, closed):
+    samples, events = _busy_key(spark)
+    roles = TP.Roles("k", "t", "k", "t")
+    found = TP.point_in_time_features(samples, events, features, roles, closed=closed)
+    _same(found, TP.point_in_time_features(samples, events, features, roles, closed=closed, plan="join"))
+    return found
+
+
+@pytest.mark.parametrize("closed", [True, False])
+def test_deviations_and_distinct_values_of_a_busy_key(spark, capsys, closed):
+    feats = [TP.Feature(f"{s}_{w}_{c}", "v", NAMED_REDUCERS[s], w, c and ("kind", c)) for s in ("std", "var", "nunique") for w in (1, 30, None) for c in (None, 1)]
+    _same_as_join(spark, feats, closed).explain()
+    assert "__pit_r0" in capsys.readouterr().out
