@@ -32,8 +32,10 @@ _PARTS = {"mean": ["sum", "values"], "std": ["moments"], "var": ["moments"]}
 
 def mergeable(f: Feature) -> bool:
     """Whether this module can compute the feature."""
-    if f.match_product or f.arrival is not None:
+    if f.match_product:
         return False
+    if f.arrival is not None:
+        return f.reducer.additive in (*_MERGE, "mean")
     return f.reducer.additive is not None or f.reducer.distinct
 
 

@@ -164,6 +164,15 @@ def _same_as_join(spark, features, closed):
     return found
 
 
+@pytest.mark.parametrize("closed", [True, False])
+def test_events_known_by_the_sample_time_of_a_busy_key(spark, capsys, closed):
+    stats = ("size", "count", "sum", "mean", "min", "max")
+    feats = [TP.Feature(f"{s}_{w}_{c}", "v", NAMED_REDUCERS[s], w, c and ("kind", c), arrival="known") for s in stats for w in (1, 30, None) for c in (None, 1)]
+    found = _same_as_join(spark, [*feats, TP.Feature("all", "v", NAMED_REDUCERS["sum"], 30)], closed)
+    found.explain()
+    assert "__pit_r0" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("closed", [True, False])
 def test_deviations_and_distinct_values_of_a_busy_key(spark, capsys, closed):
     feats = [TP.Feature(f"{s}_{w}_{c}", "v", NAMED_REDUCERS[s], w, c and ("kind", c)) for s in ("std", "var", "nunique") for w in (1, 30, None) for c in (None, 1)]
