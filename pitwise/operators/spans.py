@@ -28,6 +28,8 @@ SPAN_FACTOR = 8
 _MERGE = {"rows": F.sum, "values": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 # The partial results that a reducer needs, where it is not one itself.
 _PARTS = {"mean": ["sum", "values"], "std": ["moments"], "var": ["moments"]}
+# Digits of a value's place that one step of a quantile settles, in bits.
+DIGIT_BITS = 6
 
 
 def mergeable(f: Feature) -> bool:
@@ -36,15 +38,18 @@ def mergeable(f: Feature) -> bool:
         return False
     if f.arrival is not None:
         return f.reducer.additive in (*_MERGE, "mean")
-    return f.reducer.additive is not None or f.reducer.distinct
+    return f.reducer.additive is not None or f.reducer.distinct or f.reducer.quantile is not None
 
 
 def busy_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], closed: bool, times: tuple[dt.datetime, dt.datetime]) -> DataFrame:
     """All features per anchor, each by the plan that suits it. ``times`` are the first and last sample time."""
     ranged = [f for f in features if f.arrival is not None or f.reducer.distinct]
-    merged = [f for f in features if f not in ranged]
+    ranked = [f for f in features if f not in ranged and f.reducer.quantile is not None]
+    merged = [f for f in features if f not in ranged and f not in ranked]
     parts = [span_features(ev, anchors, merged, closed)] if merged else []
     parts += [range_features(ev, anchors, ranged, closed, times)] if ranged else []
+    for scope in dict.fromkeys((f.column, f.condition, f.window_days) for f in ranked):
+        parts.append(window_quantiles(ev, anchors, [f for f in ranked if (f.column, f.condition, f.window_days) == scope], closed, times))
     out = anchors
     for part in parts:
         out = out.join(part, [A_KEY, A_TIME], "left")
@@ -287,3 +292,52 @@ def range_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], c
         merged = [F.max(F.when(F.col("__i") == scope_of[f.name], F.col(name))) for name in used[f.name]]
         out.append(_finish(f, merged).cast(_plain_type(ev, f)).alias(f.name))
     return found.groupBy(F.col("__k").alias(A_KEY), F.col("__at").alias(A_TIME)).agg(*out)
+
+
+def window_quantiles(ev: DataFrame, anchors: DataFrame, features: list[Feature], closed: bool, times: tuple[dt.datetime, dt.datetime]) -> DataFrame:
+    """Exact quantiles of one column over one window, per anchor.
+
+    All values of a key are numbered in order. The number of the value at a wanted rank is
+    found digit by digit: each step counts, for every anchor, the values in its window by
+    their next digit, among those that share the digits found so far.
+    """
+    f = features[0]
+    held = ev.select(F.col(E_KEY).alias("__k"), F.col(E_TIME).alias("__t"), _masked(f).cast("double").alias("__v")).where("__v IS NOT NULL")
+    counts = held.groupBy("__k", "__v", "__t").agg(F.count(F.lit(1)).alias("__n")).withColumn("__one", F.lit(1).cast("bigint"))
+    placed = materialize(exclusive_running_sums(counts, ["__k"], ["__v", "__t"], ["__one"], ["__place"]))
+    last = placed.agg(F.max("__place")).first()[0] or 0
+    until = F.lit(times[1]).cast("timestamp_ntz") if f.window_days is None else days_before(F.col("__t"), -f.window_days)
+    probs = [g.reducer.quantile for g in features]
+    node = lambda key, found: F.struct(key.alias("key"), found.cast("bigint").alias("found"))
+
+    asked = None
+    for shift in reversed(range(0, max(1, last.bit_length()), DIGIT_BITS)):
+        place = F.col("__place")
+        digit = F.shiftright(place, shift).bitwiseAND((1 << DIGIT_BITS) - 1).cast("int")
+        ranges = placed.select(
+            node(F.col("__k"), F.shiftright(place, shift + DIGIT_BITS)).alias("__k"), digit.alias("__i"), F.col("__t").alias("__from"), F.lit(-1 if closed else 1).alias("__tie"), until.alias("__until"), "__n"
+        )
+        at = anchors.select(node(F.col(A_KEY), F.lit(0)).alias(A_KEY), A_TIME)
+        if asked is not None:
+            at = asked.select(F.col("__k").alias(A_KEY), F.col("__at").alias(A_TIME)).distinct()
+            ranges = ranges.join(at.select(F.col(A_KEY).alias("__k")).distinct(), "__k", "left_semi")
+        by_digit = _per_anchor(ranges, at, {"__n": "rows"}, times)
+        upto = by_digit.withColumn("__upto", F.sum("__n").over(Window.partitionBy("__k", "__at").orderBy("__i")))
+        if asked is None:
+            position = lambda q: F.lit(float(q)) * (F.sum("__n") - 1)
+            ranks = F.array(*[F.struct(F.lit(i).alias("q"), position(q).alias("position"), r.cast("bigint").alias("rank")) for i, q in enumerate(probs) for r in (F.floor(position(q)), F.ceil(position(q)))])
+            asked = by_digit.groupBy("__k", "__at").agg(ranks.alias("__r")).select("__k", "__at", F.explode(F.array_distinct("__r")).alias("__r")).select("__k", "__at", "__r.*").withColumn("left", F.col("rank"))
+        hit = (F.col("left") >= F.col("__upto") - F.col("__n")) & (F.col("left") < F.col("__upto"))
+        found = F.shiftleft(F.col("__k.found"), DIGIT_BITS) + F.col("__i")
+        asked = materialize(asked.join(upto, ["__k", "__at"]).where(hit).select(
+            node(F.col("__k.key"), found).alias("__k"), "__at", "q", "position", "rank", (F.col("left") - F.col("__upto") + F.col("__n")).alias("left")
+        ))
+    values = asked.select(F.col("__k.key").alias("__k"), F.col("__k.found").alias("__place"), "__at", "q", "position", "rank").join(placed.select("__k", "__place", "__v"), ["__k", "__place"])
+    out = []
+    for i, g in enumerate(features):
+        mine = F.col("q") == i
+        low, high = F.min_by("__v", F.when(mine, F.col("rank"))), F.max_by("__v", F.when(mine, F.col("rank")))
+        position = F.max(F.when(mine, F.col("position")))
+        between = (F.ceil(position) - position) * low + (position - F.floor(position)) * high
+        out.append(F.when(low == high, low).otherwise(between).alias(g.name))
+    return values.groupBy(F.col("__k").alias(A_KEY), F.col("__at").alias(A_TIME)).agg(*out)

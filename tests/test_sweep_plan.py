@@ -178,3 +178,8 @@ def test_deviations_and_distinct_values_of_a_busy_key(spark, capsys, closed):
     feats = [TP.Feature(f"{s}_{w}_{c}", "v", NAMED_REDUCERS[s], w, c and ("kind", c)) for s in ("std", "var", "nunique") for w in (1, 30, None) for c in (None, 1)]
     _same_as_join(spark, feats, closed).explain()
     assert "__pit_r0" in capsys.readouterr().out
+
+
+def test_median_of_a_busy_key(spark, capsys):
+    _same_as_join(spark, [TP.Feature("median", "v", SPEC_STATS["median"], 1)], True).explain()
+    assert "__place" in capsys.readouterr().out
