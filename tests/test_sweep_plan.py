@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwise.functions.aggregates import NAMED_REDUCERS, SPEC_STATS, top_k_reducer
+from pitwise.functions.aggregates import NAMED_REDUCERS, SPEC_STATS, quantile, top_k_reducer
 from pitwise.operators import temporal as TP
 from pitwise.operators.spec import stat_config_features
 from pitwise.plans import customer as C
@@ -183,3 +183,8 @@ def test_deviations_and_distinct_values_of_a_busy_key(spark, capsys, closed):
 def test_median_of_a_busy_key(spark, capsys):
     _same_as_join(spark, [TP.Feature("median", "v", SPEC_STATS["median"], 1)], True).explain()
     assert "__place" in capsys.readouterr().out
+
+
+def test_quartiles_of_a_busy_key(spark, capsys):
+    _same_as_join(spark, [TP.Feature(f"q{q}", "v", quantile(q / 100), 30, ("kind", 1)) for q in (25, 75)], False).explain()
+    assert "__place" in capsys.readouterr().out
