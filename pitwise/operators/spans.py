@@ -174,8 +174,15 @@ def span_features(ev: DataFrame, anchors: DataFrame, features: list[Feature], cl
     numbered = exclusive_running_sums(timeline, ["__k"], ["__t", "__tie"], ["__one"], ["__number"])
     timed = numbered.where(F.col("__b").isNull())
     sizes = _span_sizes(timed.agg(F.max("__number")).first()[0] or 0)
-    held = timed.select("__k", F.explode(F.array(*[_span(s, F.col("__number")) for s in sizes])).alias("__span"), *names)
-    spans = held.groupBy("__k", "__span").agg(*[_merge(*key[:2], F.col(name)).alias(name) for key, name in comps.items()])
+    # Each level is merged from the one below, so no merge holds more than a few partial results.
+    level = timed.select("__k", "__number", *names)
+    levels = []
+    for size in sizes:
+        if size > 1:
+            merged = [_merge(*key[:2], F.col(name)).alias(name) for key, name in comps.items()]
+            level = level.groupBy("__k", F.floor(F.col("__number") / SPAN_FACTOR).alias("__number")).agg(*merged)
+        levels.append(level.select("__k", _span(size, F.col("__number") * size).alias("__span"), *names))
+    spans = reduce(DataFrame.unionByName, levels)
 
     ends = numbered.where(F.col("__b").isNotNull()).groupBy("__k", "__at").agg(
         *[F.max(F.when(F.col("__b") == b, F.col("__number"))).alias(f"__n{b}") for b in range(len(windows) + 1)]
