@@ -94,7 +94,8 @@ def cv_kfold(spark: SparkSession, data_dir: str, k: int = 5, n_trees: int = 30)
     """Per fold, its size and the RMSE of a goods-price regressor fit on the other folds."""
     df = credit(spark, data_dir).where(F.col("AMT_GOODS_PRICE").isNotNull())
     fm = M.FeatureMatrix.fit(df, credit_features(df, (ID, LABEL, "AMT_GOODS_PRICE")))
-    data = fm.transform(M.shuffled_folds(df, ID, k, SEED).withColumn("label", F.col("AMT_GOODS_PRICE")), keep=[ID, "label", "fold"]).cache()
+    rows = M.training_rows(M.shuffled_folds(df, ID, k, SEED), [ID]).withColumn("label", F.col("AMT_GOODS_PRICE"))
+    data = fm.transform(rows, keep=[ID, "label", "fold"]).cache()
 
     def one(f: int) -> tuple[int, int, float]:
         model = M.gbt_regressor(max_iter=n_trees, step_size=0.1, seed=SEED).fit(data.where(F.col("fold") != f))

@@ -231,3 +231,19 @@ def test_fit_with_patience_stops_on_given_curve(spark, sf01):
     assert res.best_round == 3
     assert len(res.valid_loss) == 7
     assert res.train_loss == []
+
+
+def test_folds_of_few_rows_take_one_task(spark, odd, monkeypatch):
+    """Every tree waits for a task per partition, however few rows there are."""
+
+    class Fitted(Exception):
+        pass
+
+    class Learner:
+        def fit(self, data):
+            raise Fitted(data.rdd.getNumPartitions())
+
+    monkeypatch.setattr(M, "gbt_regressor", lambda **settings: Learner())
+    with pytest.raises(Fitted) as found:
+        MO.cv_kfold(spark, odd)
+    assert found.value.args == (1,)
