@@ -162,3 +162,38 @@ def test_importance_fits_of_few_rows_take_one_task(spark, monkeypatch):
     with pytest.raises(Fitted) as places:
         importance.repeated_importance(spark, rows, "id", "label", ["x"], "split", importance.ImportanceConfig(n_fits=1))
     assert places.value.args == (1, 1)
+
+
+def test_purchases_are_learned_from_different_counts(spark, tmp_path, monkeypatch):
+    """A made-up log: 300 users looked at an item on one day, and 100 of them bought it on the day to learn from."""
+    seen = [(u, 7, 1, 3, "2014-12-17 10") for u in range(300)]
+    log = [*seen, *[(u, 7, 4, 3, "2014-12-18 9") for u in range(100)]]
+    spark.createDataFrame(log, "user_id long, item_id long, behavior_type int, item_category long, time string").write.parquet(f"{tmp_path}/behavior_log.parquet")
+    spark.createDataFrame([(7, 3)], "item_id long, item_category long").write.parquet(f"{tmp_path}/mobile_items.parquet")
+    learned = []
+    make = models.gbt_classifier
+
+    class Learner:
+        def __init__(self, **settings):
+            self.own = make(**settings)
+
+        def fit(self, data):
+            learned.extend(data.select("label", "pairs").collect())
+            return self.own.fit(data)
+
+    monkeypatch.setattr(models, "gbt_classifier", lambda **settings: Learner(**settings))
+    out = SC.purchase_recommendations(spark, str(tmp_path), n_trees=40).toPandas()
+    assert sorted(tuple(r) for r in learned) == [(0.0, 200), (1.0, 100)]
+    # All who only looked have the same counts before the day, so a third of them is expected to buy.
+    assert len(out) == 300 and out[out["user_id"] >= 100]["probability"].to_numpy() == pytest.approx(1 / 3, abs=0.02)
+
+
+def test_a_weight_equals_as_many_rows(spark):
+    rows = spark.range(900).selectExpr("id", "CAST(id % 7 AS double) AS x", "CAST(id % 4 AS double) AS y", "CAST(id * 31 % 10 < id % 7 AS int) AS label")
+    alike = rows.groupBy("x", "y", "label").agg(F.count("*").alias("n"))
+    params = {"max_iter": 5, "max_depth": 3}
+    each = Scorer.fit(rows, ["x", "y"], ["id"], **params).score(rows, ["id"])
+    weighed = Scorer.fit(alike, ["x", "y"], ["x", "y"], weight="n", **params).score(rows, ["id"])
+    both = each.join(weighed.withColumnRenamed("probability", "again"), "id").toPandas()
+    assert len(both) == 900 and both["probability"].nunique() > 5
+    assert both["again"].to_numpy() == pytest.approx(both["probability"].to_numpy(), abs=1e-9)
