@@ -247,3 +247,47 @@ def test_folds_of_few_rows_take_one_task(spark, odd, monkeypatch):
     with pytest.raises(Fitted) as found:
         MO.cv_kfold(spark, odd)
     assert found.value.args == (1,)
+
+
+def test_first_fit_is_long_enough_for_many_rows(spark, tmp_path, monkeypatch):
+    """A fit that is too short is thrown away, so large tables begin with more rounds."""
+
+    class Begun(Exception):
+        pass
+
+    def fit(train, valid, first_chunk=50, **settings):
+        raise Begun(first_chunk)
+
+    monkeypatch.setattr(M, "fit_with_patience", fit)
+    for rows, least, most in ((500, 70, 100), (20_000, 121, 200)):
+        made_up = spark.range(rows).selectExpr("id AS app_id", "CAST(id % 2 AS int) AS TARGET", "CAST(id AS double) AS AMT_CREDIT")
+        made_up.write.parquet(f"{tmp_path}/{rows}/credit_apps.parquet")
+        with pytest.raises(Begun) as begun:
+            MO.train_early_stopping(spark, f"{tmp_path}/{rows}")
+        assert least <= begun.value.args[0] <= most
+
+
+def test_round_aucs_do_not_depend_on_spans(spark, monkeypatch):
+    """Made-up rows with many equal margins; one round's margins lie in several tasks."""
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = spark.range(600).selectExpr("CAST(id % 37 AS double) AS a", "CAST(id % 11 AS double) AS b", "CAST((id * 7919) % 5 < 2 AS double) AS label")
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows.repartition(3)).cache()
+    model = M.gbt_classifier(max_iter=4, max_depth=3).fit(data)
+    trees = IM.trees_of(IM.node_table(spark, model), model.treeWeights)
+    each = MT.binary_auc(IM.round_margins(spark, trees, data, ["a", "b"]), F.col("margin"), F.col("label") == 1, ["round"], weight=F.col("n"))
+    expected = [r["auc"] for r in each.orderBy("round").collect()]
+    assert IM.auc_by_round(spark, model, data, ["a", "b"]) == pytest.approx(expected, abs=1e-12)
+    monkeypatch.setattr(IM, "SPAN_ROWS", 50)
+    assert IM.auc_by_round(spark, model, data, ["a", "b"]) == pytest.approx(expected, abs=1e-12)
+    data.unpersist()
+
+
+def test_a_second_fit_is_as_long_as_the_first_calls_for(spark):
+    """Made-up rows and a made-up curve that is best at round 6."""
+    rows = spark.range(40).selectExpr("CAST(id % 2 AS double) AS label", "CAST(id AS double) AS x")
+    data = M.FeatureMatrix.fit(rows, ["x"]).transform(rows, keep=["label"])
+    grown = []
+    curve = lambda model, rows: grown.append(model.getNumTrees) or [float(abs(r - 5)) for r in range(model.getNumTrees)]
+    res = M.fit_with_patience(data, data, patience=4, max_rounds=40, first_chunk=9, valid_curve=curve, train_curve=False, max_depth=1)
+    assert (grown, res.best_round, len(res.valid_loss)) == ([9, 13], 6, 10)
